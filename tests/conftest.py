@@ -61,7 +61,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _scalar(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
