@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deskbook.functions.columns import endpoint_from_account as endpoint_expr
 from deskbook.operators import marks as mk
 from deskbook.operators import nav
-from deskbook.plans.sqlparts import (ACCOUNT_DIM_CTE, ASSETS_LOANS_CTE, ENDPOINT_FROM_ACCOUNT_SQL,
+from deskbook.plans.sqlparts import (ACCOUNT_DIM_CTE, ASSETS_LOANS_CTE, ENDPOINT_FROM_ACCOUNT_EXPR,
                                      MERGED_MARKS_CTE, NONZERO_CTE, VALUED_CTE)
 from deskbook.sources.landed import broker_cash_by_day as broker_cash_rows
 from deskbook.sources.tables import Tables
@@ -71,9 +71,9 @@ def endpoint_from_account(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(derived == F.trim("endpoint"), F.lit(False)).alias("matches"))
 
 
-ENDPOINT_FROM_ACCOUNT_SQL_QUERY = f"""
-SELECT account_id, account, {ENDPOINT_FROM_ACCOUNT_SQL} AS derived_endpoint,
-       coalesce({ENDPOINT_FROM_ACCOUNT_SQL} = trim(endpoint), false) AS matches
+ENDPOINT_FROM_ACCOUNT_SQL = f"""
+SELECT account_id, account, {ENDPOINT_FROM_ACCOUNT_EXPR} AS derived_endpoint,
+       coalesce({ENDPOINT_FROM_ACCOUNT_EXPR} = trim(endpoint), false) AS matches
 FROM accounts"""
 
 
@@ -276,7 +276,7 @@ def net_assets_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 NET_ASSETS_BY_ENDPOINT_SQL = f"""
 WITH {MERGED_MARKS_CTE}, {VALUED_CTE},
 b AS (
-  SELECT as_of, {ENDPOINT_FROM_ACCOUNT_SQL} AS endpoint,
+  SELECT as_of, {ENDPOINT_FROM_ACCOUNT_EXPR} AS endpoint,
          CASE WHEN balance_type = 'Unrealized' THEN notional ELSE 0 END AS unrealized,
          CASE WHEN balance_type IS DISTINCT FROM 'Unrealized' AND balance < 0 THEN notional ELSE 0 END AS loans,
          CASE WHEN balance_type IS DISTINCT FROM 'Unrealized' AND balance >= 0 THEN notional ELSE 0 END AS assets

@@ -70,6 +70,6 @@ loans AS (
   WHERE n.currency NOT LIKE '%SWAP%' AND lower(n.balance_type) <> 'unrealized'
     AND n.balance_type = 'Margin Loan' AND n.balance < 0)"""
 
-ENDPOINT_FROM_ACCOUNT_SQL = (
+ENDPOINT_FROM_ACCOUNT_EXPR = (
     "CASE WHEN contains(account, '-') AND split_part(account, '-', 1) = 'LEND' "
     "THEN split_part(account, '-', 2) ELSE split_part(account, '-', 1) END")
