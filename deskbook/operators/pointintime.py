@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskbook.functions.cutoffs import MAX_BROADCAST_ROWS, Cutoffs
@@ -96,10 +96,6 @@ def newest_in_window(spark: SparkSession, facts: DataFrame, ts_col: str, cutoffs
     return pick_max(seen, ["cutoff", *keys], [ts_col, tiebreak], cols)
 
 
-def drop_zero(df: DataFrame, c: str) -> DataFrame:
-    return df.where(F.col(c) != 0)
-
-
 def cumulative_at_cutoffs(spark: SparkSession, facts: DataFrame, ts_col: str, cutoffs: Cutoffs,
                           keys: Sequence[str], sums: dict[str, Column], maxes: dict[str, Column] | None = None,
                           inclusive: bool = True) -> DataFrame:
@@ -142,13 +138,16 @@ def cumulative_at_cutoffs(spark: SparkSession, facts: DataFrame, ts_col: str, cu
     charged = early.unionByName(later)
     per_cut = charged.groupBy(*keys, "cutoff").agg(
         *[F.sum(n).alias(n) for n in sums], *[F.max(n).alias(n) for n in maxes])
-    # Spine: every cut-off from the key's first charged cut-off onwards.
+    # Spine: every cut-off from the key's first charged cut-off onwards, added as empty rows
+    # and merged by a grouped aggregate (NULL keys group together, unlike an equi-join).
     spine_cuts = cutoffs.frame(spark).withColumnRenamed("cutoff", "_c")
     starts = per_cut.groupBy(*keys).agg(F.min("cutoff").alias("_start"))
-    spine = starts.join(spine_cuts, F.col("_c") >= F.col("_start")).select(*keys, F.col("_c").alias("cutoff"))
-    from pyspark.sql import Window
+    spine = starts.join(spine_cuts, F.col("_c") >= F.col("_start")).select(
+        *keys, F.col("_c").alias("cutoff"), *[F.lit(None).cast(per_cut.schema[n].dataType).alias(n) for n in sums],
+        *[F.lit(None).cast(per_cut.schema[n].dataType).alias(n) for n in maxes])
+    filled = per_cut.unionByName(spine).groupBy(*keys, "cutoff").agg(
+        *[F.sum(n).alias(n) for n in sums], *[F.max(n).alias(n) for n in maxes])
     w = Window.partitionBy(*keys).orderBy("cutoff").rowsBetween(Window.unboundedPreceding, 0)
-    filled = spine.join(per_cut, [*keys, "cutoff"], "left")
     return filled.select(*keys, "cutoff",
                          *[F.coalesce(F.sum(n).over(w), F.lit(0)).alias(n) for n in sums],
                          *[F.max(n).over(w).alias(n) for n in maxes])

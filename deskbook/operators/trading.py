@@ -154,12 +154,14 @@ def cumulative_fill_positions(spark: SparkSession, crypto_fills: DataFrame, inst
              .select(F.greatest("as_of", first).alias("as_of"), "endpoint", "symbol",
                      signed("side", "quantity").alias("q"))
              .groupBy("endpoint", "symbol", "as_of").agg(F.sum("q").alias("q")))
+    # Every day from a key's first fill: spine rows add 0, so a union and a grouped sum fill
+    # the gaps (NULL keys group together, which an equi-join would drop).
     starts = daily.groupBy("endpoint", "symbol").agg(F.min("as_of").alias("_from"))
-    spine = starts.select("endpoint", "symbol", F.explode(F.sequence("_from", last)).alias("as_of"))
+    spine = starts.select("endpoint", "symbol", F.explode(F.sequence("_from", last)).alias("as_of"),
+                          F.lit(0).cast("long").alias("q"))
+    filled = daily.unionByName(spine).groupBy("endpoint", "symbol", "as_of").agg(F.sum("q").alias("q"))
     w = Window.partitionBy("endpoint", "symbol").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
-    running = (spine.join(daily, ["endpoint", "symbol", "as_of"], "left")
-               .select("as_of", "endpoint", "symbol",
-                       (F.sum(F.coalesce("q", F.lit(0))).over(w) / F.lit(1e9)).alias("net_quantity")))
+    running = filled.select("as_of", "endpoint", "symbol", (F.sum("q").over(w) / F.lit(1e9)).alias("net_quantity"))
     inst = house_instrument(instruments).select("endpoint", "symbol", upper_trim("currency_position").alias("currency"))
     m = marks.select("as_of", "currency", "mark")
     return (running.join(inst, ["endpoint", "symbol"], "left").join(m, ["as_of", "currency"], "left")
