@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskbook.functions.cutoffs import date_range
 from deskbook.operators import futures
 from deskbook.operators import nav
 from deskbook.operators import positions as ps
@@ -127,14 +126,15 @@ def nav_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None
                          start: str = START, end: str = END) -> DataFrame:
     """Recompute the NAV statement and balance detail for a date range and return the statement.
 
-    Outputs are partitioned by date under ``out_dir``. Dates already present in both
-    outputs are done; the run restarts at the first date missing from either and
+    Outputs are partitioned by date under ``out_dir``. A date with balances in the range is
+    done once it is present in both outputs; the run restarts at the first date missing from either and
     recomputes every date from there in one job per output (a stopped job commits no
     partition, so nothing half-written survives)."""
     t = Tables(spark, data_dir)
     out = out_dir or scratch_path(spark, "nav-history")
     stmt_path, detail_path = f"{out}/statement", f"{out}/detail"
-    requested = spark.createDataFrame([(d,) for d in date_range(start, end)], "as_of date")
+    lo_day, hi_day = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    requested = t.eod_balances.where(F.col("as_of").between(F.lit(lo_day), F.lit(hi_day))).select("as_of").distinct()
     done = written_dates(spark, stmt_path).join(written_dates(spark, detail_path), "as_of")
     first_open = requested.join(done, "as_of", "left_anti").agg(F.min("as_of")).first()[0]
     statement = _statement(spark, t)
