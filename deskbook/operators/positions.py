@@ -1,8 +1,8 @@
 """Derivative positions from venue snapshots, instruments, and the combined position book.
 
 Snapshots carry their positions as map text (``"sym"=>"1.5", ...``). The text is
-parsed with built-in array and map functions inside whole-stage code generation;
-no Python runs per row.
+parsed with built-in array, higher-order and map functions on the JVM; no Python
+runs per row.
 """
 
 from __future__ import annotations
@@ -24,26 +24,42 @@ SNAPSHOT_AFTER = dt.timedelta(minutes=10)
 MIN_POSITION = 1e-6
 
 
-def parse_map_text(text) -> Column:
-    """``"k"=>"v", ...`` text as map<string, double>.
+def map_entries(text) -> Column:
+    """``"k"=>"v", ...`` text as an array of (k, v) text pairs, in order.
 
     Entries split on commas; key and value are stripped of blanks and double quotes;
-    blank entries are skipped; a repeated key keeps its last entry; NULL or '' gives an
-    empty map. Values that are not numbers become NULL."""
+    entries that are blank after stripping are skipped; NULL or '' gives no entries."""
     raw = F.split(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), ",")
-    kv = F.transform(raw, lambda e, i: F.struct(
+    kv = F.transform(raw, lambda e: F.struct(
         F.btrim(F.split_part(e, F.lit("=>"), F.lit(1)), F.lit(' "')).alias("k"),
         F.btrim(F.split_part(e, F.lit("=>"), F.lit(2)), F.lit(' "')).alias("v"),
-        F.btrim(e, F.lit(' "')).alias("e"),
-        i.alias("i")))
-    kept = F.filter(kv, lambda x: x["e"] != "")
-    last = F.filter(kept, lambda x: ~F.exists(kept, lambda y: (y["k"] == x["k"]) & (y["i"] > x["i"])))
+        F.btrim(e, F.lit(' "')).alias("e")))
+    return F.filter(kv, lambda x: x["e"] != "")
+
+
+def entries_to_map(entries) -> Column:
+    """Entries as map<string, double>; a repeated key keeps its last entry; values that are
+    not numbers become NULL. ``entries`` should be a column, not an expression, so that the
+    array is built once per row."""
+    e = F.col(entries) if isinstance(entries, str) else entries
+    keys_reversed = F.reverse(F.transform(e, lambda x: x["k"]))
+    n = F.size(e)
+    last = F.filter(e, lambda x, i: F.array_position(keys_reversed, x["k"]) == n - i)
     return F.map_from_entries(F.transform(last, lambda x: F.struct(x["k"], x["v"].try_cast("double"))))
 
 
+def parse_map_text(text) -> Column:
+    """``"k"=>"v", ...`` text as map<string, double> (see ``map_entries`` and ``entries_to_map``)."""
+    return entries_to_map(map_entries(text))
+
+
 def parse_position_maps(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per snapshot with its seven map texts parsed."""
-    return snapshots.select("snapshot_id", *keep, *[parse_map_text(c).alias(c) for c in MAP_COLUMNS])
+    """One row per snapshot with its seven map texts parsed.
+
+    The entries are split in one projection and turned into maps in the next, so each
+    text is split once however often the de-duplication refers to it."""
+    entries = snapshots.select("snapshot_id", *keep, *[map_entries(c).alias(c) for c in MAP_COLUMNS])
+    return entries.select("snapshot_id", *keep, *[entries_to_map(c).alias(c) for c in MAP_COLUMNS])
 
 
 def position_legs(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -73,28 +73,34 @@ BOOK_SCHEMA = T.StructType([
 def daily_summary_reports(spark: SparkSession, t: Tables, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Write the end-of-day report set, one folder per report partitioned by date: open
     positions, futures positions, NAV statement, balance detail, combined book, product
-    summary and client summary. Re-running replaces only the dates it covers."""
-    open_book = ps.open_positions(spark, t.position_snapshots, t.instruments, close_cutoffs()).withColumn(
-        "as_of", F.to_date(F.from_utc_timestamp("cutoff", "America/Chicago")))
-    fut = futures.futures_positions(spark, t.futures_fills, t.daily_marks, t.instruments, START, END)
+    summary and client summary. Re-running replaces only the dates it covers.
+
+    Reports are written in dependency order and the combined book is built from the
+    written open-position, futures and detail reports, so nothing is computed twice and
+    the last jobs start from short lineage."""
+    out = out_dir.rstrip("/")
+    paths: dict[str, str] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = f"{out}/{name}"
+        write_by_date(df, path, "as_of", fmt)
+        paths[name] = path
+        return spark.read.format(fmt).load(path) if fmt == "parquet" else df
+
+    open_book = write("open_positions", ps.open_positions(
+        spark, t.position_snapshots, t.instruments, close_cutoffs()).withColumn(
+        "as_of", F.to_date(F.from_utc_timestamp("cutoff", "America/Chicago"))))
+    fut = write("futures_positions",
+                futures.futures_positions(spark, t.futures_fills, t.daily_marks, t.instruments, START, END))
+    write("nav_statement", _statement(spark, t))
+    detail = write("balance_detail", _detail(spark, t))
+    balances = ps.balances_as_positions(nav.classify_accounts(detail, t.accounts), ps.endpoint_names(t.instruments))
+    write("combined_book", ps.combined_book(open_book, fut, balances))
     clients = tr.active_clients(t.crypto_fills)
     accounts = tr.active_accounts(t.crypto_fills, t.eod_balances)
     reportable = tr.reportable_balances(tr.trading_eod_balances(t.ledger), clients, accounts)
-    reports = {
-        "open_positions": open_book,
-        "futures_positions": fut,
-        "nav_statement": _statement(spark, t),
-        "balance_detail": _detail(spark, t),
-        "combined_book": ps.combined_book(ps.open_positions(spark, t.position_snapshots, t.instruments, close_cutoffs()),
-                                          fut, _balances_as_positions(spark, t)),
-        "product_summary": tr.product_summary(reportable),
-        "client_summary": tr.client_summary(reportable),
-    }
-    paths = {}
-    for name, df in reports.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_by_date(df, path, "as_of", fmt)
-        paths[name] = path
+    write("product_summary", tr.product_summary(reportable))
+    write("client_summary", tr.client_summary(reportable))
     return paths
 
 

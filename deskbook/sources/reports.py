@@ -3,13 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
-def write_by_date(df: DataFrame, path: str, date_col: str = "as_of", fmt: str = "parquet") -> None:
+def write_by_date(df: DataFrame, path: str, date_col: str = "as_of", fmt: str = "parquet",
+                  files_per_date: int = 1) -> None:
     """Write ``df`` partitioned by ``date_col``. Dynamic partition overwrite replaces only the
-    dates present in ``df`` and leaves every other date's output as it was."""
+    dates present in ``df`` and leaves every other date's output as it was.
+
+    Rows are first shuffled so that each date is written by ``files_per_date`` tasks
+    (hash of the date and of the row, deterministic so that a retried task sends every
+    row where it went before) instead of by every task that holds some of its rows;
+    reports are aggregates, so one file per date is the default."""
+    if files_per_date > 1:
+        df = df.repartition(F.col(date_col), F.pmod(F.xxhash64(*df.columns), F.lit(files_per_date)))
+    else:
+        df = df.repartition(F.col(date_col))
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(date_col).format(fmt))
     if fmt == "csv":
