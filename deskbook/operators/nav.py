@@ -138,35 +138,43 @@ def statement_lines(assets: DataFrame, loans: DataFrame, accounts: DataFrame, da
 
 
 def with_previous_day(df: DataFrame, keys: Sequence[str], value: str, previous: str = "previous") -> DataFrame:
-    """Adds the value of the same keys on the previous calendar day (NULL when absent)."""
-    prev = df.select(F.date_add("as_of", 1).alias("as_of"), *keys, F.col(value).alias(previous))
-    return df.join(prev, ["as_of", *keys], "left")
-
-
-def nav_statement(lines: DataFrame) -> DataFrame:
-    """Statement with section totals, global line order, previous calendar day and change."""
-    totals = lines.groupBy("as_of").agg(
-        F.sum(F.when(F.col("section") == "assets", F.col("amount")).otherwise(0.0)).alias("a"),
-        F.sum(F.when(F.col("section") == "loans", F.col("amount")).otherwise(0.0)).alias("l"))
-    total_rows = totals.select("as_of", F.lit("totals").alias("section"), F.explode(F.array(
-        F.struct(F.lit(TOTAL_LINES[0]).alias("line"), F.col("a").alias("amount")),
-        F.struct(F.lit(TOTAL_LINES[1]).alias("line"), F.col("l").alias("amount")),
-        F.struct(F.lit(TOTAL_LINES[2]).alias("line"), (F.col("a") + F.col("l")).alias("amount")),
-    )).alias("t")).select("as_of", "section", "t.line", "t.amount")
-    body = lines.select("as_of", "section", "line", "amount")
-    statement = body.unionByName(total_rows)
-    # Line order over the (small) set of distinct lines: sections in order, then
-    # accounts' line_order, then line text; totals last in their fixed order.
+    """Adds the value of the same keys on the previous calendar day (NULL when that day has
+    no row). A window over each key's dates - bounded by the number of dates - replaces a
+    self-join, so the input is computed once."""
+    w = Window.partitionBy(*keys).orderBy("as_of")
+    return df.withColumn(previous, F.when(F.lag("as_of").over(w) == F.date_sub("as_of", 1), F.lag(value).over(w)))
+
+
+def statement_order(accounts: DataFrame) -> DataFrame:
+    """Global line order: sections assets, loans, totals; within a section the accounts'
+    line_order, then the line text; the totals in their fixed order. Computed over the
+    small set of distinct lines."""
     section_rank = F.when(F.col("section") == "assets", 0).when(F.col("section") == "loans", 1).otherwise(2)
-    dim = (lines.select("section", "line", "line_order").distinct()
-           .unionByName(total_rows.select("section", "line").distinct().withColumn(
-               "line_order", F.when(F.col("line") == TOTAL_LINES[0], 1)
-               .when(F.col("line") == TOTAL_LINES[1], 2).otherwise(3)))
-           .groupBy("section", "line").agg(F.min("line_order").alias("_lo")))
-    ordered = dim.select("section", "line", F.row_number().over(
-        Window.orderBy(section_rank, F.col("_lo").asc_nulls_last(), "line")).cast("int").alias("line_order"))
-    out = statement.join(F.broadcast(ordered), ["section", "line"])
-    out = with_previous_day(out, ["section", "line"], "amount")
+    fixed = accounts.sparkSession.createDataFrame(
+        [("totals", line, i + 1) for i, line in enumerate(TOTAL_LINES)], "section string, line string, line_order int")
+    dim = statement_line_dim(accounts).unionByName(fixed)
+    return dim.select("section", "line", F.row_number().over(
+        Window.orderBy(section_rank, F.col("line_order").asc_nulls_last(), "line")).cast("int").alias("line_order"))
+
+
+def nav_statement(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Statement with section totals, global line order, previous calendar day and change.
+
+    Lines, section totals (TOTAL ASSETS, TOTAL LOANS) and the grand total (NET ASSETS)
+    come out of one grouping-sets aggregate over the lines."""
+    g = lines.groupingSets([["as_of", "section", "line"], ["as_of", "section"], ["as_of"]],
+                           "as_of", "section", "line").agg(F.sum("amount").alias("amount"),
+                                                           F.grouping_id().alias("_gid"))
+    # grouping_id bits (as_of, section, line): 0 -> a line, 1 -> a section total, 3 -> all.
+    section_total = F.when(F.col("section") == "assets", F.lit(TOTAL_LINES[0])).otherwise(F.lit(TOTAL_LINES[1]))
+    body = g.select(
+        "as_of",
+        F.when(F.col("_gid") == 0, F.col("section")).otherwise(F.lit("totals")).alias("section"),
+        F.when(F.col("_gid") == 0, F.col("line")).when(F.col("_gid") == 1, section_total)
+        .otherwise(F.lit(TOTAL_LINES[2])).alias("line"),
+        "amount")
+    out = with_previous_day(body.join(F.broadcast(statement_order(accounts)), ["section", "line"]),
+                            ["section", "line"], "amount")
     return out.select("as_of", "section", "line", "line_order", "amount", "previous",
                       (F.col("amount") - F.col("previous")).alias("change"))
 

@@ -166,7 +166,7 @@ STATEMENT_LINES_SQL = f"WITH {STATEMENT_LINES_CTE} SELECT * FROM lines"
 
 
 def _statement(spark: SparkSession, t: Tables) -> DataFrame:
-    return nav.nav_statement(_statement_lines(spark, t))
+    return nav.nav_statement(_statement_lines(spark, t), t.accounts)
 
 
 def daily_nav_statement(spark: SparkSession, data_dir: str) -> DataFrame:

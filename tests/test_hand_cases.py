@@ -106,7 +106,7 @@ def test_assets_and_loans_of_a_margin_account(spark):
 def test_statement_totals_of_the_margin_account(spark):
     eod, acc, m = _margin_case(spark)
     lines = nav.statement_lines(nav.valued_assets(eod, acc, m), nav.valued_loans(eod, acc, m), acc, eod)
-    got = {(r.section, r.line): r.amount for r in nav.nav_statement(lines).collect()}
+    got = {(r.section, r.line): r.amount for r in nav.nav_statement(lines, acc).collect()}
     assert got[("assets", "Exchange EP")] == 15.0
     assert got[("loans", "Exchange EP")] == -10.0
     assert got[("totals", "NET ASSETS")] == 5.0
