@@ -128,6 +128,23 @@ def position_report_recon(spark: SparkSession, data_dir: str, out_dir: str | Non
         F.sum("notional").alias("notional"), F.sum("position").alias("position"), F.count(F.lit(1)).alias("rows"))
 
 
+def write_nav_pack(spark: SparkSession, t: Tables, out_dir: str, start: str = START, end: str = END) -> dict[str, str]:
+    """Write the NAV pack for a date range, one output per sheet partitioned by date: the
+    statement, the valued asset detail, the valued loan detail and the day's marks. The
+    previous day of each sheet is simply the previous partition. A re-run replaces only
+    the dates in the range."""
+    from deskbook.plans.nav import _assets_loans
+    lo, hi = F.lit(dt.date.fromisoformat(start)), F.lit(dt.date.fromisoformat(end))
+    assets, loans, marks = _assets_loans(spark, t)
+    sheets = {"statement": _statement(spark, t), "assets": assets, "loans": loans, "marks": marks}
+    paths = {}
+    for name, df in sheets.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        write_by_date(df.where(F.col("as_of").between(lo, hi)), path)
+        paths[name] = path
+    return paths
+
+
 def nav_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          start: str = START, end: str = END) -> DataFrame:
     """Recompute the NAV statement and balance detail for a date range and return the statement.

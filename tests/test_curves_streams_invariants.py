@@ -148,3 +148,19 @@ def test_dates_of_cutoffs_are_local_close():
     c = daily_local_cutoffs("2026-03-07", "2026-03-09").micros
     hours = [(dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=m)).hour for m in c]
     assert hours == [22, 21, 21]  # 16:00 Chicago; clocks move forward early on 2026-03-08
+
+
+def test_nav_pack_rerun_replaces_only_its_dates(spark, tmp_path):
+    d = data_dir("sf0.001")
+    t = Tables(spark, d)
+    out = str(tmp_path / "pack")
+    paths = daily.write_nav_pack(spark, t, out)
+    dates = sorted(r.as_of for r in spark.read.parquet(paths["statement"]).select("as_of").distinct().collect())
+    assert len(dates) >= 2
+    before = {r.as_of: r.n for r in spark.read.parquet(paths["assets"]).groupBy("as_of").agg(F.count("*").alias("n")).collect()}
+    last = dates[-1].isoformat()
+    daily.write_nav_pack(spark, t, out, last, last)
+    after = {r.as_of: r.n for r in spark.read.parquet(paths["assets"]).groupBy("as_of").agg(F.count("*").alias("n")).collect()}
+    assert after == before
+    for name in ("statement", "assets", "loans", "marks"):
+        assert spark.read.parquet(paths[name]).count() > 0
