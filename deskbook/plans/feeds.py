@@ -138,8 +138,9 @@ def broker_cash_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.broker_cash_by_day(Tables(spark, data_dir).landed_lines, spark, START, END)
 
 
-BROKER_CASH_BY_DAY_SQL = r"""
-WITH files AS (
+# Broker total equity per account and day (files carried over weekends and gaps).
+BROKER_CASH_CTE = r"""
+files AS (
   SELECT regexp_extract(file_path, '^landing/broker/([^/]+)/statement_(\d{8})\.csv$', 1) AS account,
          CAST(strptime(regexp_extract(file_path, '^landing/broker/([^/]+)/statement_(\d{8})\.csv$', 2), '%Y%m%d') AS DATE)
            AS file_date,
@@ -156,6 +157,9 @@ days AS (SELECT CAST(d AS DATE) AS as_of FROM range(DATE '2026-01-01', DATE '202
 look AS (SELECT as_of, CAST(as_of - CASE isodow(as_of) WHEN 6 THEN 1 WHEN 7 THEN 2 ELSE 0 END AS DATE) AS lookup
          FROM days),
 accts AS (SELECT DISTINCT account FROM files),
-grid AS (SELECT l.as_of, l.lookup, a.account FROM look l CROSS JOIN accts a)
-SELECT g.as_of, g.account, x.total_equity, x.file_date AS source_date
-FROM grid g ASOF JOIN m x ON x.account = g.account AND x.file_date <= g.lookup"""
+grid AS (SELECT l.as_of, l.lookup, a.account FROM look l CROSS JOIN accts a),
+broker AS (
+  SELECT g.as_of, g.account, x.total_equity, x.file_date AS source_date
+  FROM grid g ASOF JOIN m x ON x.account = g.account AND x.file_date <= g.lookup)"""
+
+BROKER_CASH_BY_DAY_SQL = f"WITH {BROKER_CASH_CTE} SELECT * FROM broker"

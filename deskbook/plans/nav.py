@@ -15,6 +15,7 @@ from deskbook.operators import marks as mk
 from deskbook.operators import nav
 from deskbook.plans.sqlparts import (ACCOUNT_DIM_CTE, ASSETS_LOANS_CTE, ENDPOINT_FROM_ACCOUNT_EXPR,
                                      MERGED_MARKS_CTE, NONZERO_CTE, VALUED_CTE)
+from deskbook.plans.feeds import BROKER_CASH_CTE
 from deskbook.sources.landed import broker_cash_by_day as broker_cash_rows
 from deskbook.sources.tables import Tables
 
@@ -247,6 +248,28 @@ def balance_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return _detail(spark, Tables(spark, data_dir))
 
 
+DETAIL_CTE = f"""
+{MERGED_MARKS_CTE}, {ACCOUNT_DIM_CTE}, {NONZERO_CTE}, {ASSETS_LOANS_CTE}, {BROKER_CASH_CTE},
+bank_lines AS (
+  SELECT e.as_of, trim(a.endpoint) AS bank, CAST(sum(e.balance) AS DOUBLE) AS amount
+  FROM eod_balances e JOIN acc a ON a.account = e.account AND a.account_type = 'Bank'
+  GROUP BY e.as_of, trim(a.endpoint)),
+synthetic AS (
+  SELECT as_of, 'BANK CASH' AS account, sum(amount) AS balance FROM bank_lines GROUP BY as_of
+  UNION ALL SELECT as_of, account, total_equity FROM broker),
+first_capture AS (SELECT as_of, min(captured_at) AS captured_at FROM assets GROUP BY as_of),
+detail AS (
+  SELECT as_of, 'asset' AS side, account, currency, balance_type, captured_at, CAST(balance AS DOUBLE) AS balance,
+         mark, notional FROM assets
+  UNION ALL
+  SELECT as_of, 'loan', account, currency, balance_type, captured_at, CAST(balance AS DOUBLE), mark, notional FROM loans
+  UNION ALL
+  SELECT s.as_of, 'asset', s.account, 'USD', 'Cash', f.captured_at, s.balance, 1.0, s.balance
+  FROM synthetic s LEFT JOIN first_capture f ON f.as_of = s.as_of)"""
+
+BALANCE_DETAIL_SQL = f"WITH {DETAIL_CTE} SELECT * FROM detail"
+
+
 def classify_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return nav.classify_accounts(_detail(spark, t), t.accounts).select(
@@ -254,6 +277,18 @@ def classify_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         "key_full", "key_short")
 
 
+CLASSIFY_ACCOUNTS_SQL = f"""
+WITH {DETAIL_CTE},
+c AS (
+  SELECT d.as_of, d.account, d.currency, d.balance_type, d.notional,
+         CASE WHEN a.account_type IS NULL THEN 'UNKNOWN' ELSE a.account_type END AS account_type,
+         CASE WHEN a.account_type IS NULL THEN split_part(d.account, '-', 1) ELSE trim(a.endpoint) END AS endpoint
+  FROM detail d LEFT JOIN acc a ON a.account = d.account)
+SELECT *, account_type || '.' || endpoint || '.' || balance_type || '.' || currency AS key_full,
+       account_type || '.' || endpoint AS key_short
+FROM c"""
+
+
 def unmapped_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return nav.unmapped_accounts(t.eod_balances, t.accounts)
