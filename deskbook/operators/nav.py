@@ -292,3 +292,71 @@ def net_assets_by_endpoint(valued: DataFrame) -> DataFrame:
     return out.select("as_of", "endpoint", "assets", "loans", "unrealized", "net",
                       F.coalesce("previous_net", F.lit(0.0)).alias("previous_net"),
                       (F.col("net") - F.coalesce("previous_net", F.lit(0.0))).alias("change"))
+
+
+def bank_balance_rows(eod_balances: DataFrame, accounts: DataFrame, marks: DataFrame,
+                      bank_type: str = "Bank") -> DataFrame:
+    """Bank balances as valued balance rows of type 'Cash' (unpriced currencies are worth 0)."""
+    banks = account_dim(accounts).where(F.col("account_type") == bank_type).select("account")
+    rows = eod_balances.join(banks, "account", "left_semi").select(
+        "balance_id", "as_of", "account", "endpoint", upper_trim("currency").alias("currency"),
+        F.lit("Cash").alias("balance_type"), F.col("balance").cast("decimal(38,9)").alias("balance"), "captured_at")
+    return mark_to_market(rows, marks)
+
+
+def bank_carry_forward(eod_balances: DataFrame, accounts: DataFrame, start: str, end: str,
+                       anchor_bank: str = "BNKA", max_days: int | None = None, bank_type: str = "Bank") -> DataFrame:
+    """Bank rows per calendar date: a date on which the anchor bank has no rows takes all
+    bank rows of the latest earlier date on which it has, relabelled (``source_date`` keeps
+    the original date). With ``max_days`` a date never reaches back further than that.
+
+    Each anchor date is valid until the day before the next one, expanded over the
+    requested dates only, and joined to the bank rows by date."""
+    banks = (account_dim(accounts).where(F.col("account_type") == bank_type)
+             .select("account", F.trim("endpoint").alias("bank")))
+    rows = eod_balances.join(banks, "account").select(
+        F.col("as_of").alias("source_date"), "account", "bank", upper_trim("currency").alias("currency"), "balance")
+    anchor_days = rows.where(F.col("bank") == anchor_bank).select("source_date").distinct()
+    w = Window.orderBy("source_date")
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    valid = anchor_days.withColumn("_next", F.lead("source_date").over(w))
+    hi = F.least(F.coalesce(F.date_sub("_next", 1), last), last)
+    if max_days is not None:
+        hi = F.least(hi, F.date_add("source_date", max_days))
+    lo = F.greatest(F.col("source_date"), first)
+    spans = valid.where(lo <= hi).select("source_date", F.explode(F.sequence(lo, hi)).alias("as_of"))
+    return spans.join(rows, "source_date").select("as_of", "source_date", "account", "bank", "currency", "balance")
+
+
+def managed_book_nav(assets: DataFrame, marks: DataFrame, accrued: DataFrame, members: DataFrame,
+                     book: str, token: str, principal: float) -> DataFrame:
+    """The managed book's statement per date: one line per member account (notional rounded
+    half-even to whole units, 0 when the account has no rows, in ``line_order``), then
+    'TOTAL', 'LOAN' = (principal + accrued interest) * token mark, and 'NET' = TOTAL - LOAN;
+    each with the previous calendar day's amount and the change.
+
+    ``members`` (account, line_order) is a small reference table; the spine of dates x
+    members is the product of two bounded dimensions, never of facts."""
+    per_account = (assets.join(members.select("account"), "account", "left_semi")
+                   .groupBy("as_of", "account").agg(F.bround(F.sum("notional"), 0).alias("amount")))
+    dates = assets.select("as_of").distinct()
+    spine = dates.crossJoin(F.broadcast(members.select("account", "line_order")))
+    lines = (spine.join(per_account, ["as_of", "account"], "left")
+             .select("as_of", F.col("account").alias("line"), "line_order",
+                     F.coalesce("amount", F.lit(0.0)).alias("amount")))
+    total = dates.join(lines.groupBy("as_of").agg(F.sum("amount").alias("total")), "as_of", "left")
+    loan = (accrued.where(F.col("book") == book).select("as_of", "accrued")
+            .join(marks.where(F.col("currency") == token).select("as_of", "mark"), "as_of", "left"))
+    summary = total.join(loan, "as_of", "left").select(
+        "as_of", F.coalesce("total", F.lit(0.0)).alias("total"),
+        ((F.lit(principal) + F.coalesce("accrued", F.lit(0.0))) * F.coalesce("mark", F.lit(0.0))).alias("loan"))
+    n = members.agg(F.coalesce(F.max("line_order"), F.lit(0)).alias("_n"))
+    summary_lines = summary.crossJoin(F.broadcast(n)).select("as_of", F.explode(F.array(
+        F.struct(F.lit("TOTAL").alias("line"), (F.col("_n") + 1).alias("line_order"), F.col("total").alias("amount")),
+        F.struct(F.lit("LOAN").alias("line"), (F.col("_n") + 2).alias("line_order"), F.col("loan").alias("amount")),
+        F.struct(F.lit("NET").alias("line"), (F.col("_n") + 3).alias("line_order"),
+                 (F.col("total") - F.col("loan")).alias("amount")))).alias("s")).select(
+        "as_of", "s.line", "s.line_order", "s.amount")
+    out = with_previous_day(lines.unionByName(summary_lines), ["line"], "amount")
+    return out.select("as_of", F.lit(book).alias("book"), "line", F.col("line_order").cast("int").alias("line_order"),
+                      "amount", "previous", (F.col("amount") - F.col("previous")).alias("change"))

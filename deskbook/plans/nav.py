@@ -7,7 +7,7 @@ used by the tests as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import endpoint_from_account as endpoint_expr
@@ -323,3 +323,60 @@ SELECT g.as_of, g.endpoint, g.assets, g.loans, g.unrealized, g.assets + g.loans
        coalesce(p.assets + p.loans + p.unrealized, 0.0) AS previous_net,
        (g.assets + g.loans + g.unrealized) - coalesce(p.assets + p.loans + p.unrealized, 0.0) AS change
 FROM g LEFT JOIN g p ON p.endpoint = g.endpoint AND p.as_of = g.as_of - 1"""
+
+
+def bank_balance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank balances valued as 'Cash' balance rows."""
+    t = Tables(spark, data_dir)
+    return nav.bank_balance_rows(t.eod_balances, t.accounts, _marks(spark, t)).select(
+        "balance_id", "as_of", "account", "currency", "balance_type", "balance", "mark", "is_priced", "notional")
+
+
+BANK_BALANCE_ROWS_SQL = f"""
+WITH {MERGED_MARKS_CTE}, {VALUED_CTE}, {ACCOUNT_DIM_CTE}
+SELECT balance_id, as_of, account, currency, 'Cash' AS balance_type, balance, mark, is_priced, notional
+FROM valued WHERE account IN (SELECT account FROM acc WHERE account_type = 'Bank')"""
+
+
+def bank_cash_carry_forward(spark: SparkSession, data_dir: str, start: str = "2026-01-01", end: str = "2026-03-31",
+                            anchor_bank: str = "BNKA", max_days: int | None = None) -> DataFrame:
+    """Bank rows for every calendar date, falling back to the latest date the anchor bank reported."""
+    t = Tables(spark, data_dir)
+    return nav.bank_carry_forward(t.eod_balances, t.accounts, start, end, anchor_bank, max_days)
+
+
+BANK_CASH_CARRY_FORWARD_SQL = f"""
+WITH {ACCOUNT_DIM_CTE},
+rows AS (SELECT e.as_of AS source_date, e.account, trim(a.endpoint) AS bank, upper(trim(e.currency)) AS currency,
+                e.balance
+         FROM eod_balances e JOIN acc a ON a.account = e.account AND a.account_type = 'Bank'),
+anchor AS (SELECT DISTINCT source_date FROM rows WHERE bank = 'BNKA'),
+days AS (SELECT CAST(d AS DATE) AS as_of FROM range(DATE '2026-01-01', DATE '2026-04-01', INTERVAL 1 DAY) t(d)),
+pick AS (SELECT d.as_of, max(a.source_date) AS source_date FROM days d JOIN anchor a ON a.source_date <= d.as_of
+         GROUP BY d.as_of)
+SELECT p.as_of, p.source_date, r.account, r.bank, r.currency, r.balance
+FROM pick p JOIN rows r ON r.source_date = p.source_date"""
+
+
+# The managed book: by default its members are the custody accounts (custody account type
+# or custody venue); its loan is the book's entry in the loan terms.
+MANAGED_BOOK_TYPES = ("Custody",)
+MANAGED_BOOK_VENUES = ("KST",)
+
+
+def managed_book_members(accounts: DataFrame) -> DataFrame:
+    """Member accounts of the managed book with their line order (by account name)."""
+    acc = nav.account_dim(accounts).where(F.col("account_type").isin(*MANAGED_BOOK_TYPES)
+                                          | F.trim("endpoint").isin(*MANAGED_BOOK_VENUES))
+    return acc.select("account", F.row_number().over(Window.orderBy("account")).alias("line_order"))
+
+
+def managed_book_nav(spark: SparkSession, data_dir: str, members: DataFrame | None = None,
+                     loan_terms=DEFAULT_LOAN_TERMS) -> DataFrame:
+    """NAV of the managed book per date: member notionals, total, loan value and net, with change."""
+    t = Tables(spark, data_dir)
+    assets, _, marks = _assets_loans(spark, t)
+    members = managed_book_members(t.accounts) if members is None else members
+    book, token, principal = loan_terms[0][0], loan_terms[0][1], float(loan_terms[0][2])
+    accrued = nav.accrued_interest(spark, t.eod_balances, loan_terms)
+    return nav.managed_book_nav(assets, marks, accrued, members, book, token, principal)

@@ -191,3 +191,16 @@ def test_exposure_buckets_add_up(spark):
     assert got == {1: (-3.0, 0.0, 0.0), 2: (0.0, 0.0, 4.0), 3: (0.0, -6.0, 0.0), 4: (0.0, 0.0, 1.0)}
     for r in nav.exposure_split(df).collect():
         assert r.unrealized + r.loans + r.assets == r.notional
+
+
+def test_managed_book_net_after_loan(spark):
+    d = dt.date(2026, 1, 10)
+    assets = spark.createDataFrame([(d, "M-1", 1000.5), (d, "M-2", 201.5)], "as_of date, account string, notional double")
+    members = spark.createDataFrame([("M-1", 1), ("M-2", 2), ("M-3", 3)], "account string, line_order int")
+    marks_df = spark.createDataFrame([(d, "TOK", 10.0)], "as_of date, currency string, mark double")
+    accrued = nav.accrued_interest(spark, assets, [("BOOK", "TOK", 100, 0.073, 365, "2026-01-01", 0.05)])
+    got = {r.line: r.amount for r in nav.managed_book_nav(assets, marks_df, accrued, members, "BOOK", "TOK", 100).collect()}
+    assert got["M-1"] == 1000.0 and got["M-2"] == 202.0 and got["M-3"] == 0.0
+    assert got["TOTAL"] == 1202.0
+    assert got["LOAN"] == pytest.approx(1001.5)
+    assert got["NET"] == pytest.approx(200.5)
