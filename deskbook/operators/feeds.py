@@ -41,15 +41,19 @@ def latest_wallet_balance(spark: SparkSession, feed: DataFrame, cutoffs: Cutoffs
         "cutoff", "account", "currency", "feed", F.col("amount").cast(DEC).alias("amount"), "ts", "row_id")
 
 
+def _newest_batches(spark: SparkSession, feed: DataFrame, cutoffs: Cutoffs, before: dt.timedelta,
+                    after: dt.timedelta) -> DataFrame:
+    rows = feed.where(F.col("feed") == "typed_batch").select(
+        "row_id", "endpoint", "account", "ts", upper_trim("asset").alias("currency"), "wallet_type", "amount")
+    seen = attach_cutoffs(spark, rows, "ts", cutoffs, before, after)
+    return keep_extreme_ties(seen, ["cutoff", "account"], "ts", smallest=False)
+
+
 def latest_feed_batch(spark: SparkSession, feed: DataFrame, cutoffs: Cutoffs,
                       before: dt.timedelta = BEFORE, after: dt.timedelta = AFTER) -> DataFrame:
     """Every row of each account's newest typed batch in the window of each cut-off."""
-    rows = feed.where(F.col("feed") == "typed_batch").select(
-        "row_id", "account", "ts", upper_trim("asset").alias("currency"), "wallet_type", "amount")
-    seen = attach_cutoffs(spark, rows, "ts", cutoffs, before, after)
-    batch = keep_extreme_ties(seen, ["cutoff", "account"], "ts", smallest=False)
-    return batch.select("cutoff", "account", "ts", "row_id", "currency", "wallet_type",
-                        F.col("amount").cast(DEC).alias("amount"))
+    return _newest_batches(spark, feed, cutoffs, before, after).select(
+        "cutoff", "account", "ts", "row_id", "currency", "wallet_type", F.col("amount").cast(DEC).alias("amount"))
 
 
 def latest_feed_row(feed: DataFrame) -> DataFrame:
@@ -103,10 +107,7 @@ def exchange_balances(spark: SparkSession, feed: DataFrame, cutoffs: Cutoffs,
                                     F.lit("").alias("balance_type"), F.col("amount").alias("balance"))
     ranked = newest_in_window(spark, ranked_rows.unionByName(vault), "ts", cutoffs, before, after,
                               ["account", "currency", "feed", "balance_type"], "row_id", ["endpoint", "balance"])
-    batch = latest_feed_batch(spark, feed.select("row_id", "feed", "account", "ts", "asset", "wallet_type",
-                                                 "amount"), cutoffs, before, after)
-    batch_ep = feed.where(F.col("feed") == "typed_batch").select("row_id", "endpoint")
-    batch_rows = batch.join(batch_ep, "row_id").select(
+    batch_rows = _newest_batches(spark, feed, cutoffs, before, after).select(
         "cutoff", "account", "currency", F.lit("typed_batch").alias("feed"),
         F.when(F.col("wallet_type") == "exchange", F.lit("")).otherwise(F.col("wallet_type")).alias("balance_type"),
         "ts", "endpoint", F.col("amount").alias("balance"))
