@@ -270,8 +270,11 @@ def enriched_ledger(ledger: DataFrame, crypto_fills: DataFrame, instruments: Dat
     return out.withColumn("notional", F.coalesce("mean_close", F.lit(1.0)) * F.col("balance").cast("double"))
 
 
-def approx_distinct_activity(crypto_fills: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct clients, accounts and trades per business date (HyperLogLog++)."""
+def approx_distinct_activity(crypto_fills: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct clients, accounts and trades per business date (HyperLogLog++).
+
+    rsd 0.02 selects 4,096 registers (standard error about 1.6%), so a 5% error bound is about
+    three standard errors; the sketches are merged map-side like any partial aggregate."""
     return crypto_fills.groupBy("as_of").agg(
         F.approx_count_distinct(F.trim("client"), rsd).alias("clients"),
         F.approx_count_distinct("account", rsd).alias("accounts"),
