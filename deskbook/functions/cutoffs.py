@@ -21,6 +21,14 @@ EPOCH = dt.datetime(1970, 1, 1, tzinfo=UTC)
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def request_frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A DataFrame of request parameters built on the driver (dates, alias pairs, loan
+    terms). Its row count is known here, so it carries a broadcast hint exactly when that
+    count is within ``MAX_BROADCAST_ROWS``; a longer list is joined like any table."""
+    df = spark.createDataFrame(rows, schema)
+    return F.broadcast(df) if len(rows) <= MAX_BROADCAST_ROWS else df
+
+
 def to_micros(instant: dt.datetime) -> int:
     if instant.tzinfo is None:
         instant = instant.replace(tzinfo=UTC)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import is_sell, signed
-from deskbook.functions.cutoffs import Cutoffs, date_range, to_micros
+from deskbook.functions.cutoffs import Cutoffs, date_range, request_frame, to_micros
 from deskbook.operators.pointintime import cumulative_at_cutoffs, pick_max, pick_min
 
 # Contract size by symbol prefix; any other symbol has size 1.
@@ -79,8 +79,8 @@ def futures_positions(spark: SparkSession, fills: DataFrame, daily_marks: DataFr
         sums={"position": signed("side", "quantity"),
               "cost": signed("side", "quantity").cast("double") * F.col("price")},
         maxes={"last_fill": F.col("ts")}, inclusive=True)
-    req = F.broadcast(spark.createDataFrame(request, "as_of date, k int, m long, settle_date date").select(
-        "as_of", "k", F.timestamp_micros("m").alias("cutoff"), "settle_date"))
+    req = request_frame(spark, request, "as_of date, k int, m long, settle_date date").select(
+        "as_of", "k", F.timestamp_micros("m").alias("cutoff"), "settle_date")
     cand = (req.join(pos.where(F.col("position") != 0), "cutoff")
             .join(settlements(daily_marks), ["symbol", "settle_date"])
             .join(futures_master(instruments), "symbol"))
@@ -107,8 +107,8 @@ def futures_gross_positions(spark: SparkSession, fills: DataFrame, daily_marks:
               "long_qty": F.when(~sell, F.col("quantity")).otherwise(F.lit(0)),
               "short_qty": F.when(sell, F.col("quantity")).otherwise(F.lit(0))},
         inclusive=False)
-    req = F.broadcast(spark.createDataFrame(request, "as_of date, m long").select(
-        "as_of", F.timestamp_micros("m").alias("cutoff"), F.col("as_of").alias("settle_date")))
+    req = request_frame(spark, request, "as_of date, m long").select(
+        "as_of", F.timestamp_micros("m").alias("cutoff"), F.col("as_of").alias("settle_date"))
     alive = futures_master(instruments)
     rows = (req.join(pos, "cutoff").join(settlements(daily_marks), ["symbol", "settle_date"])
             .join(alive, "symbol").where(F.col("expiration_time") >= F.col("cutoff")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import upper_trim
+from deskbook.functions.cutoffs import request_frame
 from deskbook.operators.pointintime import pick_min
 
 
@@ -45,7 +46,7 @@ def merged_marks(spark: SparkSession, daily_marks: DataFrame, proxies: Sequence[
                       ["mark", "source"]).select("as_of", "currency", "mark", "source")
     if not proxies:
         return merged
-    pairs = F.broadcast(spark.createDataFrame(list(proxies), "wrapped string, base string"))
+    pairs = request_frame(spark, list(proxies), "wrapped string, base string")
     proxied = (merged.join(pairs, merged.currency == pairs.base)
                .select("as_of", F.col("wrapped").alias("currency"), "mark", F.lit("proxy").alias("source")))
     kept = merged.join(proxied.select("as_of", "currency"), ["as_of", "currency"], "left_anti")
@@ -83,7 +84,7 @@ def canonical_names(spark: SparkSession, df: DataFrame, account_aliases: Sequenc
     for column, aliases in ((account_col, account_aliases), (currency_col, currency_aliases)):
         if not aliases:
             continue
-        table = F.broadcast(spark.createDataFrame(list(aliases), "_from string, _to string"))
+        table = request_frame(spark, list(aliases), "_from string, _to string")
         out = (out.join(table, out[column] == table["_from"], "left")
                .withColumn(column, F.coalesce("_to", column)).drop("_from", "_to"))
     return out

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import endpoint_from_account, text_before_dash, upper_trim
+from deskbook.functions.cutoffs import request_frame
 from deskbook.operators.marks import mark_to_market
 from deskbook.operators.pointintime import pick_min
 
@@ -130,7 +131,7 @@ def statement_lines(assets: DataFrame, loans: DataFrame, accounts: DataFrame, da
                .unionByName(loans.select("as_of", "account", "notional").withColumn("section", F.lit("loans")))
                .join(acc, "account")
                .groupBy("as_of", "section", "line").agg(F.sum("notional").alias("amount")))
-    lines = F.broadcast(statement_line_dim(accounts))
+    lines = statement_line_dim(accounts)
     spine = dates.select("as_of").distinct().crossJoin(lines)
     return (spine.join(amounts, ["as_of", "section", "line"], "left")
             .select("as_of", "section", "line", "line_order",
@@ -173,7 +174,7 @@ def nav_statement(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         F.when(F.col("_gid") == 0, F.col("line")).when(F.col("_gid") == 1, section_total)
         .otherwise(F.lit(TOTAL_LINES[2])).alias("line"),
         "amount")
-    out = with_previous_day(body.join(F.broadcast(statement_order(accounts)), ["section", "line"]),
+    out = with_previous_day(body.join(statement_order(accounts), ["section", "line"]),
                             ["section", "line"], "amount")
     return out.select("as_of", "section", "line", "line_order", "amount", "previous",
                       (F.col("amount") - F.col("previous")).alias("change"))
@@ -199,10 +200,10 @@ def accrued_interest(spark: SparkSession, dates: DataFrame, loan_terms: Sequence
     first: dict[str, tuple] = {}
     for row in loan_terms:
         first.setdefault(row[0], row)
-    terms = F.broadcast(spark.createDataFrame(
-        [(b, t, float(p), float(r), int(bs), s if isinstance(s, dt.date) else dt.date.fromisoformat(str(s)),
+    terms = request_frame(
+        spark, [(b, t, float(p), float(r), int(bs), s if isinstance(s, dt.date) else dt.date.fromisoformat(str(s)),
           float(pd)) for b, t, p, r, bs, s, pd in first.values()],
-        "book string, token string, principal double, rate double, basis int, start date, paid double"))
+        "book string, token string, principal double, rate double, basis int, start date, paid double")
     d = dates.select("as_of").distinct()
     return d.join(terms, d.as_of >= terms.start).select(
         "as_of", "book", "token",
@@ -213,11 +214,11 @@ def accrued_interest(spark: SparkSession, dates: DataFrame, loan_terms: Sequence
 def manual_adjustments(spark: SparkSession, dates: DataFrame, schedule: Sequence[tuple]) -> DataFrame:
     """Manual collateral per (as_of, account) from (account, amount, valid_from, valid_to)
     rows, valid_from <= as_of < valid_to (NULL valid_to is open); overlaps are summed."""
-    sched = F.broadcast(spark.createDataFrame(
-        [(a, str(m), str(f), None if t is None else str(t)) for a, m, f, t in schedule],
+    sched = request_frame(
+        spark, [(a, str(m), str(f), None if t is None else str(t)) for a, m, f, t in schedule],
         "account string, amount string, valid_from string, valid_to string").select(
         "account", F.col("amount").cast("decimal(28,9)").alias("amount"),
-        F.col("valid_from").cast("date").alias("valid_from"), F.col("valid_to").cast("date").alias("valid_to")))
+        F.col("valid_from").cast("date").alias("valid_from"), F.col("valid_to").cast("date").alias("valid_to"))
     d = dates.select("as_of").distinct()
     cond = (d.as_of >= sched.valid_from) & (sched.valid_to.isNull() | (d.as_of < sched.valid_to))
     return (d.join(sched, cond).groupBy("as_of", "account")
@@ -340,7 +341,7 @@ def managed_book_nav(assets: DataFrame, marks: DataFrame, accrued: DataFrame, me
     per_account = (assets.join(members.select("account"), "account", "left_semi")
                    .groupBy("as_of", "account").agg(F.bround(F.sum("notional"), 0).alias("amount")))
     dates = assets.select("as_of").distinct()
-    spine = dates.crossJoin(F.broadcast(members.select("account", "line_order")))
+    spine = dates.crossJoin(members.select("account", "line_order"))
     lines = (spine.join(per_account, ["as_of", "account"], "left")
              .select("as_of", F.col("account").alias("line"), "line_order",
                      F.coalesce("amount", F.lit(0.0)).alias("amount")))

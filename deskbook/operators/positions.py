@@ -190,7 +190,7 @@ def balances_as_positions(classified: DataFrame, endpoints: DataFrame, pnl_label
     upper-cased account type. Unrealized P&L is the notional of rows whose balance type
     equals ``pnl_label`` exactly - lower case by default, as the desk's report has it, so
     it stays 0 unless the label is corrected to 'Unrealized'."""
-    j = classified.join(F.broadcast(endpoints), "endpoint", "left")
+    j = classified.join(endpoints, "endpoint", "left")
     kind = (F.when(F.col("balance_type") == "Unrealized", F.lit("UNREALIZED"))
             .when((F.col("balance_type") == "Margin Loan") & ~F.col("account").startswith("LEND"), F.lit("MARGINLOAN"))
             .when((F.col("balance") > 0) & (F.col("account_type") == "Loan"), F.lit("ASSET"))

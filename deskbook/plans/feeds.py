@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskbook.functions.cutoffs import Cutoffs, next_midnight_cutoffs
 from deskbook.operators import feeds
 from deskbook.plans.sqlparts import ACCOUNT_DIM_CTE
 from deskbook.sources import landed
+from deskbook.sources.reports import write_by_date
 from deskbook.sources.tables import Tables
 
 START, END = "2026-01-01", "2026-03-31"
@@ -113,6 +115,15 @@ SELECT DISTINCT * FROM (
 WHERE balance <> 0"""
 
 
+def write_exchange_balance_snapshot(spark: SparkSession, data_dir: str, out_dir: str,
+                                    cutoffs: Cutoffs | None = None) -> str:
+    """Write the raw-balance report with one output per cut-off date (partition ``as_of`` =
+    UTC date of the cut-off). A re-run replaces the dates of its cut-offs and no others."""
+    df = exchange_balance_snapshot(spark, data_dir, cutoffs).withColumn("as_of", F.to_date("cutoff"))
+    write_by_date(df, out_dir)
+    return out_dir
+
+
 def loan_balances_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return feeds.loan_balances_asof(t.eod_balances, t.accounts)

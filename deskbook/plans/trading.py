@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskbook.operators import marks as mk
 from deskbook.operators import trading as tr
 from deskbook.plans.sqlparts import MERGED_MARKS_CTE
+from deskbook.sources.reports import write_by_date
 from deskbook.sources.tables import Tables
 
 
@@ -127,20 +128,37 @@ SELECT as_of, client, endpoint, account, symbol, CAST(sum(value) AS DECIMAL(38,9
 FROM ledger WHERE entry_type = 'POSITION' GROUP BY as_of, client, endpoint, account, symbol"""
 
 
-def trading_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (as_of, client, symbol) positions pivoted by product with a total, for clients that
-    traded that day and accounts that had a fill that day."""
-    t = Tables(spark, data_dir)
+def _traded_positions(t: Tables) -> DataFrame:
+    """Ledger positions of clients that traded that day, in accounts that had a fill that day."""
     positions = (t.ledger.where(F.col("entry_type") == "POSITION")
                  .withColumn("client", F.trim("client"))
                  .groupBy(*tr.POSITION_KEYS).agg(F.sum("value").cast(tr.DEC).alias("position"))
                  .where(F.col("position") != 0))
     fills = t.crypto_fills
-    kept = (positions.join(tr.active_clients(fills), ["as_of", "client"], "left_semi")
+    return (positions.join(tr.active_clients(fills), ["as_of", "client"], "left_semi")
             .join(fills.select("as_of", "account").distinct(), ["as_of", "account"], "left_semi"))
+
+
+def trading_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (as_of, client, symbol) positions pivoted by product with a total, for clients that
+    traded that day and accounts that had a fill that day."""
+    kept = _traded_positions(Tables(spark, data_dir))
     return tr.by_product(kept, ["as_of", "client", "symbol"]).withColumn("total", tr.product_total())
 
 
+def write_trading_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the product summary and the client summary of the trading reports per date."""
+    kept = _traded_positions(Tables(spark, data_dir))
+    reports = {"product_summary": tr.product_summary(kept),
+               "client_summary": tr.by_product(kept, ["as_of", "client", "symbol"]).withColumn(
+                   "total", tr.product_total())}
+    paths = {}
+    for name, df in reports.items():
+        paths[name] = f"{out_dir.rstrip('/')}/{name}"
+        write_by_date(df, paths[name])
+    return paths
+
+
 TRADING_REPORTS_SQL = f"""
 WITH p AS (
   SELECT as_of, trim(client) AS client, endpoint, account, symbol, product, sum(value) AS position

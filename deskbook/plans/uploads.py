@@ -83,3 +83,20 @@ def run_fill_upload(spark: SparkSession, fills: DataFrame, landed_lines: DataFra
     finally:
         checked.unpersist()
 
+
+
+def write_new_table(df: DataFrame, out_dir: str, name: str = "crypto_fills") -> str:
+    """Write a maintained table to a new folder under ``out_dir`` (never over an existing one)."""
+    target = f"{out_dir.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def run_update_fills(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Apply the valid uploads to the fill table by trade id and write the result to a new location."""
+    return write_new_table(update_fills_by_key(spark, data_dir), out_dir)
+
+
+def run_delete_fills(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Remove the fills whose trade id has a valid upload and write the result to a new location."""
+    return write_new_table(delete_fills_by_key(spark, data_dir), out_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import roll_to_weekday
-from deskbook.functions.cutoffs import date_range
+from deskbook.functions.cutoffs import date_range, request_frame
 from deskbook.functions.timeparse import parse_instant
 from deskbook.operators.pointintime import pick_min
 
@@ -67,8 +67,8 @@ def broker_cash_by_day(landed_lines: DataFrame, spark: SparkSession, start="2026
     days = (valid.where(span_start <= span_end)
             .select("account", "total_equity", F.col("file_date").alias("source_date"),
                     F.explode(F.sequence(span_start, span_end)).alias("_day")))
-    request = F.broadcast(spark.createDataFrame([(d,) for d in date_range(first_day, last_day)], "as_of date")
-                          .withColumn("_day", roll_to_weekday("as_of")))
+    request = request_frame(spark, [(d,) for d in date_range(first_day, last_day)], "as_of date").withColumn(
+        "_day", roll_to_weekday("as_of"))
     return days.join(request, "_day").select("as_of", "account", "total_equity", "source_date")
 
 

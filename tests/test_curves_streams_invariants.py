@@ -164,3 +164,30 @@ def test_nav_pack_rerun_replaces_only_its_dates(spark, tmp_path):
     assert after == before
     for name in ("statement", "assets", "loans", "marks"):
         assert spark.read.parquet(paths[name]).count() > 0
+
+
+def test_raw_balance_rerun_replaces_only_its_dates(spark, tmp_path):
+    from deskbook.functions.cutoffs import next_midnight_cutoffs
+    from deskbook.plans import feeds as feed_jobs
+    d = data_dir("sf0.01")
+    out = str(tmp_path / "raw")
+    feed_jobs.write_exchange_balance_snapshot(spark, d, out)
+    full = {r.as_of: r.n for r in spark.read.parquet(out).groupBy("as_of").agg(F.count("*").alias("n")).collect()}
+    assert len(full) >= 2
+    last = max(full)
+    feed_jobs.write_exchange_balance_snapshot(spark, d, out, next_midnight_cutoffs(last - dt.timedelta(days=1),
+                                                                                     last - dt.timedelta(days=1)))
+    again = {r.as_of: r.n for r in spark.read.parquet(out).groupBy("as_of").agg(F.count("*").alias("n")).collect()}
+    assert again == full
+
+
+def test_trading_reports_written_and_tables_rewritten(spark, tmp_path):
+    from deskbook.plans import uploads as upload_jobs
+    d = data_dir("sf0.01")
+    paths = trading_jobs.write_trading_reports(spark, d, str(tmp_path / "trading"))
+    n = trading_jobs.trading_reports(spark, d).count()
+    assert n > 0 and spark.read.parquet(paths["client_summary"]).count() == n
+    target = upload_jobs.run_delete_fills(spark, d, str(tmp_path / "tables"))
+    assert spark.read.parquet(target).count() == upload_jobs.delete_fills_by_key(spark, d).count()
+    target = upload_jobs.run_update_fills(spark, d, str(tmp_path / "tables"))
+    assert spark.read.parquet(target).count() == read_table(spark, d, "crypto_fills").count()
