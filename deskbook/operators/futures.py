@@ -109,9 +109,10 @@ def futures_gross_positions(spark: SparkSession, fills: DataFrame, daily_marks:
         inclusive=False)
     req = request_frame(spark, request, "as_of date, m long").select(
         "as_of", F.timestamp_micros("m").alias("cutoff"), F.col("as_of").alias("settle_date"))
-    alive = futures_master(instruments)
-    rows = (req.join(pos, "cutoff").join(settlements(daily_marks), ["symbol", "settle_date"])
-            .join(alive, "symbol").where(F.col("expiration_time") >= F.col("cutoff")))
+    alive = instruments.where(F.col("symbol").isNotNull()).select(
+        F.col("symbol").alias("_sym"), F.col("expiration_time").alias("_exp"))
+    rows = (req.join(pos, "cutoff").join(settlements(daily_marks), ["symbol", "settle_date"]))
+    rows = rows.join(alive, (rows.symbol == alive._sym) & (alive._exp >= rows.cutoff), "left_semi")
     return _value(rows).select(
         "as_of", "account", "symbol", F.col("position").cast("long").alias("position"),
         F.col("long_qty").cast("long").alias("long_qty"), F.col("short_qty").cast("long").alias("short_qty"),

@@ -110,13 +110,15 @@ def bank_cash(eod_balances: DataFrame, accounts: DataFrame, marks: DataFrame,
 
 def statement_line_dim(accounts: DataFrame) -> DataFrame:
     """Statement lines per section (assets, loans) with their order: the distinct
-    statement_line of accounts whose scope fits the section; order = smallest line_order."""
+    statement_line of accounts whose scope fits the section; order = the smallest
+    line_order of any account on that line."""
     acc = account_dim(accounts).where(F.col("statement_line").isNotNull())
+    order = acc.groupBy(F.col("statement_line").alias("line")).agg(F.min("line_order").alias("line_order"))
     assets = acc.where(F.col("scope").isin(list(ASSET_SCOPES))).select(
-        F.lit("assets").alias("section"), F.col("statement_line").alias("line"), "line_order")
+        F.lit("assets").alias("section"), F.col("statement_line").alias("line"))
     loans = acc.where(F.col("scope").isin(list(LOAN_SCOPES))).select(
-        F.lit("loans").alias("section"), F.col("statement_line").alias("line"), "line_order")
-    return assets.unionByName(loans).groupBy("section", "line").agg(F.min("line_order").alias("line_order"))
+        F.lit("loans").alias("section"), F.col("statement_line").alias("line"))
+    return assets.unionByName(loans).distinct().join(order, "line").select("section", "line", "line_order")
 
 
 def statement_lines(assets: DataFrame, loans: DataFrame, accounts: DataFrame, dates: DataFrame) -> DataFrame:

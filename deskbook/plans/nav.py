@@ -144,14 +144,17 @@ def statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STATEMENT_LINES_CTE = f"""
 {MERGED_MARKS_CTE}, {ACCOUNT_DIM_CTE}, {NONZERO_CTE}, {ASSETS_LOANS_CTE},
+line_order_dim AS (
+  SELECT statement_line AS line, min(line_order) AS line_order FROM acc
+  WHERE statement_line IS NOT NULL GROUP BY statement_line),
 line_dim AS (
-  SELECT section, line, min(line_order) AS line_order FROM (
-    SELECT 'assets' AS section, statement_line AS line, line_order FROM acc
+  SELECT x.section, x.line, o.line_order FROM (
+    SELECT DISTINCT 'assets' AS section, statement_line AS line FROM acc
     WHERE statement_line IS NOT NULL AND scope IN ('asset', 'both')
-    UNION ALL
-    SELECT 'loans', statement_line, line_order FROM acc
+    UNION
+    SELECT DISTINCT 'loans', statement_line FROM acc
     WHERE statement_line IS NOT NULL AND scope IN ('loan', 'both')) x
-  GROUP BY section, line),
+  JOIN line_order_dim o ON o.line = x.line),
 amounts AS (
   SELECT r.as_of, r.section, a.statement_line AS line, sum(r.notional) AS amount FROM (
     SELECT as_of, account, notional, 'assets' AS section FROM assets

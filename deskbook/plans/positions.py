@@ -279,7 +279,7 @@ SELECT p.as_of, p.account, p.symbol, p.position, p.long_qty, p.short_qty, st.pri
        (p.position * st.price - p.cost) * {SIZE_SQL.replace('symbol', 'p.symbol')} AS unrealized_pnl,
        p.cost * {SIZE_SQL.replace('symbol', 'p.symbol')} AS entry_cost
 FROM pos p JOIN st ON st.symbol = p.symbol AND st.as_of = p.as_of
-JOIN inst ON inst.symbol = p.symbol AND inst.expiration_time >= p.cutoff"""
+WHERE EXISTS (SELECT 1 FROM instruments i WHERE i.symbol = p.symbol AND i.expiration_time >= p.cutoff)"""
 
 
 def futures_net_quantity(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
