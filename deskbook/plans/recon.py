@@ -131,3 +131,19 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "feeds": raw_valued,
     }
     return recon.reconcile_views(views)
+
+
+def restore_account_names(spark: SparkSession, data_dir: str, loan_suffix: str = " (loan)",
+                          account_aliases=()) -> DataFrame:
+    """The balance detail with report naming undone (margin-loan type, loan suffix, display names)."""
+    from deskbook.plans.nav import _detail
+    return recon.restore_account_names(_detail(spark, Tables(spark, data_dir)), spark, loan_suffix, account_aliases)
+
+
+def align_ledger_names(spark: SparkSession, data_dir: str, asset_aliases=(), loan_aliases=()) -> DataFrame:
+    """Valued non-zero ledger rows renamed as the report names them and custody rows consolidated."""
+    t = Tables(spark, data_dir)
+    _, valued, _, _ = _views(spark, t)
+    rows = valued.where(F.col("balance") != 0).select(
+        "as_of", "account", "currency", "balance_type", "captured_at", "balance", "notional")
+    return recon.align_ledger_names(rows, spark, t.accounts, asset_aliases, loan_aliases)

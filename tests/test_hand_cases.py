@@ -204,3 +204,24 @@ def test_managed_book_net_after_loan(spark):
     assert got["TOTAL"] == 1202.0
     assert got["LOAN"] == pytest.approx(1001.5)
     assert got["NET"] == pytest.approx(200.5)
+
+
+def test_restore_and_align_names(spark):
+    d = dt.date(2026, 1, 5)
+    # Made-up report rows: a loan shown under a suffixed name with a blank type, and a broker display name.
+    detail = spark.createDataFrame([(d, "EP-MARGIN-1 (loan)", "AAA", "", -1.0), (d, "Broker X", "USD", "Cash", 5.0)],
+                                   "as_of date, account string, currency string, balance_type string, balance double")
+    got = recon.restore_account_names(detail, spark, " (loan)", [("Broker X", "PRM-1")]).collect()
+    assert sorted((r.account, r.balance_type) for r in got) == [("EP-MARGIN-1", "Margin Loan"), ("PRM-1", "Cash")]
+    acc = frame(spark, "accounts", [dict(account_id=1, account="KST-V", account_type="Custody"),
+                                    dict(account_id=2, account="EP-A", account_type="Exchange")])
+    cap = dt.datetime(2026, 1, 5, 12, tzinfo=UTC)
+    rows = spark.createDataFrame(
+        [(d, "old-a", "AAA", "Spot", cap, 2.0, 20.0), (d, "old-l", "AAA", "Margin Loan", cap, -1.0, -10.0),
+         (d, "KST-V", "BBB", "", cap, 1.0, 3.0), (d, "KST-V", "BBB", "", cap, 2.0, 6.0)],
+        "as_of date, account string, currency string, balance_type string, captured_at timestamp, "
+        "balance double, notional double")
+    out = recon.align_ledger_names(rows, spark, acc, [("old-a", "EP-A"), ("old-l", "WRONG")],
+                                   [("old-l", "EP-A"), ("old-a", "WRONG")]).collect()
+    got = sorted((r.account, r.balance, r.notional) for r in out)
+    assert got == [("EP-A", -1.0, -10.0), ("EP-A", 2.0, 20.0), ("KST-V", 3.0, 9.0)]
