@@ -111,16 +111,19 @@ def cumulative_at_cutoffs(spark: SparkSession, facts: DataFrame, ts_col: str, cu
     ts = F.col(ts_col)
     micros = cutoffs.micros
     first, last = micros[0], micros[-1]
-    # Interval of cut-off i: (c[i-1], c[i]] when inclusive, [c[i-1], c[i]) otherwise.
+    # Interval of cut-off i: (c[i-1], c[i]] when inclusive, [c[i-1], c[i]) otherwise. Time is
+    # cut into buckets as wide as the smallest gap between cut-offs (at least a minute), so a
+    # fact's bucket overlaps one or two intervals whatever the cut-off spacing.
+    gaps = [b - a for a, b in zip(micros, micros[1:])]
+    width = max(min(gaps) if gaps else 86_400_000_000, 60_000_000)
     rows = []
-    day = 86_400_000_000
     for i, c in enumerate(micros):
         prev = micros[i - 1] if i else None
-        lo_day = (prev // day) if prev is not None else c // day
-        for d in range(lo_day, c // day + 1):
-            rows.append((c, prev, d))
-    intervals = spark.createDataFrame(rows, "m long, p long, _day long").select(
-        F.timestamp_micros("m").alias("cutoff"), F.timestamp_micros("p").alias("_prev"), "_day")
+        lo_bucket = (prev // width) if prev is not None else c // width
+        for b in range(lo_bucket, c // width + 1):
+            rows.append((c, prev, b))
+    intervals = spark.createDataFrame(rows, "m long, p long, _bucket long").select(
+        F.timestamp_micros("m").alias("cutoff"), F.timestamp_micros("p").alias("_prev"), "_bucket")
     if len(rows) <= MAX_BROADCAST_ROWS:
         intervals = F.broadcast(intervals)
     first_lit, last_lit = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
@@ -130,11 +133,11 @@ def cumulative_at_cutoffs(spark: SparkSession, facts: DataFrame, ts_col: str, cu
                              *[e.alias(n) for n, e in maxes.items()])
     early = projected.where(in_first).withColumn("cutoff", first_lit)
     later = (projected.where(seen_by_last & ~in_first)
-             .withColumn("_day", F.floor(F.unix_micros(ts) / F.lit(day)).cast("long"))
-             .join(intervals, "_day")
+             .withColumn("_bucket", F.floor(F.unix_micros(ts) / F.lit(width)).cast("long"))
+             .join(intervals, "_bucket")
              .where(((ts > F.col("_prev")) & (ts <= F.col("cutoff"))) if inclusive
                     else ((ts >= F.col("_prev")) & (ts < F.col("cutoff"))))
-             .drop("_day", "_prev"))
+             .drop("_bucket", "_prev"))
     charged = early.unionByName(later)
     per_cut = charged.groupBy(*keys, "cutoff").agg(
         *[F.sum(n).alias(n) for n in sums], *[F.max(n).alias(n) for n in maxes])

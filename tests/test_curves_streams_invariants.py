@@ -191,3 +191,24 @@ def test_trading_reports_written_and_tables_rewritten(spark, tmp_path):
     assert spark.read.parquet(target).count() == upload_jobs.delete_fills_by_key(spark, d).count()
     target = upload_jobs.run_update_fills(spark, d, str(tmp_path / "tables"))
     assert spark.read.parquet(target).count() == read_table(spark, d, "crypto_fills").count()
+
+
+def test_running_totals_match_brute_force_for_uneven_cutoffs(spark):
+    from deskbook.functions.cutoffs import hourly_cutoffs
+    from deskbook.operators import futures as futures_ops
+    fills = read_table(spark, data_dir("sf0.01"), "futures_fills")
+    hours = hourly_cutoffs("2026-03-10", "2026-03-11").micros
+    cuts = Cutoffs.of(list(hours[::5]) + [hours[7] + 60_000_000])  # uneven spacing, one 1-minute gap
+    got = futures_ops.futures_net_quantity(spark, fills, cuts).toPandas()
+    rows = fills.select("account", F.upper("symbol").alias("symbol"), "ts",
+                        F.when(F.upper("side") == "S", -F.col("quantity")).otherwise(F.col("quantity")).alias("q")).toPandas()
+    rows["ts"] = pd.to_datetime(rows["ts"]).dt.tz_localize(None) if rows["ts"].dt.tz is None else rows["ts"].dt.tz_convert(None)
+    expected = []
+    for m in cuts.micros:
+        c = pd.Timestamp(dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=m))
+        seen = rows[rows["ts"] <= c].groupby(["account", "symbol"])["q"].sum().reset_index()
+        seen.insert(0, "cutoff", c)
+        expected.append(seen)
+    want = pd.concat(expected, ignore_index=True).rename(columns={"q": "net_quantity"})
+    assert_same_rows(futures_ops.futures_net_quantity(spark, fills, cuts), want)
+    assert len(got) == len(want) > 0
