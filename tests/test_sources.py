@@ -24,9 +24,10 @@ def test_jdbc_partitioned_read_round_trip(spark):
                      num_partitions=4, properties=DRIVER)
     assert back.rdd.getNumPartitions() == 4
     assert_same_rows(back.select(*[F.col(c.upper()).alias(c) for c in fills.columns]), fills.toPandas())
-    pushed = read_jdbc(spark, DERBY, query='SELECT "account", COUNT(*) AS N FROM FILLS GROUP BY "account"',
+    pushed = read_jdbc(spark, DERBY, query='SELECT COUNT(*) AS N, SUM("quantity") AS Q FROM FILLS',
                        properties=DRIVER)
-    assert pushed.agg(F.sum("N")).first()[0] == fills.count()
+    row = pushed.first()
+    assert (row.N, row.Q) == (fills.count(), fills.agg(F.sum("quantity")).first()[0])
 
 
 def test_adhoc_query_with_parameters(spark):
