@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskbook.functions.cutoffs import MAX_BROADCAST_ROWS, Cutoffs
+from deskbook.functions.cutoffs import MAX_BROADCAST_ROWS, Cutoffs, request_frame
 
 
 def _micros(delta: dt.timedelta) -> int:
@@ -102,14 +102,17 @@ def cumulative_at_cutoffs(spark: SparkSession, facts: DataFrame, ts_col: str, cu
     """Running totals per ``keys`` as seen at each cut-off (facts with ts <= cut-off, or < when
     not ``inclusive``), carried over cut-offs without new facts.
 
-    Each fact is charged once to the first cut-off that sees it (a band join on the
-    interval between consecutive cut-offs), aggregated per (keys, cut-off), and the
-    totals are accumulated with a running window over the request-sized cut-off axis.
-    Keys appear from the first cut-off that sees one of their facts.
+    One pass over the facts: each fact is charged to the first cut-off that sees it (a
+    bucketed band join on the interval between consecutive cut-offs) and summed per
+    (keys, cut-off). A running window over each key's charged cut-offs - at most one row
+    per requested cut-off, however many facts the key has - gives the totals, and each
+    row is then repeated over the cut-offs up to the key's next charged one. Keys appear
+    from the first cut-off that sees one of their facts.
     """
     maxes = maxes or {}
     ts = F.col(ts_col)
     micros = cutoffs.micros
+    n = len(micros)
     first, last = micros[0], micros[-1]
     # Interval of cut-off i: (c[i-1], c[i]] when inclusive, [c[i-1], c[i]) otherwise. Time is
     # cut into buckets as wide as the smallest gap between cut-offs (at least a minute), so a
@@ -117,40 +120,35 @@ def cumulative_at_cutoffs(spark: SparkSession, facts: DataFrame, ts_col: str, cu
     gaps = [b - a for a, b in zip(micros, micros[1:])]
     width = max(min(gaps) if gaps else 86_400_000_000, 60_000_000)
     rows = []
-    for i, c in enumerate(micros):
-        prev = micros[i - 1] if i else None
-        lo_bucket = (prev // width) if prev is not None else c // width
-        for b in range(lo_bucket, c // width + 1):
-            rows.append((c, prev, b))
-    intervals = spark.createDataFrame(rows, "m long, p long, _bucket long").select(
-        F.timestamp_micros("m").alias("cutoff"), F.timestamp_micros("p").alias("_prev"), "_bucket")
-    if len(rows) <= MAX_BROADCAST_ROWS:
-        intervals = F.broadcast(intervals)
+    for i, c in enumerate(micros[1:], start=1):
+        prev = micros[i - 1]
+        for b in range(prev // width, c // width + 1):
+            rows.append((i, prev, c, b))
     first_lit, last_lit = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
-    seen_by_last = (ts <= last_lit) if inclusive else (ts < last_lit)
     in_first = (ts <= first_lit) if inclusive else (ts < first_lit)
-    projected = facts.select(*keys, ts_col, *[e.alias(n) for n, e in sums.items()],
-                             *[e.alias(n) for n, e in maxes.items()])
-    early = projected.where(in_first).withColumn("cutoff", first_lit)
-    later = (projected.where(seen_by_last & ~in_first)
-             .withColumn("_bucket", F.floor(F.unix_micros(ts) / F.lit(width)).cast("long"))
-             .join(intervals, "_bucket")
-             .where(((ts > F.col("_prev")) & (ts <= F.col("cutoff"))) if inclusive
-                    else ((ts >= F.col("_prev")) & (ts < F.col("cutoff"))))
-             .drop("_bucket", "_prev"))
-    charged = early.unionByName(later)
-    per_cut = charged.groupBy(*keys, "cutoff").agg(
-        *[F.sum(n).alias(n) for n in sums], *[F.max(n).alias(n) for n in maxes])
-    # Spine: every cut-off from the key's first charged cut-off onwards, added as empty rows
-    # and merged by a grouped aggregate (NULL keys group together, unlike an equi-join).
-    spine_cuts = cutoffs.frame(spark).withColumnRenamed("cutoff", "_c")
-    starts = per_cut.groupBy(*keys).agg(F.min("cutoff").alias("_start"))
-    spine = starts.join(spine_cuts, F.col("_c") >= F.col("_start")).select(
-        *keys, F.col("_c").alias("cutoff"), *[F.lit(None).cast(per_cut.schema[n].dataType).alias(n) for n in sums],
-        *[F.lit(None).cast(per_cut.schema[n].dataType).alias(n) for n in maxes])
-    filled = per_cut.unionByName(spine).groupBy(*keys, "cutoff").agg(
-        *[F.sum(n).alias(n) for n in sums], *[F.max(n).alias(n) for n in maxes])
-    w = Window.partitionBy(*keys).orderBy("cutoff").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select(*keys, "cutoff",
-                         *[F.coalesce(F.sum(n).over(w), F.lit(0)).alias(n) for n in sums],
-                         *[F.max(n).over(w).alias(n) for n in maxes])
+    seen_by_last = (ts <= last_lit) if inclusive else (ts < last_lit)
+    projected = facts.select(*keys, ts_col, *[e.alias(k) for k, e in sums.items()],
+                             *[e.alias(k) for k, e in maxes.items()])
+    charged = projected.where(in_first).withColumn("_i", F.lit(0))
+    if rows:
+        intervals = request_frame(spark, rows, "_i int, p long, m long, _bucket long").select(
+            "_i", F.timestamp_micros("p").alias("_prev"), F.timestamp_micros("m").alias("_cut"), "_bucket")
+        inside = ((ts > F.col("_prev")) & (ts <= F.col("_cut"))) if inclusive else \
+            ((ts >= F.col("_prev")) & (ts < F.col("_cut")))
+        later = (projected.where(seen_by_last & ~in_first)
+                 .withColumn("_bucket", F.floor(F.unix_micros(ts) / F.lit(width)).cast("long"))
+                 .join(intervals, "_bucket").where(inside).drop("_bucket", "_prev", "_cut"))
+        charged = charged.unionByName(later)
+    per_cut = charged.groupBy(*keys, "_i").agg(*[F.sum(k).alias(k) for k in sums],
+                                               *[F.max(k).alias(k) for k in maxes])
+    w = Window.partitionBy(*keys).orderBy("_i")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    totals = per_cut.select(
+        *keys, "_i", F.lead("_i").over(w).alias("_next"),
+        *[F.coalesce(F.sum(k).over(running), F.lit(0)).alias(k) for k in sums],
+        *[F.max(k).over(running).alias(k) for k in maxes])
+    spread = totals.select(*keys, *sums, *maxes, F.explode(F.sequence(
+        F.col("_i"), F.coalesce(F.col("_next") - 1, F.lit(n - 1)))).alias("_i"))
+    index = request_frame(spark, [(i, m) for i, m in enumerate(micros)], "_i int, m long").select(
+        "_i", F.timestamp_micros("m").alias("cutoff"))
+    return spread.join(index, "_i").select(*keys, "cutoff", *sums, *maxes)

@@ -13,7 +13,7 @@ from deskbook.operators import futures
 from deskbook.operators import nav
 from deskbook.operators import positions as ps
 from deskbook.operators import trading as tr
-from deskbook.plans.nav import _detail, _statement
+from deskbook.plans.nav import _assets_loans, _detail, _statement
 from deskbook.plans.positions import close_cutoffs
 from deskbook.session import scratch_path
 from deskbook.sources.freshness import source_freshness as freshness
@@ -133,7 +133,6 @@ def write_nav_pack(spark: SparkSession, t: Tables, out_dir: str, start: str = ST
     statement, the valued asset detail, the valued loan detail and the day's marks. The
     previous day of each sheet is simply the previous partition. A re-run replaces only
     the dates in the range."""
-    from deskbook.plans.nav import _assets_loans
     lo, hi = F.lit(dt.date.fromisoformat(start)), F.lit(dt.date.fromisoformat(end))
     assets, loans, marks = _assets_loans(spark, t)
     sheets = {"statement": _statement(spark, t), "assets": assets, "loans": loans, "marks": marks}
