@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import is_sell, signed
@@ -84,8 +84,10 @@ def futures_positions(spark: SparkSession, fills: DataFrame, daily_marks: DataFr
     cand = (req.join(pos.where(F.col("position") != 0), "cutoff")
             .join(settlements(daily_marks), ["symbol", "settle_date"])
             .join(futures_master(instruments), "symbol"))
-    best_k = cand.groupBy("as_of").agg(F.min("k").alias("k"))
-    chosen = cand.join(best_k, ["as_of", "k"], "left_semi")
+    # The smallest offset with any row, per date: a window over the date's candidates keeps
+    # the candidate set to one derivation (a join back would compute it twice).
+    chosen = cand.withColumn("_best", F.min("k").over(Window.partitionBy("as_of"))).where(
+        F.col("k") == F.col("_best"))
     return _value(chosen).select(
         "as_of", "cutoff", "account", "symbol", F.col("position").cast("long").alias("position"), "settle_price",
         "notional", "unrealized_pnl", "entry_cost", "last_fill", "expiration_time",

@@ -80,12 +80,12 @@ def pick_min(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Seq
 def keep_extreme_ties(df: DataFrame, keys: Sequence[str], order_col: str, smallest: bool = True) -> DataFrame:
     """Every row whose ``order_col`` equals its key's minimum (or maximum): rank() == 1.
 
-    The extreme is found with a partial aggregate and joined back on (keys, value), so
-    rows of a hot key spread over many tasks by their order value.
-    """
-    agg = F.min(order_col) if smallest else F.max(order_col)
-    best = df.groupBy(*keys).agg(agg.alias(order_col))
-    return df.join(best, [*keys, order_col], "left_semi")
+    Used on rows already limited to one cut-off's window, so each (cut-off, key) group is
+    bounded by the window's length; a window aggregate keeps the input to a single
+    derivation (an aggregate joined back would read it twice)."""
+    w = Window.partitionBy(*keys)
+    extreme = F.min(order_col).over(w) if smallest else F.max(order_col).over(w)
+    return df.withColumn("_extreme", extreme).where(F.col(order_col) == F.col("_extreme")).drop("_extreme")
 
 
 def newest_in_window(spark: SparkSession, facts: DataFrame, ts_col: str, cutoffs: Cutoffs,
@@ -127,18 +127,21 @@ def cumulative_at_cutoffs(spark: SparkSession, facts: DataFrame, ts_col: str, cu
     first_lit, last_lit = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
     in_first = (ts <= first_lit) if inclusive else (ts < first_lit)
     seen_by_last = (ts <= last_lit) if inclusive else (ts < last_lit)
-    projected = facts.select(*keys, ts_col, *[e.alias(k) for k, e in sums.items()],
-                             *[e.alias(k) for k, e in maxes.items()])
-    charged = projected.where(in_first).withColumn("_i", F.lit(0))
+    projected = facts.where(seen_by_last).select(*keys, ts_col, *[e.alias(k) for k, e in sums.items()],
+                                                 *[e.alias(k) for k, e in maxes.items()])
     if rows:
+        # One scan: a left join finds each later fact's interval; facts up to the first
+        # cut-off find none and are charged to it.
         intervals = request_frame(spark, rows, "_i int, p long, m long, _bucket long").select(
             "_i", F.timestamp_micros("p").alias("_prev"), F.timestamp_micros("m").alias("_cut"), "_bucket")
         inside = ((ts > F.col("_prev")) & (ts <= F.col("_cut"))) if inclusive else \
             ((ts >= F.col("_prev")) & (ts < F.col("_cut")))
-        later = (projected.where(seen_by_last & ~in_first)
-                 .withColumn("_bucket", F.floor(F.unix_micros(ts) / F.lit(width)).cast("long"))
-                 .join(intervals, "_bucket").where(inside).drop("_bucket", "_prev", "_cut"))
-        charged = charged.unionByName(later)
+        bucketed = projected.withColumn("_bucket", F.floor(F.unix_micros(ts) / F.lit(width)).cast("long"))
+        joined = bucketed.join(intervals, (bucketed["_bucket"] == intervals["_bucket"]) & inside, "left")
+        charged = joined.select(*keys, *sums, *maxes,
+                                F.when(in_first, F.lit(0)).otherwise(F.col("_i")).alias("_i"))
+    else:
+        charged = projected.withColumn("_i", F.lit(0))
     per_cut = charged.groupBy(*keys, "_i").agg(*[F.sum(k).alias(k) for k in sums],
                                                *[F.max(k).alias(k) for k in maxes])
     w = Window.partitionBy(*keys).orderBy("_i")
