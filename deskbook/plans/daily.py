@@ -4,6 +4,7 @@ history backfill, the position-report review and the data-status check."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,37 +71,42 @@ BOOK_SCHEMA = T.StructType([
 ])
 
 
-def daily_summary_reports(spark: SparkSession, t: Tables, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
+def daily_summary_reports(spark: SparkSession, t: Tables, out_dir: str, fmt: str = "parquet",
+                          parallel_jobs: int = 4) -> dict[str, str]:
     """Write the end-of-day report set, one folder per report partitioned by date: open
     positions, futures positions, NAV statement, balance detail, combined book, product
     summary and client summary. Re-running replaces only the dates it covers.
 
-    Reports are written in dependency order and the combined book is built from the
-    written open-position, futures and detail reports, so nothing is computed twice and
-    the last jobs start from short lineage."""
+    The six base reports are independent, so they are submitted as concurrent Spark jobs
+    (``parallel_jobs`` at a time) that share the cluster's executors; the combined book is
+    then built from the written open-position, futures and detail reports, so nothing is
+    computed twice and its job starts from short lineage."""
     out = out_dir.rstrip("/")
-    paths: dict[str, str] = {}
-
-    def write(name: str, df: DataFrame) -> DataFrame:
-        path = f"{out}/{name}"
-        write_by_date(df, path, "as_of", fmt)
-        paths[name] = path
-        return spark.read.format(fmt).load(path) if fmt == "parquet" else df
-
-    open_book = write("open_positions", ps.open_positions(
-        spark, t.position_snapshots, t.instruments, close_cutoffs()).withColumn(
-        "as_of", F.to_date(F.from_utc_timestamp("cutoff", "America/Chicago"))))
-    fut = write("futures_positions",
-                futures.futures_positions(spark, t.futures_fills, t.daily_marks, t.instruments, START, END))
-    write("nav_statement", _statement(spark, t))
-    detail = write("balance_detail", _detail(spark, t))
-    balances = ps.balances_as_positions(nav.classify_accounts(detail, t.accounts), ps.endpoint_names(t.instruments))
-    write("combined_book", ps.combined_book(open_book, fut, balances))
     clients = tr.active_clients(t.crypto_fills)
     accounts = tr.active_accounts(t.crypto_fills, t.eod_balances)
     reportable = tr.reportable_balances(tr.trading_eod_balances(t.ledger), clients, accounts)
-    write("product_summary", tr.product_summary(reportable))
-    write("client_summary", tr.client_summary(reportable))
+    base = {
+        "open_positions": ps.open_positions(spark, t.position_snapshots, t.instruments, close_cutoffs()).withColumn(
+            "as_of", F.to_date(F.from_utc_timestamp("cutoff", "America/Chicago"))),
+        "futures_positions": futures.futures_positions(spark, t.futures_fills, t.daily_marks, t.instruments,
+                                                       START, END),
+        "nav_statement": _statement(spark, t),
+        "balance_detail": _detail(spark, t),
+        "product_summary": tr.product_summary(reportable),
+        "client_summary": tr.client_summary(reportable),
+    }
+    paths = {name: f"{out}/{name}" for name in [*base, "combined_book"]}
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for job in [pool.submit(write_by_date, df, paths[name], "as_of", fmt) for name, df in base.items()]:
+            job.result()
+
+    def reread(name: str) -> DataFrame:
+        return spark.read.format(fmt).load(paths[name]) if fmt == "parquet" else base[name]
+
+    balances = ps.balances_as_positions(nav.classify_accounts(reread("balance_detail"), t.accounts),
+                                        ps.endpoint_names(t.instruments))
+    combined = ps.combined_book(reread("open_positions"), reread("futures_positions"), balances)
+    write_by_date(combined, paths["combined_book"], "as_of", fmt)
     return paths
 
 

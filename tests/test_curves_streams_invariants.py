@@ -212,3 +212,20 @@ def test_running_totals_match_brute_force_for_uneven_cutoffs(spark):
     want = pd.concat(expected, ignore_index=True).rename(columns={"q": "net_quantity"})
     assert_same_rows(futures_ops.futures_net_quantity(spark, fills, cuts), want)
     assert len(got) == len(want) > 0
+
+
+def test_daily_report_set_matches_the_jobs(spark, tmp_path):
+    from deskbook.plans import nav as nav_jobs
+    d = data_dir("sf0.01")
+    paths = daily.daily_summary_reports(spark, Tables(spark, d), str(tmp_path / "eod"))
+    expected = {
+        "open_positions": position_jobs.open_positions_report(spark, d),
+        "futures_positions": position_jobs.futures_position_report(spark, d),
+        "nav_statement": nav_jobs.daily_nav_statement(spark, d),
+        "balance_detail": nav_jobs.balance_detail(spark, d),
+        "combined_book": daily.combined_book(spark, d),
+        "product_summary": trading_jobs.product_summary(spark, d),
+        "client_summary": trading_jobs.client_summary(spark, d),
+    }
+    for name, df in expected.items():
+        assert spark.read.parquet(paths[name]).count() == df.count(), name
