@@ -142,11 +142,12 @@ def write_nav_pack(spark: SparkSession, t: Tables, out_dir: str, start: str = ST
     lo, hi = F.lit(dt.date.fromisoformat(start)), F.lit(dt.date.fromisoformat(end))
     assets, loans, marks = _assets_loans(spark, t)
     sheets = {"statement": _statement(spark, t), "assets": assets, "loans": loans, "marks": marks}
-    paths = {}
-    for name, df in sheets.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_by_date(df.where(F.col("as_of").between(lo, hi)), path)
-        paths[name] = path
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in sheets}
+    with ThreadPoolExecutor(max_workers=len(sheets)) as pool:
+        jobs = [pool.submit(write_by_date, df.where(F.col("as_of").between(lo, hi)), paths[name])
+                for name, df in sheets.items()]
+        for job in jobs:
+            job.result()
     return paths
 
 
@@ -157,7 +158,7 @@ def nav_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None
     Outputs are partitioned by date under ``out_dir``. A date with balances in the range is
     done once it is present in both outputs; the run restarts at the first date missing from either and
     recomputes every date from there in one job per output (a stopped job commits no
-    partition, so nothing half-written survives)."""
+    partition, so nothing half-written survives; the two outputs are written as concurrent jobs)."""
     t = Tables(spark, data_dir)
     out = out_dir or scratch_path(spark, "nav-history")
     stmt_path, detail_path = f"{out}/statement", f"{out}/detail"
@@ -168,7 +169,10 @@ def nav_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None
     statement = _statement(spark, t)
     if first_open is not None:
         lo, hi = F.lit(first_open), F.lit(dt.date.fromisoformat(end))
-        write_by_date(statement.where(F.col("as_of").between(lo, hi)), stmt_path)
-        write_by_date(_detail(spark, t).where(F.col("as_of").between(lo, hi)), detail_path)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            jobs = [pool.submit(write_by_date, statement.where(F.col("as_of").between(lo, hi)), stmt_path),
+                    pool.submit(write_by_date, _detail(spark, t).where(F.col("as_of").between(lo, hi)), detail_path)]
+            for job in jobs:
+                job.result()
     return spark.read.schema(statement.schema).parquet(stmt_path).where(
         F.col("as_of").between(F.lit(dt.date.fromisoformat(start)), F.lit(dt.date.fromisoformat(end))))
