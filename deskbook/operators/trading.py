@@ -147,21 +147,23 @@ def cumulative_fill_positions(spark: SparkSession, crypto_fills: DataFrame, inst
     with the day's mark of the instrument's position currency when there is one.
 
     Fills are first summed per (endpoint, symbol, day) - before the range start they are
-    folded into the first day - then accumulated by a running window over each key's days.
+    folded into the first day - then accumulated by a running window over each key's fill
+    days and spread over the days until the next fill day.
     """
     first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
     daily = (crypto_fills.where(F.col("as_of") <= last)
              .select(F.greatest("as_of", first).alias("as_of"), "endpoint", "symbol",
                      signed("side", "quantity").alias("q"))
              .groupBy("endpoint", "symbol", "as_of").agg(F.sum("q").alias("q")))
-    # Every day from a key's first fill: spine rows add 0, so a union and a grouped sum fill
-    # the gaps (NULL keys group together, which an equi-join would drop).
-    starts = daily.groupBy("endpoint", "symbol").agg(F.min("as_of").alias("_from"))
-    spine = starts.select("endpoint", "symbol", F.explode(F.sequence("_from", last)).alias("as_of"),
-                          F.lit(0).cast("long").alias("q"))
-    filled = daily.unionByName(spine).groupBy("endpoint", "symbol", "as_of").agg(F.sum("q").alias("q"))
-    w = Window.partitionBy("endpoint", "symbol").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
-    running = filled.select("as_of", "endpoint", "symbol", (F.sum("q").over(w) / F.lit(1e9)).alias("net_quantity"))
+    # Running total over each key's fill days (at most one row per day), then each total is
+    # repeated over the days up to the key's next fill day - one pass over the fills, and
+    # NULL keys stay a group of their own.
+    w = Window.partitionBy("endpoint", "symbol").orderBy("as_of")
+    totals = daily.select("endpoint", "symbol", "as_of", F.lead("as_of").over(w).alias("_next"),
+                          F.sum("q").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("q"))
+    running = totals.select(
+        F.explode(F.sequence("as_of", F.coalesce(F.date_sub("_next", 1), last))).alias("as_of"),
+        "endpoint", "symbol", (F.col("q") / F.lit(1e9)).alias("net_quantity"))
     inst = house_instrument(instruments).select("endpoint", "symbol", upper_trim("currency_position").alias("currency"))
     m = marks.select("as_of", "currency", "mark")
     return (running.join(inst, ["endpoint", "symbol"], "left").join(m, ["as_of", "currency"], "left")
