@@ -36,13 +36,16 @@ def merged_marks(spark: SparkSession, daily_marks: DataFrame, proxies: Sequence[
     """One mark per (as_of, currency): primary close first, then fallback; smallest mark_id
     within a source. ``proxies`` are (wrapped, base) pairs: the wrapped currency takes the
     base's mark that day (source 'proxy')."""
-    primary = primary_marks(daily_marks, blocklist).select(
-        "as_of", upper_trim("symbol").alias("currency"), F.lit(0).alias("_prio"), "mark_id",
-        F.col("price").alias("mark"), F.lit("close").alias("source"))
-    fallback = daily_marks.where(F.col("source") == "fallback").select(
-        "as_of", upper_trim("symbol").alias("currency"), F.lit(1).alias("_prio"), "mark_id",
-        F.col("price").alias("mark"), F.lit("fallback").alias("source"))
-    merged = pick_min(primary.unionByName(fallback), ["as_of", "currency"], ["_prio", "mark_id"],
+    # One scan: primary closes (named, not blocklisted) rank before fallbacks.
+    primary = (F.col("source") == "close") & F.col("name").isNotNull()
+    if blocklist:
+        primary = primary & ~F.col("name").isin(list(blocklist))
+    candidates = daily_marks.where(primary | (F.col("source") == "fallback")).select(
+        "as_of", upper_trim("symbol").alias("currency"),
+        F.when(primary, F.lit(0)).otherwise(F.lit(1)).alias("_prio"), "mark_id",
+        F.col("price").alias("mark"),
+        F.when(primary, F.lit("close")).otherwise(F.lit("fallback")).alias("source"))
+    merged = pick_min(candidates, ["as_of", "currency"], ["_prio", "mark_id"],
                       ["mark", "source"]).select("as_of", "currency", "mark", "source")
     if not proxies:
         return merged
