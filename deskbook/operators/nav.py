@@ -32,22 +32,27 @@ def account_dim(accounts: DataFrame) -> DataFrame:
     return pick_min(accounts, ["account"], ["account_id"], cols)
 
 
-def nonzero_eod_balances(eod_balances: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Non-zero balances, currency upper-cased and trimmed, labelled with the account's
-    type as ``source`` ('' when the account is unknown); NULL balance type becomes ''."""
-    acc = account_dim(accounts).select("account", F.col("account_type").alias("_type"))
+def _labelled(eod_balances: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Non-zero balances with the account's type (as ``source``) and scope, in one join."""
+    acc = account_dim(accounts).select("account", F.col("account_type").alias("_type"), F.col("scope").alias("_scope"))
     return (eod_balances.where(F.col("balance") != 0)
             .join(acc, "account", "left")
             .select("balance_id", "as_of", "account", "endpoint",
                     upper_trim("currency").alias("currency"),
                     F.coalesce("balance_type", F.lit("")).alias("balance_type"),
                     "balance", "captured_at", "seconds_from_midnight",
-                    F.coalesce("_type", F.lit("")).alias("source")))
+                    F.coalesce("_type", F.lit("")).alias("source"), "_scope"))
+
+
+def nonzero_eod_balances(eod_balances: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Non-zero balances, currency upper-cased and trimmed, labelled with the account's
+    type as ``source`` ('' when the account is unknown); NULL balance type becomes ''."""
+    return _labelled(eod_balances, accounts).drop("_scope")
 
 
-def _in_scope(df: DataFrame, accounts: DataFrame, scopes: Sequence[str]) -> DataFrame:
-    acc = account_dim(accounts).where(F.col("scope").isin(list(scopes))).select("account")
-    return df.join(acc, "account", "left_semi")
+def _in_scope(eod_balances: DataFrame, accounts: DataFrame, scopes: Sequence[str]) -> DataFrame:
+    """Labelled non-zero balances of accounts whose scope is one of ``scopes``."""
+    return _labelled(eod_balances, accounts).where(F.col("_scope").isin(list(scopes))).drop("_scope")
 
 
 def valued_assets(eod_balances: DataFrame, accounts: DataFrame, marks: DataFrame,
@@ -61,7 +66,7 @@ def valued_assets(eod_balances: DataFrame, accounts: DataFrame, marks: DataFrame
     that are not unrealized P&L. Rows of consolidated account types (custody) are summed
     per (as_of, account, currency, balance_type, captured_at); others pass through.
     """
-    nz = _in_scope(nonzero_eod_balances(eod_balances, accounts), accounts, ASSET_SCOPES)
+    nz = _in_scope(eod_balances, accounts, ASSET_SCOPES)
     kept = (nz.where(~F.col("currency").contains("SWAP"))
             .where(F.coalesce(F.col("seconds_from_midnight") <= max_age_seconds, F.lit(False)))
             .where(~F.col("balance_type").isin(list(dropped_types)))
@@ -79,7 +84,7 @@ def valued_assets(eod_balances: DataFrame, accounts: DataFrame, marks: DataFrame
 def valued_loans(eod_balances: DataFrame, accounts: DataFrame, marks: DataFrame,
                  loan_type: str = "Margin Loan") -> DataFrame:
     """Margin-loan rows of loan-scope accounts valued in USD; no age limit, no aliases."""
-    nz = _in_scope(nonzero_eod_balances(eod_balances, accounts), accounts, LOAN_SCOPES)
+    nz = _in_scope(eod_balances, accounts, LOAN_SCOPES)
     kept = (nz.where(~F.col("currency").contains("SWAP"))
             .where(F.lower("balance_type") != "unrealized")
             .where((F.col("balance_type") == loan_type) & (F.col("balance") < 0)))
@@ -112,13 +117,14 @@ def statement_line_dim(accounts: DataFrame) -> DataFrame:
     """Statement lines per section (assets, loans) with their order: the distinct
     statement_line of accounts whose scope fits the section; order = the smallest
     line_order of any account on that line."""
-    acc = account_dim(accounts).where(F.col("statement_line").isNotNull())
-    order = acc.groupBy(F.col("statement_line").alias("line")).agg(F.min("line_order").alias("line_order"))
-    assets = acc.where(F.col("scope").isin(list(ASSET_SCOPES))).select(
-        F.lit("assets").alias("section"), F.col("statement_line").alias("line"))
-    loans = acc.where(F.col("scope").isin(list(LOAN_SCOPES))).select(
-        F.lit("loans").alias("section"), F.col("statement_line").alias("line"))
-    return assets.unionByName(loans).distinct().join(order, "line").select("section", "line", "line_order")
+    per_line = (account_dim(accounts).where(F.col("statement_line").isNotNull())
+                .groupBy(F.col("statement_line").alias("line"))
+                .agg(F.min("line_order").alias("line_order"),
+                     F.max(F.coalesce(F.col("scope").isin(list(ASSET_SCOPES)), F.lit(False))).alias("_a"),
+                     F.max(F.coalesce(F.col("scope").isin(list(LOAN_SCOPES)), F.lit(False))).alias("_l")))
+    sections = F.filter(F.array(F.when(F.col("_a"), F.lit("assets")), F.when(F.col("_l"), F.lit("loans"))),
+                        lambda x: x.isNotNull())
+    return per_line.select(F.explode(sections).alias("section"), "line", "line_order")
 
 
 def statement_lines(assets: DataFrame, loans: DataFrame, accounts: DataFrame, dates: DataFrame) -> DataFrame:
