@@ -40,6 +40,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+# Fallback roots chosen for sessions without a configured checkpoint folder (local runs).
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -47,11 +51,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     unset (a local test session) is a fresh folder under the system temp area chosen
     and recorded in the session, so later calls in the same session agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(spark))
     if not root:
         base = os.environ.get("TMPDIR", "/tmp")
         root = os.path.join(base, f"deskbook-{uuid.uuid4().hex[:12]}")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _LOCAL_ROOTS[id(spark)] = root
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            pass  # some builds refuse run-time changes of core settings; the root is remembered above
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
