@@ -3,6 +3,9 @@ Cartesian product of fact tables."""
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import pytest
 
 from conftest import data_dir
@@ -43,3 +46,18 @@ def test_fill_scan_reads_only_needed_columns(spark):
     df = trading.active_clients(spark, data_dir("sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<as_of:date,client:string>" in text
+
+
+def _scans_per_table(df) -> dict[str, int]:
+    df.write.format("noop").mode("overwrite").save()
+    return dict(Counter(re.findall(r"/(\w+)\.parquet", plan_text(df))))
+
+
+def test_futures_report_reads_each_table_once(spark):
+    scans = _scans_per_table(positions.futures_position_report(spark, data_dir("sf0.001")))
+    assert scans == {"futures_fills": 1, "daily_marks": 1, "instruments": 1}
+
+
+def test_cumulative_fill_positions_reads_fills_once(spark):
+    scans = _scans_per_table(trading.cumulative_fill_positions(spark, data_dir("sf0.001")))
+    assert scans["crypto_fills"] == 1 and scans["daily_marks"] == 1
