@@ -14,6 +14,7 @@ def _quotes(t: Tables) -> DataFrame:
 
 
 def curve_cashflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash flows of the deposit and par-bond quotes of each curve file."""
     return curves.curve_cashflows(_quotes(Tables(spark, data_dir)))
 
 
@@ -52,6 +53,7 @@ def _nodes(t: Tables) -> DataFrame:
 
 
 def bootstrap_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-curve nodes per curve and date."""
     return _nodes(Tables(spark, data_dir)).select("curve_id", "as_of", "node_date", "zero_rate")
 
 
@@ -61,4 +63,5 @@ def curve_fit_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spot_rate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly annually compounded zero rates off each curve."""
     return curves.spot_rate_grid(_nodes(Tables(spark, data_dir)))

@@ -46,6 +46,7 @@ def combined_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest date or time and row count per source table."""
     return freshness(Tables(spark, data_dir))
 
 

@@ -30,6 +30,7 @@ WINDOW_SQL = "f.ts BETWEEN c.cutoff - INTERVAL 180 MINUTE AND c.cutoff + INTERVA
 
 
 def latest_wallet_balance(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Newest non-zero wallet amount per cut-off, account and currency."""
     return feeds.latest_wallet_balance(spark, Tables(spark, data_dir).balance_feed, cutoffs or default_cutoffs())
 
 
@@ -46,6 +47,7 @@ FROM r WHERE rn = 1 AND amount <> 0"""
 
 
 def latest_feed_batch(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Rows of each account's newest typed batch at each cut-off."""
     return feeds.latest_feed_batch(spark, Tables(spark, data_dir).balance_feed, cutoffs or default_cutoffs())
 
 
@@ -59,6 +61,7 @@ FROM b JOIN m ON m.cutoff = b.cutoff AND m.account = b.account AND m.mts = b.ts"
 
 
 def latest_feed_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's newest feed row over the whole history."""
     return feeds.latest_feed_row(Tables(spark, data_dir).balance_feed)
 
 
@@ -69,6 +72,7 @@ WHERE rn = 1"""
 
 
 def latest_vault_sum(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Newest custody vault sum per cut-off, account and currency."""
     return feeds.latest_vault_sum(spark, Tables(spark, data_dir).balance_feed, cutoffs or default_cutoffs())
 
 
@@ -82,6 +86,7 @@ SELECT cutoff, account, currency, ts, CAST(amount AS DECIMAL(38,9)) AS amount FR
 
 
 def exchange_balance_snapshot(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Raw exchange balances per cut-off from all wallet feeds."""
     return feeds.exchange_balances(spark, Tables(spark, data_dir).balance_feed, cutoffs or default_cutoffs())
 
 
@@ -125,6 +130,7 @@ def write_exchange_balance_snapshot(spark: SparkSession, data_dir: str, out_dir:
 
 
 def loan_balances_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest loan-account balance strictly before each date."""
     t = Tables(spark, data_dir)
     return feeds.loan_balances_asof(t.eod_balances, t.accounts)
 
@@ -146,6 +152,7 @@ FROM cand WHERE rn = 1 AND balance <> 0"""
 
 
 def broker_cash_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker total equity per account and calendar day, carried over gaps."""
     return landed.broker_cash_by_day(Tables(spark, data_dir).landed_lines, spark, START, END)
 
 

@@ -49,6 +49,7 @@ st AS (
 
 
 def last_tick_price(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Newest last-trade price per symbol before each cut-off."""
     return market.last_tick_price(spark, Tables(spark, data_dir).ticks, cutoffs or close_cutoffs())
 
 
@@ -56,6 +57,7 @@ LAST_TICK_PRICE_SQL = f"WITH {CLOSE_CUTOFFS_CTE}, {LAST_TICK_CTE} SELECT * FROM
 
 
 def first_settlement_print(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First settlement print per futures code and local date."""
     return market.first_settlement_print(Tables(spark, data_dir).ticks)
 
 
@@ -63,6 +65,7 @@ FIRST_SETTLEMENT_PRINT_SQL = f"WITH {SETTLE_CTE} SELECT * FROM st"
 
 
 def settlement_or_tick(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Settlement prints near the close when available, otherwise the last tick."""
     return market.settlement_or_tick(spark, Tables(spark, data_dir).ticks, cutoffs or close_cutoffs())
 
 
@@ -79,6 +82,7 @@ SELECT cutoff, symbol, price, 'last' FROM lt WHERE cutoff NOT IN (SELECT cutoff
 
 
 def venue_marks(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Newest venue mark per contract at each cut-off, with its house symbol."""
     t = Tables(spark, data_dir)
     return market.venue_marks(spark, t.ticks, t.instruments, cutoffs or close_cutoffs())
 
@@ -106,6 +110,7 @@ b AS (
 
 
 def ohlc_bars(spark: SparkSession, data_dir: str, width_seconds: int = 3600) -> DataFrame:
+    """Open, high, low and close bars per symbol and time bucket."""
     return market.ohlc_bars(Tables(spark, data_dir).ticks, width_seconds)
 
 
@@ -117,6 +122,7 @@ FROM b GROUP BY symbol, bucket_start"""
 
 
 def resample_ticks(spark: SparkSession, data_dir: str, width_seconds: int = 900, how: str = "max") -> DataFrame:
+    """One value per symbol and time bucket (open, max, mean or close)."""
     return market.resample_ticks(Tables(spark, data_dir).ticks, width_seconds, how)
 
 
@@ -126,6 +132,7 @@ SELECT symbol, bucket_start, max(price) AS value FROM b GROUP BY symbol, bucket_
 
 
 def range_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily range-based volatility per symbol from hourly bars."""
     return market.range_volatility(market.ohlc_bars(Tables(spark, data_dir).ticks, 3600))
 
 
@@ -150,6 +157,7 @@ FROM v"""
 
 
 def aligned_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly opens of several symbols side by side where all have a price."""
     return market.aligned_prices(Tables(spark, data_dir).ticks)
 
 
@@ -165,6 +173,7 @@ SELECT * FROM w WHERE btc IS NOT NULL AND eth IS NOT NULL AND sol IS NOT NULL"""
 
 
 def rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last tick time and tick count per symbol and overall."""
     return market.rate_coverage(Tables(spark, data_dir).ticks)
 
 
@@ -177,6 +186,7 @@ SELECT NULL, min(ts), max(ts), count(*) FROM t"""
 
 def mark_history(spark: SparkSession, data_dir: str, endpoint: str = "ARB", venue_symbols=None,
                  start=None, end=None) -> DataFrame:
+    """Venue mark prints of one venue's swaps and futures."""
     t = Tables(spark, data_dir)
     return market.mark_history(t.ticks, t.instruments, endpoint, venue_symbols, start, end)
 
@@ -188,6 +198,7 @@ WHERE kind = 'mark' AND symbol IN (SELECT venue_symbol FROM instruments
 
 
 def top_coins(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k best-ranked coins per date with their volume."""
     return market.top_coins(Tables(spark, data_dir).daily_marks, k)
 
 
@@ -199,6 +210,7 @@ WHERE position <= 10"""
 
 
 def vol_surface(spark: SparkSession, data_dir: str, underlying: str = "BTC", cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Implied-volatility points per cut-off and option."""
     return market.vol_surface(spark, Tables(spark, data_dir).option_quotes, cutoffs or hourly_cutoffs(START, END),
                               underlying)
 
@@ -216,10 +228,12 @@ FROM r WHERE rn = 1"""
 
 
 def approx_tick_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate daily price quantiles per symbol with the exact count."""
     return market.approx_tick_quantiles(Tables(spark, data_dir).ticks)
 
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols carrying a large share of each day's ticks."""
     return market.heavy_symbols(Tables(spark, data_dir).ticks)
 
 

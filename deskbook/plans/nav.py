@@ -30,6 +30,7 @@ def _marks(spark: SparkSession, t: Tables) -> DataFrame:
 
 
 def primary_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes with a token name (blocklisted names removed)."""
     return mk.primary_marks(Tables(spark, data_dir).daily_marks)
 
 
@@ -39,6 +40,7 @@ WHERE source = 'close' AND name IS NOT NULL"""
 
 
 def merged_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One USD mark per date and currency: close first, then fallback."""
     return _marks(spark, Tables(spark, data_dir))
 
 
@@ -46,6 +48,7 @@ MERGED_MARKS_SQL = f"WITH {MERGED_MARKS_CTE} SELECT as_of, currency, mark, sourc
 
 
 def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every end-of-day balance valued at the day's mark; unpriced currencies are worth 0."""
     t = Tables(spark, data_dir)
     return mk.valued_balances(spark, t.eod_balances, t.daily_marks).select(
         "balance_id", "as_of", "account", "currency", "balance_type", "balance", "mark", "is_priced", "notional")
@@ -57,6 +60,7 @@ SELECT balance_id, as_of, account, currency, balance_type, balance, mark, is_pri
 
 
 def canonical_names(spark: SparkSession, data_dir: str, account_aliases=(), currency_aliases=()) -> DataFrame:
+    """Balances with account and currency names replaced by their canonical names."""
     t = Tables(spark, data_dir)
     return mk.canonical_names(spark, t.eod_balances, account_aliases, currency_aliases).select(
         "balance_id", "account", "currency")
@@ -66,6 +70,7 @@ CANONICAL_NAMES_SQL = "SELECT balance_id, account, upper(trim(currency)) AS curr
 
 
 def endpoint_from_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's venue code derived from its name, and whether it matches the stored venue."""
     acc = Tables(spark, data_dir).accounts
     derived = endpoint_expr("account")
     return acc.select("account_id", "account", derived.alias("derived_endpoint"),
@@ -79,6 +84,7 @@ FROM accounts"""
 
 
 def nonzero_eod_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-zero balances with canonical currency and the account type as source."""
     t = Tables(spark, data_dir)
     return nav.nonzero_eod_balances(t.eod_balances, t.accounts).drop("seconds_from_midnight")
 
@@ -95,6 +101,7 @@ def _assets_loans(spark: SparkSession, t: Tables):
 
 
 def valued_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asset balances in scope, valued in USD, custody rows consolidated."""
     return _assets_loans(spark, Tables(spark, data_dir))[0]
 
 
@@ -104,6 +111,7 @@ SELECT * FROM assets"""
 
 
 def valued_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin-loan balances of loan-scope accounts valued in USD."""
     return _assets_loans(spark, Tables(spark, data_dir))[1].select(
         "balance_id", "as_of", "account", "currency", "balance", "mark", "notional")
 
@@ -114,6 +122,7 @@ SELECT balance_id, as_of, account, currency, balance, mark, notional FROM loans"
 
 
 def bank_cash(spark: SparkSession, data_dir: str, anchor_bank: str = "BNKA") -> DataFrame:
+    """Bank cash lines per date, plus the anchor bank's USD and EUR lines."""
     t = Tables(spark, data_dir)
     return nav.bank_cash(t.eod_balances, t.accounts, _marks(spark, t), anchor_bank)
 
@@ -139,6 +148,7 @@ def _statement_lines(spark: SparkSession, t: Tables) -> DataFrame:
 
 
 def statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notional per statement line and date, every line on every date."""
     return _statement_lines(spark, Tables(spark, data_dir))
 
 
@@ -174,6 +184,7 @@ def _statement(spark: SparkSession, t: Tables) -> DataFrame:
 
 
 def daily_nav_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily NAV statement with section totals, previous day and change."""
     return _statement(spark, Tables(spark, data_dir))
 
 
@@ -203,6 +214,7 @@ DAILY_NAV_STATEMENT_SQL = f"WITH {STATEMENT_CTE} SELECT * FROM statement"
 
 
 def nav_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each statement line today, on the previous calendar day, and the change."""
     return nav.day_over_day(daily_nav_statement(spark, data_dir))
 
 
@@ -212,6 +224,7 @@ SELECT as_of, section, line, amount AS today, previous, change FROM statement"""
 
 
 def unchanged_lines(spark: SparkSession, data_dir: str, exempt=nav.TOTAL_LINES) -> DataFrame:
+    """Statement lines that did not move from the previous day (stale-feed check)."""
     return nav.unchanged_lines(nav_day_over_day(spark, data_dir), exempt)
 
 
@@ -222,6 +235,7 @@ WHERE change = 0 AND previous IS NOT NULL AND line NOT IN ('TOTAL ASSETS', 'TOTA
 
 
 def accrued_interest(spark: SparkSession, data_dir: str, loan_terms=DEFAULT_LOAN_TERMS) -> DataFrame:
+    """Interest accrued in tokens on each book's loan per date."""
     return nav.accrued_interest(spark, Tables(spark, data_dir).eod_balances, loan_terms)
 
 
@@ -232,6 +246,7 @@ FROM (SELECT DISTINCT as_of FROM eod_balances) d WHERE as_of >= DATE '2026-01-01
 
 
 def manual_adjustments(spark: SparkSession, data_dir: str, schedule=DEFAULT_MANUAL_SCHEDULE) -> DataFrame:
+    """Manual collateral per account and date from the schedule."""
     return nav.manual_adjustments(spark, Tables(spark, data_dir).eod_balances, schedule)
 
 
@@ -248,6 +263,7 @@ def _detail(spark: SparkSession, t: Tables) -> DataFrame:
 
 
 def balance_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valued assets and loans plus the synthetic bank-cash and broker-cash rows."""
     return _detail(spark, Tables(spark, data_dir))
 
 
@@ -274,6 +290,7 @@ BALANCE_DETAIL_SQL = f"WITH {DETAIL_CTE} SELECT * FROM detail"
 
 
 def classify_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance detail with account type, venue and lookup keys."""
     t = Tables(spark, data_dir)
     return nav.classify_accounts(_detail(spark, t), t.accounts).select(
         "as_of", "account", "currency", "balance_type", "notional", "account_type", "endpoint",
@@ -293,6 +310,7 @@ FROM c"""
 
 
 def unmapped_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with balances that never reach the statement, and why."""
     t = Tables(spark, data_dir)
     return nav.unmapped_accounts(t.eod_balances, t.accounts)
 
@@ -307,6 +325,7 @@ WHERE a.account_type IS NULL OR a.statement_line IS NULL OR a.scope IS NULL"""
 
 
 def net_assets_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net assets per date and venue with the day-over-day change."""
     t = Tables(spark, data_dir)
     return nav.net_assets_by_endpoint(mk.valued_balances(spark, t.eod_balances, t.daily_marks))
 

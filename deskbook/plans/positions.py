@@ -67,10 +67,12 @@ NET_COLUMNS_SQL = """
 
 
 def parse_position_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot's seven map texts parsed into maps."""
     return ps.parse_position_maps(Tables(spark, data_dir).position_snapshots)
 
 
 def position_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per snapshot, venue symbol and side."""
     parsed = ps.parse_position_maps(Tables(spark, data_dir).position_snapshots,
                                     ["exchange", "account", "snapshot_time"])
     return ps.position_legs(parsed)
@@ -80,6 +82,7 @@ POSITION_LEGS_SQL = f"WITH {_kv_cte('position_snapshots')}, {_legs_cte('position
 
 
 def net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net position, notional and P&L per snapshot time, account and symbol."""
     return ps.net_positions(Tables(spark, data_dir).position_snapshots)
 
 
@@ -90,6 +93,7 @@ FROM legs GROUP BY snapshot_time, account, symbol HAVING abs(position) >= 1e-6""
 
 
 def first_position_snapshot(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Earliest snapshot per account in each cut-off's window (ties kept)."""
     snaps = Tables(spark, data_dir).position_snapshots
     return ps.first_snapshot(spark, snaps, cutoffs or close_cutoffs()).select(
         "cutoff", "snapshot_id", "account", "exchange", "snapshot_time")
@@ -132,6 +136,7 @@ def _open_book(spark: SparkSession, t: Tables, cutoffs: Cutoffs | None = None) -
 
 
 def open_positions_report(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Net derivative positions per cut-off, account and contract with attributes."""
     return _open_book(spark, Tables(spark, data_dir), cutoffs)
 
 
@@ -147,6 +152,7 @@ MULTI_DATE_OPEN_POSITIONS_HISTORY_SQL = _open_positions_sql(HOURLY_CUTOFFS_CTE)
 
 
 def instrument_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean mark and total unrealized P&L per cut-off and instrument."""
     return ps.instrument_marks(open_positions_report(spark, data_dir))
 
 
@@ -156,6 +162,7 @@ FROM book GROUP BY cutoff, instrument"""
 
 
 def account_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notional and position per cut-off, exchange, account and instrument."""
     return ps.account_exposure(open_positions_report(spark, data_dir))
 
 
@@ -165,6 +172,7 @@ FROM book GROUP BY cutoff, exchange, account, instrument"""
 
 
 def book_reference_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last-trade prints over the look-back for the held contracts."""
     t = Tables(spark, data_dir)
     return ps.book_reference_rates(spark, _open_book(spark, t), t.ticks, close_cutoffs())
 
@@ -178,6 +186,7 @@ WHERE t.kind = 'last'"""
 
 
 def active_contracts(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Swaps and futures alive at each cut-off with their underlying."""
     return ps.active_contracts(spark, Tables(spark, data_dir).instruments, cutoffs or close_cutoffs())
 
 
@@ -191,6 +200,7 @@ WHERE i.instrument_type IN ('swap', 'future') AND i.symbol IS NOT NULL"""
 
 
 def spot_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instruments with a house symbol that are neither swaps nor futures."""
     inst = Tables(spark, data_dir).instruments
     return inst.where(F.col("symbol").isNotNull() & ~F.col("instrument_type").isin("swap", "future")).select(
         "instrument_id", "endpoint", "venue_symbol", F.col("symbol").alias("house_symbol"), "currency_position",
@@ -204,6 +214,7 @@ FROM instruments WHERE symbol IS NOT NULL AND instrument_type NOT IN ('swap', 'f
 
 def instrument_details(spark: SparkSession, data_dir: str, house_symbols=None, exchanges=None,
                        instrument_types=None) -> DataFrame:
+    """Active instrument details for chosen symbols, exchanges and types."""
     inst = Tables(spark, data_dir).instruments.where(F.col("is_active"))
     for col, values in (("symbol", house_symbols), ("exchange", exchanges), ("instrument_type", instrument_types)):
         if values is not None:
@@ -222,6 +233,7 @@ FROM instruments WHERE is_active"""
 
 
 def futures_position_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Futures positions per date, moving back up to six days when none settle."""
     t = Tables(spark, data_dir)
     return futures.futures_positions(spark, t.futures_fills, t.daily_marks, t.instruments, START, END)
 
@@ -260,6 +272,7 @@ FROM cand c JOIN best b ON b.as_of = c.as_of AND b.k = c.k"""
 
 
 def futures_gross_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Futures positions at each strict cut-off with long and short quantity."""
     t = Tables(spark, data_dir)
     return futures.futures_gross_positions(spark, t.futures_fills, t.daily_marks, t.instruments, START, END)
 
@@ -282,6 +295,7 @@ WHERE EXISTS (SELECT 1 FROM instruments i WHERE i.symbol = p.symbol AND i.expira
 
 
 def futures_net_quantity(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Net futures quantity per account and symbol at each cut-off."""
     return futures.futures_net_quantity(spark, Tables(spark, data_dir).futures_fills, cutoffs or close_cutoffs())
 
 

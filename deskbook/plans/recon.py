@@ -39,6 +39,7 @@ flag AS (
 
 
 def ignored_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valued ledger rows that match no reported row."""
     _, valued, assets, loans = _views(spark, Tables(spark, data_dir))
     return recon.ignored_rows(recon.ledger_view(valued), recon.reported_view(assets, loans))
 
@@ -47,6 +48,7 @@ IGNORED_LEDGER_ROWS_SQL = f"WITH {RECON_CTE} SELECT as_of, account, currency, ba
 
 
 def included_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, notional of matched and unmatched ledger rows and the total."""
     _, valued, assets, loans = _views(spark, Tables(spark, data_dir))
     return recon.included_totals(recon.ledger_view(valued), recon.reported_view(assets, loans))
 
@@ -59,6 +61,7 @@ FROM flag GROUP BY as_of"""
 
 
 def exposure_buckets(spark: SparkSession, data_dir: str, unrealized_labels=("Unrealized",)) -> DataFrame:
+    """Each valued balance split into unrealized, loans and assets."""
     t = Tables(spark, data_dir)
     return recon.exposure_buckets(mk.valued_balances(spark, t.eod_balances, t.daily_marks), unrealized_labels)
 
@@ -73,6 +76,7 @@ FROM valued"""
 
 
 def usd_like_split(spark: SparkSession, data_dir: str, currencies=recon.USD_LIKE) -> DataFrame:
+    """Valued balances per date in USD-like currencies, the rest and overall."""
     t = Tables(spark, data_dir)
     return recon.usd_like_split(mk.valued_balances(spark, t.eod_balances, t.daily_marks), currencies)
 
@@ -86,6 +90,7 @@ FROM valued GROUP BY as_of"""
 
 
 def nav_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valued balances by venue, by currency, and by venue, currency and type."""
     t = Tables(spark, data_dir)
     return recon.nav_breakdowns(mk.valued_balances(spark, t.eod_balances, t.daily_marks))
 
@@ -104,6 +109,7 @@ FROM v GROUP BY as_of, endpoint, currency, balance_type"""
 
 
 def override_account(spark: SparkSession, data_dir: str, account: str | None = None, replacements=()) -> DataFrame:
+    """Valued rows with one account's rows replaced by supplied balances."""
     marks, valued, _, _ = _views(spark, Tables(spark, data_dir))
     return recon.override_account(spark, valued, marks, account, replacements)
 

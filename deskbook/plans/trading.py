@@ -17,6 +17,7 @@ def _activity(t: Tables):
 
 
 def active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients that traded on each business date."""
     return tr.active_clients(Tables(spark, data_dir).crypto_fills)
 
 
@@ -24,6 +25,7 @@ ACTIVE_CLIENTS_SQL = "SELECT DISTINCT as_of, trim(client) AS client FROM crypto_
 
 
 def active_accounts(spark: SparkSession, data_dir: str, always=()) -> DataFrame:
+    """Accounts with fills or a balance on each date."""
     t = Tables(spark, data_dir)
     return tr.active_accounts(t.crypto_fills, t.eod_balances, always)
 
@@ -33,6 +35,7 @@ SELECT as_of, account FROM crypto_fills UNION SELECT as_of, account FROM eod_bal
 
 
 def trading_eod_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger positions per date and book, summed over traders; zero sums dropped."""
     return tr.trading_eod_balances(Tables(spark, data_dir).ledger)
 
 
@@ -61,6 +64,7 @@ def _reportable(t: Tables, prefix: str = "") -> DataFrame:
 
 
 def reportable_balances(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+    """Trading positions of active clients and accounts."""
     return _reportable(Tables(spark, data_dir), prefix)
 
 
@@ -68,6 +72,7 @@ REPORTABLE_BALANCES_SQL = f"WITH {REPORTABLE_CTE} SELECT * FROM rep"
 
 
 def inactive_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients and accounts holding a position without activity that day."""
     t = Tables(spark, data_dir)
     clients, accounts = _activity(t)
     return tr.inactive_entities(tr.trading_eod_balances(t.ledger), clients, accounts)
@@ -83,6 +88,7 @@ WHERE NOT EXISTS (SELECT 1 FROM accts a WHERE a.as_of = p.as_of AND a.account =
 
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reportable positions per date, product, symbol, venue and account."""
     return tr.product_summary(_reportable(Tables(spark, data_dir)))
 
 
@@ -93,6 +99,7 @@ FROM rep GROUP BY as_of, product, symbol, endpoint, account"""
 
 
 def client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reportable positions per date, client and symbol, one column per product."""
     return tr.client_summary(_reportable(Tables(spark, data_dir)))
 
 
@@ -109,6 +116,7 @@ SELECT as_of, client, symbol, {PIVOT_COLUMNS_SQL} FROM rep GROUP BY as_of, clien
 
 
 def symbol_exposure(spark: SparkSession, data_dir: str, text: str = "BTC") -> DataFrame:
+    """Client summary for symbols containing a text, with the net over products."""
     return tr.symbol_exposure(client_summary(spark, data_dir), text)
 
 
@@ -120,6 +128,7 @@ WHERE contains(upper(symbol), 'BTC')"""
 
 
 def client_balances(spark: SparkSession, data_dir: str, clients=None, accounts=None) -> DataFrame:
+    """Ledger positions for chosen clients and accounts per date and book."""
     return tr.client_balances(Tables(spark, data_dir).ledger, clients, accounts)
 
 
@@ -173,6 +182,7 @@ SELECT *, CAST(spot + perp + future + basis + other AS DECIMAL(38,9)) AS total F
 
 
 def daily_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed quantity, notional and average price per date, client and symbol."""
     return tr.daily_fill_summary(Tables(spark, data_dir).crypto_fills)
 
 
@@ -189,6 +199,7 @@ FROM g WHERE q <> 0"""
 
 
 def daily_trade_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade count, sold and bought quantity per date, client, account, venue and symbol."""
     return tr.daily_trade_activity(Tables(spark, data_dir).crypto_fills)
 
 
@@ -200,6 +211,7 @@ FROM crypto_fills GROUP BY as_of, client, account, endpoint, symbol"""
 
 
 def cumulative_fill_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net quantity to date per venue and symbol for each business date, with the mark."""
     t = Tables(spark, data_dir)
     return tr.cumulative_fill_positions(spark, t.crypto_fills, t.instruments, mk.merged_marks(spark, t.daily_marks))
 
@@ -225,6 +237,7 @@ LEFT JOIN merged m ON m.as_of = n.as_of AND m.currency = i.currency"""
 
 
 def ledger_pivot(spark: SparkSession, data_dir: str, listed_endpoints=()) -> DataFrame:
+    """The key/value ledger with one column per entry type, for live accounts."""
     return tr.ledger_pivot(Tables(spark, data_dir).ledger, listed_endpoints)
 
 
@@ -245,6 +258,7 @@ WHERE EXISTS (SELECT 1 FROM ledger l WHERE l.entry_type = 'BALANCE' AND l.as_of
 
 
 def eod_positions(spark: SparkSession, data_dir: str, kind: str = "all") -> DataFrame:
+    """End-of-day positions in contract units per venue and contract."""
     t = Tables(spark, data_dir)
     return tr.eod_positions(t.ledger, t.instruments, kind)
 
@@ -271,6 +285,7 @@ def _universe(t: Tables) -> DataFrame:
 
 
 def backtest_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unexpired venue and symbol pairs with a non-zero net ledger position."""
     return _universe(Tables(spark, data_dir))
 
 
@@ -286,6 +301,7 @@ BACKTEST_UNIVERSE_SQL = f"WITH {BACKTEST_UNIVERSE_CTE} SELECT * FROM uni"
 
 
 def backtest_marks(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Daily mark history of the back-test universe."""
     t = Tables(spark, data_dir)
     return tr.backtest_marks(_universe(t), mk.merged_marks(spark, t.daily_marks), start, end)
 
@@ -297,6 +313,7 @@ FROM uni u JOIN merged m ON m.currency = upper(trim(u.symbol_root))"""
 
 
 def traded_security_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active securities held in each day's ledger."""
     t = Tables(spark, data_dir)
     return tr.traded_security_master(t.ledger, t.instruments)
 
@@ -309,9 +326,11 @@ WHERE i.instrument_type <> 'future' OR i.expiration_time >= CAST(l.as_of AS TIME
 
 
 def enriched_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger pivot with trade activity, instrument attributes, mean close and USD notional."""
     t = Tables(spark, data_dir)
     return tr.enriched_ledger(t.ledger, t.crypto_fills, t.instruments, t.daily_marks)
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct clients, accounts and trades per business date."""
     return tr.approx_distinct_activity(Tables(spark, data_dir).crypto_fills)

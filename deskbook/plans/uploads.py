@@ -19,10 +19,12 @@ def _checked(t: Tables) -> DataFrame:
 
 
 def normalize_upload_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trade times of the uploads as UTC instants, with a validity flag."""
     return landed.upload_times(Tables(spark, data_dir).landed_lines)
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected upload rows with every reason."""
     return up.rejected_uploads(_checked(Tables(spark, data_dir)))
 
 
@@ -33,16 +35,19 @@ def fill_upload_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_fills_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill table with matching trades overwritten by their latest upload."""
     t = Tables(spark, data_dir)
     return up.update_fills(t.crypto_fills, up.valid_fills(_checked(t)))
 
 
 def delete_fills_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill table without the trades that have a valid upload."""
     t = Tables(spark, data_dir)
     return up.delete_fills(t.crypto_fills, up.valid_fills(_checked(t)))
 
 
 def count_fills_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded trade id, the number of fill rows carrying it."""
     t = Tables(spark, data_dir)
     return up.count_fills(t.crypto_fills, up.valid_fills(_checked(t)))
 
