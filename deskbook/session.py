@@ -8,10 +8,10 @@ the threshold, shuffle partitions are coalesced, and skewed partitions are split
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that hold for any cluster size. Partition counts are left to the caller.
 BASE_CONF = {
@@ -40,31 +40,39 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
-# Fallback roots chosen for sessions without a configured checkpoint folder (local runs).
-_LOCAL_ROOTS: dict[int, str] = {}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only when it is
-    unset (a local test session) is a fresh folder under the system temp area chosen
-    and recorded in the session, so later calls in the same session agree.
+    Executors and the driver must all reach it, so a cluster session has to name one.
+    A purely local session without the setting gets a fresh folder under the system's
+    temporary area, the same one for every call of that session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(spark))
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(spark.sparkContext.applicationId)
     if not root:
-        base = os.environ.get("TMPDIR", "/tmp")
-        root = os.path.join(base, f"deskbook-{uuid.uuid4().hex[:12]}")
-        _LOCAL_ROOTS[id(spark)] = root
-        try:
-            spark.conf.set("spark.checkpoint.dir", root)
-        except Exception:
-            pass  # some builds refuse run-time changes of core settings; the root is remembered above
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share (master is {master})")
+        root = _LOCAL_ROOTS[spark.sparkContext.applicationId] = tempfile.mkdtemp(prefix="deskbook-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+# Folders of local sessions that name no shared one, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run's intermediate output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, read back from a new Parquet table in the shared folder.
+
+    Cuts the lineage: a lost executor costs a re-read, not a recomputation, and every
+    later reader sees the same rows.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
