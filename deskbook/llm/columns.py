@@ -42,3 +42,18 @@ def small_side(df: DataFrame, rows: int, limit: int) -> DataFrame:
     Beyond it the side is returned as it is, and Spark joins by a shuffle.
     """
     return F.broadcast(df) if rows <= limit else df
+
+
+def text_key() -> Column:
+    """A hash of the text that tells documents apart which share a doc_id or have none."""
+    return F.xxhash64(text_of())
+
+
+def without(docs: DataFrame, removed: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """Documents that are not among the removed ones, given by doc_id and text_key.
+
+    Up to the limit the removed ones are broadcast, so the texts stay where they are.
+    """
+    gone = removed.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).distinct()
+    gone = small_side(gone, gone.count(), limit)
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_doc"]) & (text_key() == gone["_key"]), "left_anti")

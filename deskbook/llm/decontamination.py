@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskbook.llm.columns import ascii_lower, let, small_side, split_words, text_of
+from deskbook.llm.columns import ascii_lower, let, small_side, split_words, text_key, text_of, without
 
 WORD_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
@@ -32,7 +32,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int =
     gives one result row, repeated rows too; null and empty texts have no words and no hits.
     Items without words match nothing; items without an id count as hits but are not listed.
 
-    Returns doc_id, n_words, n_hit, item_ids (sorted as text).
+    Returns doc_id, text_key (a hash of the text), n_words, n_hit, item_ids (sorted as text).
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _words().alias("words")) \
         .where(F.size("words") > 0)
@@ -45,27 +45,33 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int =
     # A document's first mark is its summary: it always stays and keeps documents without a hit.
     marks = let(_words(), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _marks(w, short).alias("marks")))
     row = F.monotonically_increasing_id()
-    rows = docs.select("doc_id", row.alias("row"), marks.alias("m")) \
-        .select("doc_id", "row", "m.n_words", F.explode(F.concat(
+    document = F.struct("doc_id", text_key().alias("text_key")).alias("doc")
+    rows = docs.select(document, row.alias("row"), marks.alias("m")) \
+        .select("doc", "row", "m.n_words", F.explode(F.concat(
             F.array(F.struct(F.lit(-1).alias("start"), F.lit(0).alias("words"), F.xxhash64("row").alias("print"),
                              F.lit(None).cast("array<long>").alias("near"))), F.col("m.marks"))).alias("mark")) \
-        .select("doc_id", "row", "n_words", "mark.*")
+        .select("doc", "row", "n_words", "mark.*")
 
     hits = rows.join(prints, "print", "left").where((F.col("start") < 0) | F.col("known")) \
-        .select("doc_id", "row", "n_words", F.explode_outer(_windows_around()).alias("w")) \
-        .select("doc_id", "row", "n_words", F.col("w.start").alias("start"), F.col("w.words").alias("words"),
+        .select("doc", "row", "n_words", F.explode_outer(_windows_around()).alias("w")) \
+        .select("doc", "row", "n_words", F.col("w.start").alias("start"), F.col("w.words").alias("words"),
                 F.coalesce("w.passage", F.xxhash64("row")).alias("passage")) \
         .join(passages, "passage", "left")
 
     found = F.when(F.col("found"), F.struct("start", "words"))
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["words"] - 1)))
     return hits.groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
+        F.first("doc").alias("doc"), F.first("n_words").alias("n_words"),
         F.collect_set(found).alias("spans"), F.collect_set(F.when(F.col("found"), F.col("item_id"))).alias("items")) \
-        .select("doc_id", "n_words", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
+        .select("doc.doc_id", "doc.text_key", "n_words", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
                 F.array_sort("items").alias("item_ids"))
 
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no passage of the benchmark, with all their columns."""
+    return without(docs, benchmark_hits(docs, benchmark).where("n_hit > 0"))
+
+
 def _words() -> Column:
     return split_words(ascii_lower(text_of()), WORD_SEPARATORS)
 

@@ -6,12 +6,17 @@ whole table and reduces texts, spans and files to sizes and digests that are che
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskbook.llm import decontamination, mixing, secrets, sharding, simhash
+from deskbook.llm import (
+    decontamination, linededup, mixing, neighbours, quality, secrets, sharding, simhash, toxicity, warc,
+)
 from deskbook.llm.columns import text_of
-from deskbook.session import written
+from deskbook.session import scratch_path, written
 
 SHARDS = 24
 
@@ -60,3 +65,48 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: SimHash of 4-word shingles, linked at up to 4 differing bits."""
     groups = simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is sound prose, and whether a corpus should keep it."""
+    docs = _table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", quality.soundness(spark, quality.train(docs)).alias("quality"))
+    return scored.withColumn("keep", F.col("quality") >= 0.5)
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of each document's toxicity, its grade from 0 to 3, and a yes or no."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.train(docs, _table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", toxicity.severity(spark, model).alias("s"))
+    return scored.select("doc_id", F.col("s.expected").alias("expected_severity"), F.col("s.grade").alias("grade"),
+                         (F.col("s.grade") > 0).alias("toxic"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that each document loses because five or more documents share them, and a digest of the rest."""
+    @F.pandas_udf("struct<n_lines: long, kept_sha256: string>")
+    def digest(texts: pd.Series, keep: pd.Series) -> pd.DataFrame:
+        kept = [linededup.kept_text(t, k) for t, k in zip(texts, keep, strict=True)]
+        return pd.DataFrame({"n_lines": [t.count("\n") + 1 for t in texts],
+                             "kept_sha256": [sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in kept]})
+
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    rows = linededup.with_bitmaps(docs, linededup.keep_bitmaps(docs, least_length=40, least_docs=5))
+    return rows.select("doc_id", digest(text_of(), "keep").alias("d"), "n_dropped") \
+        .select("doc_id", "d.n_lines", "n_dropped", "d.kept_sha256")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, normalise the archives, and list what they hold when read back by offset."""
+    folder = scratch_path(spark, "warc")
+    warc.write_archives(_table(spark, data_dir, "pages"), f"{folder}/crawl")
+    records = warc.read_records(warc.normalise(spark, f"{folder}/crawl", f"{folder}/archive"))
+    digest = F.when(F.col("record_type") == "response", F.sha1("payload")).otherwise(F.col("payload_digest"))
+    return records.select("page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest vectors by cosine for every 50th vector."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)

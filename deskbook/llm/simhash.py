@@ -17,7 +17,9 @@ group never emits all its pairs and no link between different groups is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache, reduce
 from itertools import combinations, combinations_with_replacement
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from deskbook.llm.columns import text_of
+from deskbook.llm.columns import text_key, text_of, without
 from deskbook.llm.components import connected_components
 from deskbook.session import written
 
@@ -35,7 +37,7 @@ CHUNK = 65_536
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """doc_id and its 64-bit fingerprint as a signed long.
+    """doc_id, text_key (a hash of the text) and the 64-bit fingerprint as a signed long.
 
     Words are separated by ASCII blanks, A-Z count as lower case, and repeated shingles count
     repeatedly. A text of fewer words is one shingle; without words the fingerprint is 0.
@@ -45,7 +47,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
         for batch in texts:
             yield pd.Series([_fingerprint(t, shingle) for t in batch], dtype="int64")
 
-    return docs.select("doc_id", simhash(text_of()).alias("fingerprint"))
+    return docs.select("doc_id", text_key().alias("text_key"), simhash(text_of()).alias("fingerprint"))
 
 
 def _fingerprint(text: str, shingle: int) -> int:
@@ -64,30 +66,35 @@ def _fingerprint(text: str, shingle: int) -> int:
     return int(np.packbits(ones * 2 > last, bitorder="little").view("<i8")[0])
 
 
+@cache
 def segment_masks(max_bits: int) -> list[int]:
     """Bit masks such that numbers differing in at most max_bits bits differ in at most one bit under some mask.
 
     The bits are dealt into max_bits + 2 blocks, and each mask joins three of them. Masks are added
-    until every way to spread the differing bits over the blocks is covered.
+    until every way to spread the differing bits over the blocks is covered. Up to 6 blocks the
+    fewest masks are found by trying all; beyond, each new mask is the one that covers most.
     """
     blocks = max_bits + 2
     edges = [64 * i // blocks for i in range(blocks + 1)]
-    open_ways = set(combinations_with_replacement(range(blocks), max_bits))  # the block of each differing bit
-    triples = {t: {w for w in open_ways if sum(b in t for b in w) <= 1} for t in combinations(range(blocks), 3)}
-    chosen = []
-    while open_ways:
-        best = max(triples, key=lambda t: len(triples[t] & open_ways))
-        open_ways -= triples[best]
-        chosen.append(best)
+    ways = list(combinations_with_replacement(range(blocks), max_bits))  # the block of each differing bit
+    covers = {t: sum(1 << i for i, w in enumerate(ways) if sum(b in t for b in w) <= 1) for t in combinations(range(blocks), 3)}
+    left, chosen = (1 << len(ways)) - 1, []
+    while left:
+        chosen.append(max(covers, key=lambda t: (covers[t] & left).bit_count()))
+        left &= ~covers[chosen[-1]]
+    if blocks <= 6:
+        every = (1 << len(ways)) - 1
+        smaller = (c for n in range(1, len(chosen)) for c in combinations(covers, n))
+        chosen = next((c for c in smaller if reduce(or_, (covers[t] for t in c)) == every), chosen)
     return [sum(1 << b for i in t for b in range(edges[i], edges[i + 1])) for t in chosen]
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """Per document: doc_id, fingerprint, and component_id, the smallest doc_id it is linked to through any chain.
+    """Per document its fingerprint and component_id, the smallest doc_id it is linked to through any chain.
 
     Every input row gives one row. A document linked to nothing is its own component. Null and
     empty texts share the fingerprint 0 and are linked like any others; a null doc_id never names
-    a component unless all its members have none.
+    a component unless all its members have none. Returns doc_id, text_key, fingerprint, component_id.
     """
     prints = written(fingerprints(docs, shingle), "simhash")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
@@ -97,7 +104,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
         .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     members = written(groups.join(smallest, "root").select("fingerprint", "component_id"), "simhash-groups")
-    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(members, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """The documents with the smallest doc_id of every group of near-duplicates, with all their columns.
+
+    Rows repeated with the same id and text become one. Documents without an id go if they
+    duplicate one that has an id, and stay otherwise.
+    """
+    groups = written(near_duplicates(docs, shingle, max_bits), "simhash-members")
+    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = without(docs, others)
+    repeated = groups.join(others, ["doc_id", "text_key"], "left_anti").groupBy("doc_id", "text_key").count().where("count > 1")
+    repeated = written(repeated.drop("count"), "simhash-repeated")
+    if repeated.isEmpty():
+        return kept
+    single = without(kept, repeated)
+    again = kept.withColumn("_text_key", text_key()).join(
+        repeated.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text_key")), "_text_key") \
+        .where(F.col("doc_id").eqNullSafe(F.col("_doc"))).dropDuplicates(["_doc", "_text_key"]).drop("_doc", "_text_key")
+    return single.unionByName(again)
 
 
 def links(prints: DataFrame, max_bits: int) -> DataFrame:
