@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 
 BITS = 20
 
@@ -20,6 +21,13 @@ def hashed(features: dict[bytes, float]) -> tuple[np.ndarray, np.ndarray]:
     return slots, np.fromiter(features.values(), dtype=np.float32, count=len(features))
 
 
+def rows_of(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """A column of number lists as one array per row, without a copy per row."""
+    lists = column.combine_chunks()
+    lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+    return np.split(lists.flatten().to_numpy(), np.cumsum(lengths)[:-1]) if len(lengths) else []
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * x))
 
@@ -51,11 +59,13 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, steps: in
     if not rows or (grades.sum(axis=0) > 0).sum() < 2:
         return OrdinalModel(weights.astype(np.float32), thresholds)
 
-    slots = np.concatenate([s for s, _ in rows]).astype(np.int64)
-    common = np.bincount(slots, minlength=1 << BITS)[slots] >= least_rows
-    used, slots = np.unique(slots[common], return_inverse=True)
-    values = np.concatenate([v for _, v in rows]).astype(np.float64)[common]
-    row = np.repeat(np.arange(len(rows)), [len(s) for s, _ in rows])[common]
+    uses = np.zeros(1 << BITS, np.int32)
+    for slots, _ in rows:
+        uses[slots] += 1
+    common = [uses[s] >= least_rows for s, _ in rows]  # most words are rare, so this keeps the arrays small
+    used, slots = np.unique(np.concatenate([s[c] for (s, _), c in zip(rows, common, strict=True)]), return_inverse=True)
+    values = np.concatenate([v[c] for (_, v), c in zip(rows, common, strict=True)])
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [int(c.sum()) for c in common])
     w, seen_w, seen_t = np.zeros(len(used)), np.full(len(used), 1e-8), np.full(k - 1, 1e-8)
     for _ in range(steps):
         score = np.bincount(row, weights=w[slots] * values, minlength=len(rows))

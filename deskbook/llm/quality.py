@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskbook.llm.columns import text_of
-from deskbook.llm.linear import OrdinalModel, fit, hashed
+from deskbook.llm.linear import OrdinalModel, fit, hashed, rows_of
 from deskbook.session import written
 
 TRAIN_ROWS = 20_000
@@ -103,9 +103,9 @@ def train(docs: DataFrame, train_rows: int = TRAIN_ROWS) -> OrdinalModel:
     seen = written(docs.select(text_of().alias("text"), chosen.alias("chosen"))
                    .mapInPandas(look, "pattern string, slots array<int>, values array<float>"), "quality-votes")
     sound = estimate({r["pattern"]: r["count"] for r in seen.groupBy("pattern").count().collect()})
-    sample = seen.where("slots is not null").toPandas()
-    belief = sample["pattern"].map(sound).to_numpy(dtype=float)
-    return fit(list(zip(sample["slots"], sample["values"], strict=True)), np.c_[1.0 - belief, belief])
+    sample = seen.where("slots is not null").toArrow()
+    belief = np.array([sound[p] for p in sample["pattern"].to_pylist()])
+    return fit(list(zip(rows_of(sample["slots"]), rows_of(sample["values"]), strict=True)), np.c_[1.0 - belief, belief])
 
 
 def soundness(spark: SparkSession, model: OrdinalModel) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskbook.llm.columns import text_of
-from deskbook.llm.linear import BITS, OrdinalModel, fit, hashed
+from deskbook.llm.linear import BITS, OrdinalModel, fit, hashed, rows_of
 
 TRAIN_ROWS = 20_000
 GRADE_TERMS = (1, 3, 6)
@@ -40,17 +40,18 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> O
     share = min(1.0, train_rows / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     sample = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id") \
-        .select(slots("text").alias("f"), "_toxic").select("f.slots", "_toxic").toPandas()
-    toxic = sample["_toxic"].to_numpy(dtype=int) > 0
-    grades = _grades(list(sample["slots"]), toxic)
-    return fit([(s, np.ones(len(s), np.float32)) for s in sample["slots"]], np.eye(len(GRADE_TERMS) + 1)[grades])
+        .select(slots("text").alias("f"), "_toxic").select("f.slots", "_toxic").toArrow()
+    toxic, slots_of = sample["_toxic"].to_numpy() > 0, rows_of(sample["slots"])
+    return fit([(s, np.ones(len(s), np.float32)) for s in slots_of], np.eye(len(GRADE_TERMS) + 1)[_grades(slots_of, toxic)])
 
 
 def _grades(slots: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """0 for other documents; toxic ones by their number of telling terms, 1 at least."""
-    counts = [np.bincount(np.concatenate([np.empty(0, int), *(s for s, t in zip(slots, toxic, strict=True) if t == kind)]),
-                          minlength=1 << BITS) / max(1, (toxic == kind).sum()) for kind in (False, True)]
-    telling = (counts[1] > 0.005) & (counts[1] > 20 * counts[0])
+    uses = np.zeros((2, 1 << BITS))
+    for s, t in zip(slots, toxic, strict=True):
+        uses[int(t), s] += 1
+    clean, bad = uses[0] / max(1, (~toxic).sum()), uses[1] / max(1, toxic.sum())
+    telling = (bad > 0.005) & (bad > 20 * clean)
     hits = np.array([telling[s].sum() for s in slots], dtype=int)
     return np.where(toxic, np.clip(np.searchsorted(GRADE_TERMS, hits, side="right"), 1, None), 0)
 
