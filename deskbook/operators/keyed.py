@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 
 def insert_missing(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target plus the rows whose key is absent from it (repeats within ``rows`` all pass)."""
-    new = rows.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    """Target plus the rows whose key is absent from it (repeats within ``rows`` all pass).
+
+    The target is reduced to the keys in question before they are compared."""
+    present = target.select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi").distinct()
+    new = rows.join(present, list(keys), "left_anti")
     return target.unionByName(new.select(*target.columns))
 
 

@@ -74,7 +74,7 @@ def settlement_or_tick(spark: SparkSession, ticks: DataFrame, cutoffs: Cutoffs,
     settle_days = settles.select("as_of").distinct()
     chosen = near.join(settle_days, "as_of", "left_semi").select("cutoff", "as_of")
     from_settle = chosen.join(settles, "as_of").select("cutoff", "symbol", "price", F.lit("settle").alias("source"))
-    from_ticks = (last_tick_price(spark, ticks, cutoffs).join(F.broadcast(chosen.select("cutoff")), "cutoff", "left_anti")
+    from_ticks = (last_tick_price(spark, ticks, cutoffs).join(chosen.select("cutoff"), "cutoff", "left_anti")
                   .select("cutoff", "symbol", "price", F.lit("last").alias("source")))
     return from_settle.unionByName(from_ticks)
 

@@ -47,7 +47,7 @@ def _labelled(eod_balances: DataFrame, accounts: DataFrame) -> DataFrame:
 def nonzero_eod_balances(eod_balances: DataFrame, accounts: DataFrame) -> DataFrame:
     """Non-zero balances, currency upper-cased and trimmed, labelled with the account's
     type as ``source`` ('' when the account is unknown); NULL balance type becomes ''."""
-    return _labelled(eod_balances, accounts).drop("_scope")
+    return _labelled(eod_balances, accounts).drop("_scope").withColumn("balance", F.col("balance").cast("decimal(38,9)"))
 
 
 def _in_scope(eod_balances: DataFrame, accounts: DataFrame, scopes: Sequence[str]) -> DataFrame:
@@ -169,19 +169,22 @@ def statement_order(accounts: DataFrame) -> DataFrame:
 def nav_statement(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Statement with section totals, global line order, previous calendar day and change.
 
-    Lines, section totals (TOTAL ASSETS, TOTAL LOANS) and the grand total (NET ASSETS)
-    come out of one grouping-sets aggregate over the lines."""
-    g = lines.groupingSets([["as_of", "section", "line"], ["as_of", "section"], ["as_of"]],
-                           "as_of", "section", "line").agg(F.sum("amount").alias("amount"),
-                                                           F.grouping_id().alias("_gid"))
-    # grouping_id bits (as_of, section, line): 0 -> a line, 1 -> a section total, 3 -> all.
-    section_total = F.when(F.col("section") == "assets", F.lit(TOTAL_LINES[0])).otherwise(F.lit(TOTAL_LINES[1]))
-    body = g.select(
-        "as_of",
-        F.when(F.col("_gid") == 0, F.col("section")).otherwise(F.lit("totals")).alias("section"),
-        F.when(F.col("_gid") == 0, F.col("line")).when(F.col("_gid") == 1, section_total)
-        .otherwise(F.lit(TOTAL_LINES[2])).alias("line"),
-        "amount")
+    Lines and the day's three totals (TOTAL ASSETS, TOTAL LOANS, NET ASSETS) come out of one
+    grouping-sets aggregate over the lines; a section without lines has the total 0."""
+    parts = lines.select("as_of", "section", "line", "amount",
+                         F.when(F.col("section") == "assets", F.col("amount")).otherwise(0.0).alias("_assets"),
+                         F.when(F.col("section") == "loans", F.col("amount")).otherwise(0.0).alias("_loans"))
+    g = parts.groupingSets([["as_of", "section", "line"], ["as_of"]], "as_of", "section", "line").agg(
+        F.sum("amount").alias("amount"), F.sum("_assets").alias("_assets"), F.sum("_loans").alias("_loans"),
+        F.grouping_id().alias("_gid"))
+
+    def entry(section, line, amount):
+        return F.struct(section.alias("section"), line.alias("line"), amount.alias("amount"))
+
+    sums = (F.col("_assets"), F.col("_loans"), F.col("_assets") + F.col("_loans"))
+    totals = F.array(*[entry(F.lit("totals"), F.lit(line), amount) for line, amount in zip(TOTAL_LINES, sums)])
+    own = F.array(entry(F.col("section"), F.col("line"), F.col("amount")))
+    body = g.select("as_of", F.explode(F.when(F.col("_gid") == 0, own).otherwise(totals)).alias("_e")).select("as_of", "_e.*")
     out = with_previous_day(body.join(statement_order(accounts), ["section", "line"]),
                             ["section", "line"], "amount")
     return out.select("as_of", "section", "line", "line_order", "amount", "previous",
@@ -369,3 +372,60 @@ def managed_book_nav(assets: DataFrame, marks: DataFrame, accrued: DataFrame, me
     out = with_previous_day(lines.unionByName(summary_lines), ["line"], "amount")
     return out.select("as_of", F.lit(book).alias("book"), "line", F.col("line_order").cast("int").alias("line_order"),
                       "amount", "previous", (F.col("amount") - F.col("previous")).alias("change"))
+
+
+def managed_book_members(book_members: DataFrame, dates: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Accounts of each managed book on each date, with the smallest order of the entries that hold.
+
+    An entry holds from valid_from up to the day before valid_to. Entries are expanded over the
+    days of the books that they cover, so no entry meets every date."""
+    days = dates.select("as_of").distinct()
+    ends = days.agg(F.min("as_of").alias("_first"), F.max("as_of").alias("_last"))  # one row
+    low, high = F.greatest("valid_from", "_first"), F.least(F.coalesce(F.date_sub("valid_to", 1), F.col("_last")), F.col("_last"))
+    held = (book_members.crossJoin(F.broadcast(ends)).where(low <= high)
+            .select("book", F.trim("account").alias("account"), "member_order", F.explode(F.sequence(low, high)).alias("as_of"))
+            .join(days, "as_of", "left_semi")
+            .groupBy("as_of", "book", "account").agg(F.min("member_order").alias("member_order")))
+    known = accounts.select(F.trim("account").alias("account"), F.lit(True).alias("_known")).distinct()
+    return held.join(known, "account", "left").select(
+        "as_of", "book", "account", "member_order", F.coalesce("_known", F.lit(False)).alias("is_known"))
+
+
+FULL_LINES = ("EXCHANGES", "BROKER CASH", "BANK CASH", "WALLETS", "MANUAL COLLATERAL", "TOTAL ASSETS", "TOTAL LOANS",
+              "MANAGED NET", "NET ASSETS")
+
+
+def full_nav_statement(assets: DataFrame, loans: DataFrame, accounts: DataFrame, dates: DataFrame, members: DataFrame,
+                       cash: DataFrame, managed_loan: DataFrame) -> DataFrame:
+    """The complete net asset value per date: nine lines, all on every date, with the previous day.
+
+    ``members`` (as_of, account) are the managed book's accounts; all others count only with a
+    statement line. ``cash`` (as_of, line, amount) holds amounts for BROKER CASH, BANK CASH and
+    MANUAL COLLATERAL, ``managed_loan`` (as_of, owed) what the managed book owes."""
+    acc = account_dim(accounts).select("account", "account_type", "statement_line")
+    rows = (assets.select("as_of", "account", F.col("notional").alias("asset"), F.lit(0.0).alias("loan"))
+            .unionByName(loans.select("as_of", "account", F.lit(0.0).alias("asset"), F.col("notional").alias("loan")))
+            .groupBy("as_of", "account").agg(F.sum("asset").alias("asset"), F.sum("loan").alias("loan"))
+            .join(acc, "account", "left")
+            .join(members.select("as_of", "account", F.lit(True).alias("_member")), ["as_of", "account"], "left"))
+    member = F.col("_member").isNotNull()
+    other = ~member & F.col("statement_line").isNotNull()
+    kind = F.coalesce("account_type", F.lit(""))
+    line = F.array(
+        F.struct(F.when(kind == "Wallet", "WALLETS").when(~kind.isin("Bank", "Broker"), "EXCHANGES").alias("line"),
+                 F.when(other, F.col("asset")).alias("amount")),
+        F.struct(F.lit("TOTAL LOANS").alias("line"), F.when(other, F.col("loan")).alias("amount")),
+        F.struct(F.lit("MANAGED NET").alias("line"),
+                 F.when(member, F.bround("asset", 0) + F.bround("loan", 0)).alias("amount")))
+    amounts = (rows.select("as_of", F.explode(line).alias("l")).select("as_of", "l.line", "l.amount")
+               .unionByName(cash.select("as_of", "line", "amount"))
+               .unionByName(managed_loan.select("as_of", F.lit("MANAGED NET").alias("line"), (-F.col("owed")).alias("amount")))
+               .unionByName(dates.select("as_of").distinct().select("as_of", F.lit("").alias("line"), F.lit(0.0).alias("amount"))))
+    of = {name: F.coalesce(F.sum(F.when(F.col("line") == name, F.col("amount"))), F.lit(0.0)) for name in FULL_LINES}
+    of["TOTAL ASSETS"] = sum((of[name] for name in FULL_LINES[1:5]), of[FULL_LINES[0]])
+    of["NET ASSETS"] = of["TOTAL ASSETS"] + of["TOTAL LOANS"] + of["MANAGED NET"]
+    per_date = amounts.groupBy("as_of").agg(*[of[name].alias(name) for name in FULL_LINES])
+    out = per_date.join(dates.select("as_of").distinct(), "as_of", "left_semi").select("as_of", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("line"), F.lit(i + 1).alias("line_order"), F.col(name).alias("amount"))
+        for i, name in enumerate(FULL_LINES)])).alias("l")).select("as_of", "l.*")
+    return with_previous_day(out, ["line"], "amount").withColumn("change", F.col("amount") - F.col("previous"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deskbook.functions.columns import CHICAGO, local_date
 from deskbook.functions.cutoffs import Cutoffs
-from deskbook.operators.pointintime import attach_cutoffs, keep_extreme_ties, pick_min
+from deskbook.operators.pointintime import attach_cutoffs, keep_extreme_ties, newest_in_window, pick_min
 
 MAP_COLUMNS = ("long_positions", "short_positions", "long_notional", "short_notional", "mark_prices",
                "long_pnl", "short_pnl")
@@ -70,16 +70,20 @@ def position_legs(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     base = ["snapshot_id", *keep, F.upper("exchange").alias("exchange"), F.upper("account").alias("account"),
             "snapshot_time"]
 
-    def side(name: str, positions: str, notional: str, pnl: str) -> DataFrame:
-        return (parsed.select(*base, F.explode(positions).alias("symbol", "quantity"), notional, pnl, "mark_prices")
-                .select("snapshot_id", *keep, "exchange", "account", "snapshot_time", "symbol",
-                        F.lit(name).alias("side"), "quantity",
-                        F.try_element_at(notional, F.col("symbol")).alias("notional"),
-                        F.try_element_at(pnl, F.col("symbol")).alias("pnl"),
-                        F.try_element_at("mark_prices", F.col("symbol")).alias("mark")))
+    def legs(side: str) -> Column:
+        return F.transform(F.map_entries(f"{side}_positions"), lambda e: F.struct(
+            F.lit(side).alias("side"), e["key"].alias("symbol"), e["value"].alias("quantity")))
 
-    return (side("long", "long_positions", "long_notional", "long_pnl")
-            .unionByName(side("short", "short_positions", "short_notional", "short_pnl")))
+    def of_side(measure: str) -> Column:
+        return F.when(F.col("side") == "long", F.try_element_at(f"long_{measure}", F.col("symbol"))) \
+            .otherwise(F.try_element_at(f"short_{measure}", F.col("symbol")))
+
+    rows = parsed.select(*base, F.explode(F.concat(legs("long"), legs("short"))).alias("_leg"),
+                         "long_notional", "short_notional", "long_pnl", "short_pnl", "mark_prices")
+    return (rows.select("*", "_leg.*")
+            .select("snapshot_id", *keep, "exchange", "account", "snapshot_time", "symbol", "side", "quantity",
+                    of_side("notional").alias("notional"), of_side("pnl").alias("pnl"),
+                    F.try_element_at("mark_prices", F.col("symbol")).alias("mark")))
 
 
 def net_legs(legs: DataFrame, keys: Sequence[str], min_position: float = MIN_POSITION) -> DataFrame:
@@ -168,7 +172,8 @@ def book_reference_rates(spark: SparkSession, book: DataFrame, ticks: DataFrame,
     """Last-trade prints over the look-back before each cut-off for the held house symbols."""
     held = book.where(F.col("house_symbol").isNotNull()).select(
         "cutoff", F.col("house_symbol").alias("symbol")).distinct()
-    last = ticks.where(F.col("kind") == "last").select("tick_id", F.upper("symbol").alias("symbol"), "ts", "price")
+    last = (ticks.where(F.col("kind") == "last").select("tick_id", F.upper("symbol").alias("symbol"), "ts", "price")
+            .join(held.select("symbol").distinct(), "symbol", "left_semi"))
     seen = attach_cutoffs(spark, last, "ts", cutoffs, lookback, dt.timedelta(0))
     kept = seen.join(held, ["cutoff", "symbol"], "left_semi")
     return kept.groupBy("cutoff", "tick_id").agg(F.max("symbol").alias("symbol"), F.max("ts").alias("ts"),
@@ -176,6 +181,25 @@ def book_reference_rates(spark: SparkSession, book: DataFrame, ticks: DataFrame,
         "cutoff", "symbol", "tick_id", "ts", "price")
 
 
+def mark_check(spark: SparkSession, book: DataFrame, ticks: DataFrame, cutoffs: Cutoffs,
+               lookback: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
+    """Mean mark of every held contract per cut-off beside its latest reference rate.
+
+    The rate is the newest last-trade print above 0 of the contract's house symbol within the
+    look-back; contracts without one stay, with a NULL rate and deviation."""
+    marks = book.groupBy("cutoff", "instrument").agg(
+        F.avg("mark_price").alias("mean_mark"), F.sum(F.abs("notional")).alias("exposure"),
+        F.min("house_symbol").alias("house_symbol")).withColumn("symbol", F.upper("house_symbol"))
+    prints = (ticks.where((F.col("kind") == "last") & (F.col("price") > 0))
+              .select("tick_id", F.upper("symbol").alias("symbol"), "ts", "price")
+              .join(book.select(F.upper("house_symbol").alias("symbol")).distinct(), "symbol", "left_semi"))
+    rates = newest_in_window(spark, prints, "ts", cutoffs, lookback, dt.timedelta(0), ["symbol"], "tick_id", ["price"])
+    return marks.join(rates.select("cutoff", "symbol", F.col("price").alias("reference_rate"), F.col("ts").alias("rate_ts")),
+                      ["cutoff", "symbol"], "left").select(
+        "cutoff", "instrument", "house_symbol", "mean_mark", "exposure", "reference_rate", "rate_ts",
+        (F.col("mean_mark") / F.col("reference_rate") - 1).alias("deviation"))
+
+
 def endpoint_names(instruments: DataFrame) -> DataFrame:
     """Display name per venue code, from the instrument master (one per endpoint)."""
     return instruments.groupBy(F.trim("endpoint").alias("endpoint")).agg(F.min("exchange").alias("exchange"))

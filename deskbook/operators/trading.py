@@ -115,14 +115,18 @@ def client_balances(ledger: DataFrame, clients: Sequence[str] | None = None,
         F.sum("value").cast(DEC).alias("position"))
 
 
-def daily_fill_summary(crypto_fills: DataFrame) -> DataFrame:
-    """Per (as_of, client, symbol): signed quantity in units, signed notional, average price."""
-    rows = crypto_fills.select("as_of", F.trim("client").alias("client"), "symbol",
-                               signed("side", "quantity").alias("q"), "price")
-    agg = rows.groupBy("as_of", "client", "symbol").agg(
-        F.sum("q").alias("_q"), F.sum(F.col("q") / F.lit(1e9) * F.col("price")).alias("notional"))
+def daily_fill_summary(crypto_fills: DataFrame, by: str = "client") -> DataFrame:
+    """Per (as_of, client or account, symbol): signed quantity in units, signed notional, average price.
+
+    Clients are trimmed, accounts taken as stored. Flat groups drop out. Quantities are summed as
+    decimals, so large books can't overflow."""
+    who = F.trim("client") if by == "client" else F.col(by)
+    rows = crypto_fills.select("as_of", who.alias(by), "symbol", signed("side", "quantity").alias("q"), "price")
+    agg = rows.groupBy("as_of", by, "symbol").agg(
+        F.sum(F.col("q").cast("decimal(28,0)")).alias("_q"),
+        F.sum(F.col("q") / F.lit(1e9) * F.col("price")).alias("notional"))
     out = agg.where(F.col("_q") != 0).select(
-        "as_of", "client", "symbol", (F.col("_q") / F.lit(1e9)).alias("quantity"), "notional")
+        "as_of", by, "symbol", (F.col("_q").cast("double") / F.lit(1e9)).alias("quantity"), "notional")
     return out.withColumn("avg_price", F.coalesce(F.try_divide("notional", "quantity"), F.lit(0.0)))
 
 
@@ -252,23 +256,23 @@ def traded_security_master(ledger: DataFrame, instruments: DataFrame) -> DataFra
 
 def enriched_ledger(ledger: DataFrame, crypto_fills: DataFrame, instruments: DataFrame,
                     daily_marks: DataFrame) -> DataFrame:
-    """Ledger pivot (all groups) with the day's trade activity, instrument attributes and the
-    mean close per symbol. Currency: the instrument's position currency, then its root
-    symbol, then the ledger product. ``notional = coalesce(mean close, 1) * balance``.
-    Expired instruments (before the day) drop out. Each side is aggregated to its join key
-    before joining."""
-    piv = ledger_pivot(ledger, live_only=False)
+    """Ledger pivot of material balances with the day's trade activity, instrument attributes
+    and the symbol's mean close of the same day. Currency: the instrument's position currency,
+    then its root symbol, then the ledger product. ``notional = coalesce(mean close, 1) *
+    balance``. Missing balances, balances up to 1e-8 and instruments expired before the day
+    drop out. Each side is aggregated to its join key before joining."""
+    piv = ledger_pivot(ledger, live_only=False).where(F.abs("balance") > F.lit(1e-8))
     act = daily_trade_activity(crypto_fills)
     inst = house_instrument(instruments).select(
         "endpoint", "symbol", "instrument_type", "expiration_time", "contract_size", "currency_position",
         "symbol_root")
-    closes = (daily_marks.where(F.col("source") == "close").groupBy(upper_trim("symbol").alias("_cur"))
+    closes = (daily_marks.where(F.col("source") == "close").groupBy("as_of", upper_trim("symbol").alias("currency"))
               .agg(F.avg("price").alias("mean_close")))
     out = (piv.join(act, ["as_of", "client", "account", "endpoint", "symbol"], "left")
            .join(inst, ["endpoint", "symbol"], "left"))
     out = out.where(F.col("expiration_time").isNull() | (F.col("expiration_time") >= F.to_timestamp("as_of")))
     out = out.withColumn("currency", F.coalesce(F.upper("currency_position"), F.upper("symbol_root"), F.upper("product")))
-    out = out.join(closes, out.currency == closes._cur, "left").drop("_cur")
+    out = out.join(closes, ["as_of", "currency"], "left")
     return out.withColumn("notional", F.coalesce("mean_close", F.lit(1.0)) * F.col("balance").cast("double"))
 
 

@@ -31,6 +31,12 @@ def _plain_decimal(text) -> Column:
     return F.coalesce(F.trim(text).rlike(PLAIN_DECIMAL), F.lit(False))
 
 
+def _fits_scaled(text) -> Column:
+    """Whether a quantity, scaled by 1e9, fits the fill table's 64-bit column."""
+    largest = F.lit("9223372036.854775807").cast("decimal(38,9)")
+    return F.coalesce(F.abs(F.trim(text).try_cast("decimal(38,9)")) <= largest, F.lit(False))
+
+
 def _blank(text) -> Column:
     return F.coalesce(F.trim(text) == "", F.lit(True))
 
@@ -38,8 +44,8 @@ def _blank(text) -> Column:
 def checked_uploads(upload_rows: DataFrame, zone: str = CHICAGO) -> DataFrame:
     """Upload rows with typed values and the list of reasons each is rejected (empty when valid).
 
-    Reasons, in order: trade_id, account, symbol, side, quantity, price, traded_at; a row
-    without exactly eight fields only gets 'columns'."""
+    Reasons, in order: trade_id, account, symbol, side, quantity (no plain number, or too large
+    for the fill table), price, traded_at; a row without exactly eight fields only gets 'columns'."""
     rows = upload_rows.withColumn("_tid", _trade_id(F.col("trade_id"))).withColumn(
         "_ts", parse_instant("traded_at", zone))
     checks = [
@@ -47,7 +53,7 @@ def checked_uploads(upload_rows: DataFrame, zone: str = CHICAGO) -> DataFrame:
         ("account", _blank(F.col("account")) | (F.length("account") > MAX_ACCOUNT_LENGTH)),
         ("symbol", _blank(F.col("symbol"))),
         ("side", ~F.coalesce(F.upper(F.trim("side")).isin("B", "S"), F.lit(False))),
-        ("quantity", ~_plain_decimal(F.col("quantity"))),
+        ("quantity", ~(_plain_decimal(F.col("quantity")) & _fits_scaled(F.col("quantity")))),
         ("price", ~_plain_decimal(F.col("price"))),
         ("traded_at", F.col("_ts").isNull()),
     ]

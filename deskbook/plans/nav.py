@@ -16,6 +16,7 @@ from deskbook.operators import nav
 from deskbook.plans.sqlparts import (ACCOUNT_DIM_CTE, ASSETS_LOANS_CTE, ENDPOINT_FROM_ACCOUNT_EXPR,
                                      MERGED_MARKS_CTE, NONZERO_CTE, VALUED_CTE)
 from deskbook.plans.feeds import BROKER_CASH_CTE
+from deskbook.sources.freshness import book_days
 from deskbook.sources.landed import broker_cash_by_day as broker_cash_rows
 from deskbook.sources.tables import Tables
 
@@ -255,10 +256,10 @@ SELECT as_of, 'MANUAL-COLLATERAL' AS account, CAST(0 AS DECIMAL(38,9)) AS amount
 FROM (SELECT DISTINCT as_of FROM eod_balances) d WHERE as_of >= DATE '2026-01-01'"""
 
 
-def _detail(spark: SparkSession, t: Tables) -> DataFrame:
+def _detail(spark: SparkSession, t: Tables, start="2026-01-01", end="2026-03-31") -> DataFrame:
     assets, loans, marks = _assets_loans(spark, t)
     banks = nav.bank_cash(t.eod_balances, t.accounts, marks)
-    broker = broker_cash_rows(t.landed_lines, spark)
+    broker = broker_cash_rows(t.landed_lines, spark, start, end)
     return nav.balance_detail(assets, loans, banks, broker)
 
 
@@ -386,7 +387,7 @@ MANAGED_BOOK_TYPES = ("Custody",)
 MANAGED_BOOK_VENUES = ("KST",)
 
 
-def managed_book_members(accounts: DataFrame) -> DataFrame:
+def custody_members(accounts: DataFrame) -> DataFrame:
     """Member accounts of the managed book with their line order (by account name)."""
     acc = nav.account_dim(accounts).where(F.col("account_type").isin(*MANAGED_BOOK_TYPES)
                                           | F.trim("endpoint").isin(*MANAGED_BOOK_VENUES))
@@ -398,7 +399,50 @@ def managed_book_nav(spark: SparkSession, data_dir: str, members: DataFrame | No
     """NAV of the managed book per date: member notionals, total, loan value and net, with change."""
     t = Tables(spark, data_dir)
     assets, _, marks = _assets_loans(spark, t)
-    members = managed_book_members(t.accounts) if members is None else members
+    members = custody_members(t.accounts) if members is None else members
     book, token, principal = loan_terms[0][0], loan_terms[0][1], float(loan_terms[0][2])
     accrued = nav.accrued_interest(spark, t.eod_balances, loan_terms)
     return nav.managed_book_nav(assets, marks, accrued, members, book, token, principal)
+
+
+def managed_book_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accounts form each managed book on each date."""
+    t = Tables(spark, data_dir)
+    return nav.managed_book_members(t.book_members, t.eod_balances, t.accounts)
+
+
+MEMBERS_CTE = """
+members AS (
+  SELECT d.as_of, b.book, trim(b.account) AS account, min(b.member_order) AS member_order
+  FROM (SELECT DISTINCT as_of FROM eod_balances) d
+  JOIN book_members b ON b.valid_from <= d.as_of AND (b.valid_to IS NULL OR b.valid_to > d.as_of)
+  GROUP BY d.as_of, b.book, trim(b.account))"""
+
+MANAGED_BOOK_MEMBERS_SQL = f"""
+WITH {MEMBERS_CTE}
+SELECT as_of, book, account, member_order,
+       EXISTS (SELECT 1 FROM accounts a WHERE trim(a.account) = members.account) AS is_known
+FROM members"""
+
+
+def _full_statement(spark: SparkSession, t: Tables, start, end, loan_terms=DEFAULT_LOAN_TERMS,
+                    schedule=DEFAULT_MANUAL_SCHEDULE, book: str = "MANAGED", anchor_bank: str = "BNKA") -> DataFrame:
+    assets, loans, marks = _assets_loans(spark, t)
+    members = nav.managed_book_members(t.book_members, t.eod_balances, t.accounts).where(F.col("book") == book)
+    banks = nav.bank_cash(t.eod_balances, t.accounts, marks, anchor_bank).where(F.col("line") != f"BANK {anchor_bank}")
+    cash = (banks.select("as_of", F.lit("BANK CASH").alias("line"), "amount")
+            .unionByName(broker_cash_rows(t.landed_lines, spark, start, end).select(
+                "as_of", F.lit("BROKER CASH").alias("line"), F.col("total_equity").alias("amount")))
+            .unionByName(nav.manual_adjustments(spark, t.eod_balances, schedule).select(
+                "as_of", F.lit("MANUAL COLLATERAL").alias("line"), F.col("amount").cast("double").alias("amount"))))
+    token, principal = next((term[1], float(term[2])) for term in loan_terms if term[0] == book)
+    owed = (nav.accrued_interest(spark, t.eod_balances, loan_terms).where(F.col("book") == book)
+            .join(marks.where(F.col("currency") == token).select("as_of", "mark"), "as_of")
+            .select("as_of", ((F.lit(principal) + F.col("accrued")) * F.col("mark")).alias("owed")))
+    return nav.full_nav_statement(assets, loans, t.accounts, t.eod_balances, members, cash, owed)
+
+
+def full_nav_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete daily net asset value: exchanges, cash, wallets, collateral, loans and the managed book."""
+    t = Tables(spark, data_dir)
+    return _full_statement(spark, t, *book_days(t))

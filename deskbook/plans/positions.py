@@ -13,8 +13,8 @@ from deskbook.sources.tables import Tables
 START, END = "2026-01-01", "2026-03-31"
 
 
-def close_cutoffs() -> Cutoffs:
-    return daily_local_cutoffs(START, END, "16:00", "America/Chicago")
+def close_cutoffs(start=START, end=END) -> Cutoffs:
+    return daily_local_cutoffs(start, end, "16:00", "America/Chicago")
 
 
 CLOSE_CUTOFFS_CTE = """
@@ -185,6 +185,24 @@ FROM ticks t JOIN held h ON upper(t.symbol) = h.symbol
 WHERE t.kind = 'last'"""
 
 
+def position_mark_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mark of every held contract against its latest reference rate."""
+    t = Tables(spark, data_dir)
+    return ps.mark_check(spark, _open_book(spark, t), t.ticks, close_cutoffs())
+
+
+POSITION_MARK_CHECK_SQL = OPEN_POSITIONS_CTE + """,
+m AS (SELECT cutoff, instrument, min(house_symbol) AS house_symbol, avg(mark_price) AS mean_mark,
+             sum(abs(notional)) AS exposure FROM book GROUP BY cutoff, instrument),
+r AS (SELECT m.cutoff, m.instrument, t.price, t.ts,
+             row_number() OVER (PARTITION BY m.cutoff, m.instrument ORDER BY t.ts DESC, t.tick_id DESC) AS rn
+      FROM m JOIN ticks t ON t.kind = 'last' AND t.price > 0 AND upper(t.symbol) = upper(m.house_symbol)
+       AND t.ts BETWEEN m.cutoff - INTERVAL 2 DAY AND m.cutoff)
+SELECT m.cutoff, m.instrument, m.house_symbol, m.mean_mark, m.exposure, r.price AS reference_rate, r.ts AS rate_ts,
+       m.mean_mark / r.price - 1 AS deviation
+FROM m LEFT JOIN r ON r.cutoff = m.cutoff AND r.instrument = m.instrument AND r.rn = 1"""
+
+
 def active_contracts(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
     """Swaps and futures alive at each cut-off with their underlying."""
     return ps.active_contracts(spark, Tables(spark, data_dir).instruments, cutoffs or close_cutoffs())

@@ -11,6 +11,7 @@ from deskbook.operators import marks as mk
 from deskbook.operators import nav, recon
 from deskbook.plans.nav import _detail
 from deskbook.plans.sqlparts import ACCOUNT_DIM_CTE, ASSETS_LOANS_CTE, MERGED_MARKS_CTE, NONZERO_CTE, VALUED_CTE
+from deskbook.sources.freshness import book_days
 from deskbook.sources.tables import Tables
 
 
@@ -124,9 +125,10 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     the report's detail (with synthetic cash rows), the report's valued rows alone, the
     full valued ledger, and the raw exchange feeds valued at the business date's marks."""
     t = Tables(spark, data_dir)
+    start, end = book_days(t)
     marks, valued, assets, loans = _views(spark, t)
-    detail = _detail(spark, t)
-    raw = feeds.exchange_balances(spark, t.balance_feed, next_midnight_cutoffs("2026-01-01", "2026-03-31"))
+    detail = _detail(spark, t, start, end)
+    raw = feeds.exchange_balances(spark, t.balance_feed, next_midnight_cutoffs(start, end))
     raw_valued = mk.mark_to_market(
         raw.select(F.date_sub(F.to_date("cutoff"), 1).alias("as_of"), "account", "currency", "balance_type",
                    "balance"), marks)

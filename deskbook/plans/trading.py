@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskbook.operators import marks as mk
 from deskbook.operators import trading as tr
 from deskbook.plans.sqlparts import MERGED_MARKS_CTE
+from deskbook.sources.freshness import book_days
 from deskbook.sources.reports import write_by_date
 from deskbook.sources.tables import Tables
 
@@ -164,7 +165,7 @@ def write_trading_reports(spark: SparkSession, data_dir: str, out_dir: str) -> d
     paths = {}
     for name, df in reports.items():
         paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        write_by_date(df, paths[name])
+        write_by_date(df, paths[name], dates=book_days(Tables(spark, data_dir)))
     return paths
 
 
@@ -334,3 +335,16 @@ def enriched_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct clients, accounts and trades per business date."""
     return tr.approx_distinct_activity(Tables(spark, data_dir).crypto_fills)
+
+
+def account_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed quantity, notional and average price of each day's fills per account and symbol."""
+    return tr.daily_fill_summary(Tables(spark, data_dir).crypto_fills, by="account")
+
+
+ACCOUNT_FILL_SUMMARY_SQL = """
+WITH f AS (SELECT as_of, account, symbol, price,
+                  CASE WHEN upper(side) = 'S' THEN -quantity ELSE quantity END AS q FROM crypto_fills)
+SELECT as_of, account, symbol, sum(q)::DOUBLE / 1e9 AS quantity, sum(q / 1e9 * price) AS notional,
+       sum(q / 1e9 * price) / (sum(q)::DOUBLE / 1e9) AS avg_price
+FROM f GROUP BY as_of, account, symbol HAVING sum(q) <> 0"""

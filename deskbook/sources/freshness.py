@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskbook.functions.columns import local_date
 from deskbook.sources.tables import Tables
 
 # Per source table: (event-time column, business-date column); None where the table has none.
@@ -22,6 +25,16 @@ SOURCE_CLOCKS = {
 }
 
 
+def book_days(tables: Tables) -> tuple[dt.date, dt.date]:
+    """First and last business date of the books: balances, position snapshots and futures fills."""
+    days = [tables.eod_balances.select(F.col("as_of").alias("day")),
+            tables.position_snapshots.select(local_date("snapshot_time").alias("day")),
+            tables.futures_fills.select(local_date("ts").alias("day"))]
+    ends = reduce(DataFrame.union, [d.agg(F.min("day").alias("low"), F.max("day").alias("high")) for d in days])
+    low, high = ends.agg(F.min("low"), F.max("high")).first()
+    return (low, high) if low else (dt.date(1970, 1, 1), dt.date(1970, 1, 1))
+
+
 def source_freshness(tables: Tables, names: Sequence[str] = tuple(SOURCE_CLOCKS)) -> DataFrame:
     """One row per source: latest business date (or UTC date of the latest event time),
     latest event time, and row count. Each table is one aggregate over a pruned scan."""

@@ -35,18 +35,36 @@ def csv_fields(line) -> F.Column:
     ).otherwise(f))
 
 
+def path_date(pattern: str) -> F.Column:
+    """The date in a file's name (the pattern's second group); NULL when there is no such day."""
+    text = F.regexp_extract("file_path", pattern, 2)
+    return F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)).try_cast("date")
+
+
+def unreadable_dates(landed_lines: DataFrame) -> DataFrame:
+    """Landed lines that the readers skip for a date that does not exist: a statement or curve
+    file named for no such day, or a curve quote whose maturity is no date."""
+    broker, curve = F.col("file_path").rlike(BROKER_PATH), F.col("file_path").rlike(CURVE_PATH)
+    maturity = F.trim(F.get(csv_fields("line"), 1))
+    reason = (F.when(broker & path_date(BROKER_PATH).isNull(), "file date")
+              .when(curve & path_date(CURVE_PATH).isNull(), "file date")
+              .when(curve & (F.col("line_no") > 1) & maturity.try_cast("date").isNull(), "maturity"))
+    return landed_lines.select("file_path", "line_no", reason.alias("reason")).where("reason is not null")
+
+
 def broker_statements(landed_lines: DataFrame) -> DataFrame:
-    """Total equity per broker statement file: the first 'M' row whose total_equity is a number."""
+    """Total equity per broker statement file: the first 'M' row whose total_equity is a number.
+    Files named for a day that does not exist are skipped (see ``unreadable_dates``)."""
     rows = (landed_lines.where(F.col("file_path").rlike(BROKER_PATH) & (F.col("line_no") > 1))
             .select("file_path", "line_no",
                     F.regexp_extract("file_path", BROKER_PATH, 1).alias("account"),
-                    F.to_date(F.regexp_extract("file_path", BROKER_PATH, 2), "yyyyMMdd").alias("file_date"),
+                    path_date(BROKER_PATH).alias("file_date"),
                     csv_fields("line").alias("f"))
             .select("file_path", "line_no", "account", "file_date",
                     F.trim(F.get(F.col("f"), 0)).alias("label"),
                     F.trim(F.get(F.col("f"), 3)).cast("string").alias("_eq")))
     rows = rows.withColumn("total_equity", F.col("_eq").try_cast("double")).where(
-        (F.col("label") == "M") & F.col("total_equity").isNotNull())
+        (F.col("label") == "M") & F.col("total_equity").isNotNull() & F.col("file_date").isNotNull())
     first = pick_min(rows, ["file_path"], ["line_no"], ["account", "file_date", "total_equity"])
     return first.select("account", "file_date", "total_equity")
 
@@ -91,11 +109,13 @@ def upload_times(landed_lines: DataFrame, zone: str = "America/Chicago") -> Data
 
 
 def curve_quotes(landed_lines: DataFrame) -> DataFrame:
-    """Deposit and bond quotes of each landed curve file: curve_id and as_of come from the path."""
+    """Deposit and bond quotes of each landed curve file: curve_id and as_of come from the path.
+    Quotes without a readable date are skipped (see ``unreadable_dates``)."""
     return (landed_lines.where(F.col("file_path").rlike(CURVE_PATH) & (F.col("line_no") > 1))
             .select(F.regexp_extract("file_path", CURVE_PATH, 1).alias("curve_id"),
-                    F.to_date(F.regexp_extract("file_path", CURVE_PATH, 2), "yyyyMMdd").alias("as_of"),
+                    path_date(CURVE_PATH).alias("as_of"),
                     F.col("line_no").alias("quote_no"), csv_fields("line").alias("_f"))
             .select("curve_id", "as_of", "quote_no", F.trim(F.get(F.col("_f"), 0)).alias("kind"),
-                    F.to_date(F.trim(F.get(F.col("_f"), 1))).alias("maturity"),
-                    F.trim(F.get(F.col("_f"), 2)).try_cast("double").alias("yield")))
+                    F.trim(F.get(F.col("_f"), 1)).try_cast("date").alias("maturity"),
+                    F.trim(F.get(F.col("_f"), 2)).try_cast("double").alias("yield"))
+            .where("as_of is not null and maturity is not null"))

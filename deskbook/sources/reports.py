@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,23 +11,45 @@ from pyspark.sql.utils import AnalysisException
 
 
 def write_by_date(df: DataFrame, path: str, date_col: str = "as_of", fmt: str = "parquet",
-                  files_per_date: int = 1) -> None:
-    """Write ``df`` partitioned by ``date_col``. Dynamic partition overwrite replaces only the
-    dates present in ``df`` and leaves every other date's output as it was.
-
-    Rows are first shuffled so that each date is written by ``files_per_date`` tasks
-    (hash of the date and of the row, deterministic so that a retried task sends every
-    row where it went before) instead of by every task that holds some of its rows;
-    reports are aggregates, so one file per date is the default."""
-    if files_per_date > 1:
-        df = df.repartition(F.col(date_col), F.pmod(F.xxhash64(*df.columns), F.lit(files_per_date)))
-    else:
-        df = df.repartition(F.col(date_col))
-    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(date_col).format(fmt))
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.save(path)
+                  dates: tuple[dt.date, dt.date] | None = None) -> None:
+    """Write ``df`` partitioned by ``date_col``, replacing the earlier output of its dates.
+
+    Dynamic partition overwrite leaves every other date as it was. ``dates`` is the first and
+    last date that the run covers: dates among them that have no rows any more are emptied.
+
+    Rows are gathered by date before they are written; with adaptive execution a large date is
+    spread over several tasks by its size, and small dates share one."""
+    spark = df.sparkSession
+    before = _files_by_date(spark, path, date_col, fmt, dates) if dates else {}
+    _writer(df.hint("rebalance", date_col), fmt).option("partitionOverwriteMode", "dynamic").partitionBy(date_col).save(path)
+    if before:
+        after = _files_by_date(spark, path, date_col, fmt, dates)
+        nothing = spark.createDataFrame([], df.drop(date_col).schema)
+        for day in (d for d, files in before.items() if after.get(d) == files):
+            _writer(nothing, fmt).save(f"{path}/{date_col}={day.isoformat()}")
+
+
+def _writer(df: DataFrame, fmt: str):
+    writer = df.write.mode("overwrite").format(fmt)
+    return writer.option("header", True) if fmt == "csv" else writer
+
+
+def _files_by_date(spark: SparkSession, path: str, date_col: str, fmt: str,
+                   dates: tuple[dt.date, dt.date]) -> dict[dt.date, set[str]]:
+    """Files with rows per date of an output, for the dates from the first to the last given."""
+    try:
+        written = spark.read.format(fmt).load(path)
+    except AnalysisException:
+        return {}
+    if date_col not in written.columns:
+        return {}
+    day = F.col(date_col).cast("date")
+    rows = written.where(day.between(F.lit(dates[0]), F.lit(dates[1]))).select(
+        day.alias("day"), F.col("_metadata.file_path").alias("file")).distinct().collect()
+    found: dict[dt.date, set[str]] = {}
+    for row in rows:
+        found.setdefault(row["day"], set()).add(row["file"])
+    return found
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType, date_col: str = "as_of") -> DataFrame:

@@ -145,6 +145,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("entry_type", T.StringType()),
         T.StructField("value", MONEY),
     ]),
+    "book_members": T.StructType([
+        T.StructField("member_id", T.LongType()),
+        T.StructField("book", T.StringType()),
+        T.StructField("account", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+        T.StructField("member_order", T.IntegerType()),
+    ]),
     "landed_lines": T.StructType([
         T.StructField("file_path", T.StringType()),
         T.StructField("line_no", T.IntegerType()),

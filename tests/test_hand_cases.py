@@ -225,3 +225,44 @@ def test_restore_and_align_names(spark):
                                    [("old-l", "EP-A"), ("old-a", "WRONG")]).collect()
     got = sorted((r.account, r.balance, r.notional) for r in out)
     assert got == [("EP-A", -1.0, -10.0), ("EP-A", 2.0, 20.0), ("KST-V", 3.0, 9.0)]
+
+
+def test_enriched_ledger_uses_the_close_of_its_own_day(spark):
+    day = [dt.date(2026, 1, 1), dt.date(2026, 1, 2)]
+    ledger = spark.createDataFrame(
+        [(i, day[i % 2], "t", "c", "V", "A", "X-USD", "spot", "BALANCE", Decimal(v)) for i, v in enumerate(["2", "3", "0"])],
+        SCHEMAS["ledger"])
+    ledger = ledger.union(spark.createDataFrame(
+        [(9, day[0], "t", "c", "V", "TINY", "X-USD", "spot", "BALANCE", Decimal("0.000000001"))], SCHEMAS["ledger"]))
+    empty = {n: spark.createDataFrame([], SCHEMAS[n]) for n in ("crypto_fills", "instruments")}
+    marks = spark.createDataFrame([(day[0], "SPOT", 10.0, "close"), (day[1], "SPOT", 20.0, "close")],
+                                  "as_of date, symbol string, price double, source string")
+    got = trading.enriched_ledger(ledger, empty["crypto_fills"], empty["instruments"], marks).collect()
+    assert sorted((r.as_of, r.mean_close, r.notional) for r in got) == [(day[0], 10.0, 20.0), (day[1], 20.0, 60.0)]
+
+
+def test_statement_has_all_totals_without_loans(spark):
+    accounts = spark.createDataFrame([(1, "A", "Exchange", "V", "asset", "L1", 1)],
+                                     "account_id long, account string, account_type string, endpoint string, "
+                                     "scope string, statement_line string, line_order int")
+    lines = spark.createDataFrame([(dt.date(2026, 1, 1), "assets", "L1", 1, 5.0)],
+                                  "as_of date, section string, line string, line_order int, amount double")
+    got = {r.line: r.amount for r in nav.nav_statement(lines, accounts).collect()}
+    assert got == {"L1": 5.0, "TOTAL ASSETS": 5.0, "TOTAL LOANS": 0.0, "NET ASSETS": 5.0}
+
+
+def test_full_statement_by_hand(spark):
+    day = dt.date(2026, 1, 2)
+    accounts = spark.createDataFrame(
+        [(1, "EX", "Exchange", "V", "both", "L", 1), (2, "WA", "Wallet", "V", "asset", "L", 1), (3, "ME", "Custody", "V", "both", None, 1),
+         (4, "NO", "Exchange", "V", "both", None, 1), (5, "BA", "Bank", "V", "both", "L", 1)],
+        "account_id long, account string, account_type string, endpoint string, scope string, statement_line string, line_order int")
+    rows = "as_of date, account string, notional double"
+    assets = spark.createDataFrame([(day, "EX", 100.0), (day, "WA", 40.0), (day, "ME", 200.5), (day, "NO", 7.0), (day, "BA", 9.0)], rows)
+    loans = spark.createDataFrame([(day, "EX", -30.0), (day, "ME", -10.0)], rows)
+    members = spark.createDataFrame([(day, "ME")], "as_of date, account string")
+    cash = spark.createDataFrame([(day, "BROKER CASH", 60.0), (day, "BANK CASH", 90.0), (day, "MANUAL COLLATERAL", 10.0)],
+                                 "as_of date, line string, amount double")
+    owed = spark.createDataFrame([(day, 50.0)], "as_of date, owed double")
+    got = nav.full_nav_statement(assets, loans, accounts, assets, members, cash, owed).orderBy("line_order").collect()
+    assert [(r.line, r.amount) for r in got] == list(zip(nav.FULL_LINES, [100.0, 60.0, 90.0, 40.0, 10.0, 300.0, -30.0, 140.0, 410.0]))

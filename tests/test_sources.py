@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from deskbook.plans import daily
+from deskbook.sources import landed
 from deskbook.sources.reports import adhoc_query, read_jdbc, read_report_csv, write_by_date, written_dates
 from deskbook.sources.tables import read_table
 
@@ -52,3 +53,20 @@ def test_source_freshness_counts_rows(spark):
     got = {r.source: r for r in daily.source_freshness(spark, d).collect()}
     assert got["ticks"].row_count == read_table(spark, d, "ticks").count()
     assert got["ledger"].latest_ts is None and got["ledger"].latest_date is not None
+
+
+def test_rerun_empties_covered_dates_without_rows(spark, tmp_path):
+    path, days = str(tmp_path / "rep"), [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    df = spark.createDataFrame([(d, i) for i, d in enumerate(days)], "as_of date, n int")
+    write_by_date(df, path)
+    write_by_date(df.where("n = 0").withColumn("n", F.lit(7)), path, dates=(days[0], days[1]))
+    assert sorted((r.as_of, r.n) for r in spark.read.parquet(path).collect()) == [(days[0], 7), (days[2], 2)]
+
+
+def test_landed_lines_with_impossible_dates_are_reported_not_fatal(spark):
+    lines = [("landing/broker/B1/statement_20260230.csv", 2, "M,B1,USD,5,0,0"), ("landing/broker/B1/statement_20260227.csv", 2, "M,B1,USD,7,0,0"),
+             ("landing/curves/C/20260105.csv", 2, "Deposit,n/a,0.03"), ("landing/curves/C/20260105.csv", 3, "Deposit,2026-04-05,0.03")]
+    df = spark.createDataFrame(lines, "file_path string, line_no int, line string")
+    assert [r.total_equity for r in landed.broker_statements(df).collect()] == [7.0]
+    assert [r.quote_no for r in landed.curve_quotes(df).collect()] == [3]
+    assert sorted((r.line_no, r.reason) for r in landed.unreadable_dates(df).collect()) == [(2, "file date"), (2, "maturity")]
