@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskbook.session import written
+
 BLANKS = r"[\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -54,6 +56,6 @@ def without(docs: DataFrame, removed: DataFrame, limit: int = 1_000_000) -> Data
 
     Up to the limit the removed ones are broadcast, so the texts stay where they are.
     """
-    gone = removed.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).distinct()
+    gone = written(removed.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).distinct(), "removed")
     gone = small_side(gone, gone.count(), limit)
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_doc"]) & (text_key() == gone["_key"]), "left_anti")
