@@ -40,14 +40,27 @@ def text_before_dash(c) -> Column:
 
 
 def local_time(ts, zone: str = CHICAGO) -> Column:
-    """Wall-clock time in ``zone`` of a UTC instant (a timestamp shifted for display/grouping)."""
-    return F.from_utc_timestamp(col(ts), zone)
+    """Wall-clock time in ``zone`` of an instant, without a time zone of its own.
+
+    Counted from the epoch, so the session's time zone has no part in it."""
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds(ts).cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def local_date(ts, zone: str = CHICAGO) -> Column:
     return F.to_date(local_time(ts, zone))
 
 
+def utc_date(ts) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_midnight(day) -> Column:
+    """The instant at which a date begins in UTC, whatever the session's time zone."""
+    return F.timestamp_micros(F.unix_date(col(day)).cast("long") * F.lit(86_400_000_000))
+
+
 def roll_to_weekday(d) -> Column:
     """Saturday and Sunday map to the Friday before; weekdays map to themselves."""
     return F.date_sub(col(d), F.greatest(F.weekday(col(d)) - 4, F.lit(0)))

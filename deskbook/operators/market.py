@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskbook.functions.columns import CHICAGO, local_time
+from deskbook.functions.columns import CHICAGO, local_time, utc_date
 from deskbook.functions.cutoffs import Cutoffs
 from deskbook.operators.pointintime import attach_cutoffs, newest_in_window, pick_max, pick_min
 
@@ -54,8 +54,8 @@ def first_settlement_print(ticks: DataFrame, zone: str = CHICAGO, first: str = "
     day = F.to_date(local)
     h1, m1 = (int(x) for x in first.split(":"))
     h2, m2 = (int(x) for x in last.split(":"))
-    lo = F.to_timestamp(day) + F.make_dt_interval(F.lit(0), F.lit(h1), F.lit(m1))
-    hi = F.to_timestamp(day) + F.make_dt_interval(F.lit(0), F.lit(h2), F.lit(m2))
+    lo = day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(h1), F.lit(m1))
+    hi = day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(h2), F.lit(m2))
     rows = (ticks.where(F.col("kind") == "settle")
             .select(day.alias("as_of"), F.upper("symbol").alias("symbol"), "ts", "tick_id", "price",
                     local.alias("_local"), lo.alias("_lo"), hi.alias("_hi"))
@@ -126,7 +126,7 @@ def range_volatility(bars: DataFrame) -> DataFrame:
     ok = bars.where((F.col("open") > 0) & (F.col("low") > 0))
     a2 = F.pow(F.log(F.col("high") / F.col("low")), 2)
     b2 = F.pow(F.log(F.col("close") / F.col("open")), 2)
-    agg = ok.groupBy("symbol", F.to_date("bucket_start").alias("as_of")).agg(
+    agg = ok.groupBy("symbol", utc_date("bucket_start").alias("as_of")).agg(
         F.count("*").alias("bars"), F.sum(a2).alias("_a"), F.sum(b2).alias("_b"))
     t = F.col("bars").cast("double")
     ref = (F.lit(1.0) / (2 * t)) * (F.col("_a") - F.lit(GK_C) / t * F.col("_b"))
@@ -198,14 +198,14 @@ def vol_surface(spark: SparkSession, quotes: DataFrame, cutoffs: Cutoffs, underl
     seen = attach_cutoffs(spark, q, "ts", cutoffs, lookback, dt.timedelta(0))
     best = pick_max(seen, ["cutoff", "option_symbol"], ["ts", "quote_id"], ["strike", "delta", "expiration", "mark_iv"])
     return best.select("cutoff", "option_symbol", "strike", "delta",
-                       F.datediff(F.to_date("expiration"), F.to_date("cutoff")).alias("days"),
+                       F.datediff(utc_date("expiration"), utc_date("cutoff")).alias("days"),
                        (F.col("mark_iv") / 100).alias("iv"))
 
 
 def approx_tick_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Daily 1st, 50th and 99th percentile of last-trade prices per symbol (rank error
     about 1/accuracy of n) with the exact count n."""
-    rows = distinct_ticks(last_ticks(ticks).withColumn("as_of", F.to_date("ts")), ["symbol", "as_of"])
+    rows = distinct_ticks(last_ticks(ticks).withColumn("as_of", utc_date("ts")), ["symbol", "as_of"])
     agg = rows.groupBy("symbol", "as_of").agg(
         F.count("*").alias("n"), F.percentile_approx("price", [0.01, 0.5, 0.99], accuracy).alias("_q"))
     return agg.select("symbol", "as_of", "n", F.col("_q")[0].alias("p01"), F.col("_q")[1].alias("p50"),
@@ -217,7 +217,7 @@ def heavy_symbols(ticks: DataFrame, min_share: float = 0.05) -> DataFrame:
 
     Counts are exact: a grouped count per (day, symbol) after de-duplication is a fully
     distributed partial aggregate, so no sketch is needed to bound memory."""
-    rows = ticks.select(F.to_date("ts").alias("as_of"), F.upper("symbol").alias("symbol"), "tick_id")
+    rows = ticks.select(utc_date("ts").alias("as_of"), F.upper("symbol").alias("symbol"), "tick_id")
     per = rows.groupBy("as_of", "symbol", "tick_id").agg(F.lit(1).alias("_one")).groupBy("as_of", "symbol").agg(
         F.count("*").alias("est_ticks"))
     day = Window.partitionBy("as_of")

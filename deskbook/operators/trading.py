@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskbook.functions.columns import is_sell, signed, upper_trim
+from deskbook.functions.columns import is_sell, signed, upper_trim, utc_midnight
 from deskbook.operators.pointintime import pick_min
 
 PRODUCTS = ("spot", "perp", "future", "basis")
@@ -212,7 +212,7 @@ def eod_positions(ledger: DataFrame, instruments: DataFrame, kind: str = "all")
     elif kind == "derivative":
         rows = rows.where(F.col("instrument_type").isin("swap", "future"))
     rows = rows.where(F.col("expiration_time").isNull()
-                      | (F.col("expiration_time") >= F.to_timestamp(F.col("as_of"))))
+                      | (F.col("expiration_time") >= utc_midnight("as_of")))
     mult = F.coalesce("qty_multiplier", F.lit(1.0))
     agg = rows.groupBy("as_of", "endpoint", "symbol").agg(
         F.sum(F.try_divide(F.col("value").cast("double"), mult)).alias("position"),
@@ -228,7 +228,7 @@ def backtest_universe(ledger: DataFrame, instruments: DataFrame, alive_on: str =
     net = (ledger.where(F.col("entry_type") == "POSITION").groupBy("endpoint", "symbol")
            .agg(F.sum("value").cast(DEC).alias("net_position")).where(F.col("net_position") != 0))
     inst = instruments.where(F.col("symbol").isNotNull() & (
-        F.col("expiration_time").isNull() | (F.col("expiration_time") >= F.to_timestamp(F.lit(alive_on)))))
+        F.col("expiration_time").isNull() | (F.col("expiration_time") >= utc_midnight(F.lit(alive_on).cast("date")))))
     return net.join(inst.select("endpoint", "symbol", "instrument_id", "instrument_type", "symbol_root",
                                 "contract_size"), ["endpoint", "symbol"])
 
@@ -250,7 +250,7 @@ def traded_security_master(ledger: DataFrame, instruments: DataFrame) -> DataFra
     held = ledger.select("as_of", "endpoint", "symbol").distinct()
     inst = instruments.where(F.col("is_active")).select("endpoint", "symbol", "instrument_type", "expiration_time")
     j = held.join(inst, ["endpoint", "symbol"])
-    ok = (F.col("instrument_type") != "future") | (F.col("expiration_time") >= F.to_timestamp(F.col("as_of")))
+    ok = (F.col("instrument_type") != "future") | (F.col("expiration_time") >= utc_midnight("as_of"))
     return j.where(ok).select("as_of", "endpoint", "symbol", "instrument_type").distinct()
 
 
@@ -270,7 +270,7 @@ def enriched_ledger(ledger: DataFrame, crypto_fills: DataFrame, instruments: Dat
               .agg(F.avg("price").alias("mean_close")))
     out = (piv.join(act, ["as_of", "client", "account", "endpoint", "symbol"], "left")
            .join(inst, ["endpoint", "symbol"], "left"))
-    out = out.where(F.col("expiration_time").isNull() | (F.col("expiration_time") >= F.to_timestamp("as_of")))
+    out = out.where(F.col("expiration_time").isNull() | (F.col("expiration_time") >= utc_midnight("as_of")))
     out = out.withColumn("currency", F.coalesce(F.upper("currency_position"), F.upper("symbol_root"), F.upper("product")))
     out = out.join(closes, ["as_of", "currency"], "left")
     return out.withColumn("notional", F.coalesce("mean_close", F.lit(1.0)) * F.col("balance").cast("double"))

@@ -10,39 +10,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskbook.functions.columns import local_date
+from deskbook.functions.cutoffs import as_date
 from deskbook.operators import futures
 from deskbook.operators import nav
 from deskbook.operators import positions as ps
 from deskbook.operators import trading as tr
-from deskbook.plans.nav import _assets_loans, _detail, _statement
+from deskbook.plans.nav import _assets_loans, _detail, _full_statement, _statement
 from deskbook.plans.positions import close_cutoffs
 from deskbook.session import scratch_path
+from deskbook.sources.freshness import book_days
 from deskbook.sources.freshness import source_freshness as freshness
 from deskbook.sources.reports import read_report_csv, write_by_date, written_dates
 from deskbook.sources.tables import Tables
 
-START, END = "2026-01-01", "2026-03-31"
+class Days(Tables):
+    """The source tables for a run over some dates: balances are read for those and the day before."""
 
+    def __init__(self, t: Tables, start=None, end=None):
+        super().__init__(t.spark, t.data_dir)
+        self.whole = start is None and end is None
+        first, last = book_days(t) if start is None or end is None else (start, end)
+        self.first, self.last = as_date(start or first), as_date(end or last)
 
-def _balances_as_positions(spark: SparkSession, t: Tables) -> DataFrame:
-    classified = nav.classify_accounts(_detail(spark, t), t.accounts)
+    def __getattr__(self, name: str) -> DataFrame:
+        df = super().__getattr__(name)
+        if name != "eod_balances" or self.whole:
+            return df
+        return df.where(F.col("as_of").between(F.lit(self.first - dt.timedelta(days=1)), F.lit(self.last)))
+
+    def only(self, df: DataFrame) -> DataFrame:
+        """Rows of the run's dates."""
+        return df.where(F.col("as_of").between(F.lit(self.first), F.lit(self.last)))
+
+
+def _balances_as_positions(spark: SparkSession, t: Days) -> DataFrame:
+    classified = nav.classify_accounts(t.only(_detail(spark, t, t.first, t.last)), t.accounts)
     return ps.balances_as_positions(classified, ps.endpoint_names(t.instruments))
 
 
 def balances_as_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classified balance detail restated as position rows."""
-    return _balances_as_positions(spark, Tables(spark, data_dir))
+    return _balances_as_positions(spark, Days(Tables(spark, data_dir)))
 
 
-def _combined(spark: SparkSession, t: Tables) -> DataFrame:
-    open_book = ps.open_positions(spark, t.position_snapshots, t.instruments, close_cutoffs())
-    fut = futures.futures_positions(spark, t.futures_fills, t.daily_marks, t.instruments, START, END)
+def _combined(spark: SparkSession, t: Days) -> DataFrame:
+    open_book = ps.open_positions(spark, t.position_snapshots, t.instruments, close_cutoffs(t.first, t.last))
+    fut = futures.futures_positions(spark, t.futures_fills, t.daily_marks, t.instruments, t.first, t.last)
     return ps.combined_book(open_book, fut, _balances_as_positions(spark, t))
 
 
-def combined_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open derivative positions, futures positions and balances as one book per date."""
-    return _combined(spark, Tables(spark, data_dir))
+def combined_book(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Open derivative positions, futures positions and balances as one book per date.
+
+    Covers every date of the books, or those from ``start`` to ``end``."""
+    return _combined(spark, Days(Tables(spark, data_dir), start, end))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,41 +95,43 @@ BOOK_SCHEMA = T.StructType([
 
 
 def daily_summary_reports(spark: SparkSession, t: Tables, out_dir: str, fmt: str = "parquet",
-                          parallel_jobs: int = 4) -> dict[str, str]:
+                          parallel_jobs: int = 4, start=None, end=None) -> dict[str, str]:
     """Write the end-of-day report set, one folder per report partitioned by date: open
     positions, futures positions, NAV statement, balance detail, combined book, product
-    summary and client summary. Re-running replaces only the dates it covers.
+    summary and client summary. Covers every date of the books, or those from ``start`` to
+    ``end``; re-running replaces only the dates it covers, also those left without rows.
 
     The six base reports are independent, so they are submitted as concurrent Spark jobs
     (``parallel_jobs`` at a time) that share the cluster's executors; the combined book is
     then built from the written open-position, futures and detail reports, so nothing is
     computed twice and its job starts from short lineage."""
-    out = out_dir.rstrip("/")
+    out, t = out_dir.rstrip("/"), Days(t, start, end)
     clients = tr.active_clients(t.crypto_fills)
     accounts = tr.active_accounts(t.crypto_fills, t.eod_balances)
     reportable = tr.reportable_balances(tr.trading_eod_balances(t.ledger), clients, accounts)
     base = {
-        "open_positions": ps.open_positions(spark, t.position_snapshots, t.instruments, close_cutoffs()).withColumn(
-            "as_of", F.to_date(F.from_utc_timestamp("cutoff", "America/Chicago"))),
+        "open_positions": ps.open_positions(spark, t.position_snapshots, t.instruments, close_cutoffs(t.first, t.last)).withColumn(
+            "as_of", local_date("cutoff")),
         "futures_positions": futures.futures_positions(spark, t.futures_fills, t.daily_marks, t.instruments,
-                                                       START, END),
+                                                       t.first, t.last),
         "nav_statement": _statement(spark, t),
-        "balance_detail": _detail(spark, t),
+        "balance_detail": _detail(spark, t, t.first, t.last),
         "product_summary": tr.product_summary(reportable),
         "client_summary": tr.client_summary(reportable),
     }
     paths = {name: f"{out}/{name}" for name in [*base, "combined_book"]}
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        for job in [pool.submit(write_by_date, df, paths[name], "as_of", fmt) for name, df in base.items()]:
+        for job in [pool.submit(write_by_date, t.only(df), paths[name], "as_of", fmt, (t.first, t.last))
+                    for name, df in base.items()]:
             job.result()
 
     def reread(name: str) -> DataFrame:
-        return spark.read.format(fmt).load(paths[name]) if fmt == "parquet" else base[name]
+        return t.only(spark.read.format(fmt).load(paths[name]) if fmt == "parquet" else base[name])
 
     balances = ps.balances_as_positions(nav.classify_accounts(reread("balance_detail"), t.accounts),
                                         ps.endpoint_names(t.instruments))
     combined = ps.combined_book(reread("open_positions"), reread("futures_positions"), balances)
-    write_by_date(combined, paths["combined_book"], "as_of", fmt)
+    write_by_date(combined, paths["combined_book"], "as_of", fmt, (t.first, t.last))
     return paths
 
 
@@ -126,54 +150,61 @@ def daily_summary_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def position_report_recon(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the combined book as CSV, reload it with a fixed schema and summarise it per
-    date, book and instrument: mean mark, total unrealized P&L, notional, position, rows."""
+    date, book and instrument: mean mark, total unrealized P&L, notional, position, rows, and
+    for open positions the latest reference rate and its time."""
     out = out_dir or scratch_path(spark, "position-report")
-    write_by_date(combined_book(spark, data_dir), out, "as_of", "csv")
+    t = Days(Tables(spark, data_dir))
+    write_by_date(_combined(spark, t), out, "as_of", "csv", (t.first, t.last))
     book = read_report_csv(spark, out, BOOK_SCHEMA)
-    return book.groupBy("as_of", "book", "instrument").agg(
+    cutoffs = close_cutoffs(t.first, t.last)
+    rates = ps.mark_check(spark, ps.open_positions(spark, t.position_snapshots, t.instruments, cutoffs), t.ticks, cutoffs) \
+        .select(local_date("cutoff").alias("as_of"), F.lit("open_positions").alias("book"), "instrument", "reference_rate", "rate_ts")
+    summary = book.groupBy("as_of", "book", "instrument").agg(
         F.avg("mark_price").alias("mean_mark"), F.sum("unrealized_pnl").alias("total_pnl"),
         F.sum("notional").alias("notional"), F.sum("position").alias("position"), F.count(F.lit(1)).alias("rows"))
+    return summary.join(rates, ["as_of", "book", "instrument"], "left")
 
 
-def write_nav_pack(spark: SparkSession, t: Tables, out_dir: str, start: str = START, end: str = END) -> dict[str, str]:
+def write_nav_pack(spark: SparkSession, t: Tables, out_dir: str, start=None, end=None) -> dict[str, str]:
     """Write the NAV pack for a date range, one output per sheet partitioned by date: the
-    statement, the valued asset detail, the valued loan detail and the day's marks. The
-    previous day of each sheet is simply the previous partition. A re-run replaces only
-    the dates in the range."""
-    lo, hi = F.lit(dt.date.fromisoformat(start)), F.lit(dt.date.fromisoformat(end))
+    complete summary, the statement by line, the valued asset detail, the valued loan detail,
+    the combined detail and the day's marks. The previous day of each sheet is simply the
+    previous partition. A re-run replaces the dates in the range, also those left without
+    rows, and no others."""
+    t = Days(t, start, end)
     assets, loans, marks = _assets_loans(spark, t)
-    sheets = {"statement": _statement(spark, t), "assets": assets, "loans": loans, "marks": marks}
+    sheets = {"summary": _full_statement(spark, t, t.first, t.last), "statement": _statement(spark, t), "assets": assets,
+              "loans": loans, "detail": _detail(spark, t, t.first, t.last), "marks": marks}
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in sheets}
     with ThreadPoolExecutor(max_workers=len(sheets)) as pool:
-        jobs = [pool.submit(write_by_date, df.where(F.col("as_of").between(lo, hi)), paths[name])
-                for name, df in sheets.items()]
+        jobs = [pool.submit(write_by_date, t.only(df), paths[name], dates=(t.first, t.last)) for name, df in sheets.items()]
         for job in jobs:
             job.result()
     return paths
 
 
 def nav_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         start: str = START, end: str = END) -> DataFrame:
+                         start=None, end=None) -> DataFrame:
     """Recompute the NAV statement and balance detail for a date range and return the statement.
 
-    Outputs are partitioned by date under ``out_dir``. A date with balances in the range is
-    done once it is present in both outputs; the run restarts at the first date missing from either and
-    recomputes every date from there in one job per output (a stopped job commits no
-    partition, so nothing half-written survives; the two outputs are written as concurrent jobs)."""
-    t = Tables(spark, data_dir)
+    The range is every date of the books by default. Outputs are partitioned by date under
+    ``out_dir``. A date with balances in the range is done once it is present in both outputs;
+    the run restarts at the first date missing from either and recomputes every date from there
+    in one job per output. It reads the balances of those dates and the day before, no others.
+    A stopped job commits no partition, so nothing half-written survives."""
+    t = Days(Tables(spark, data_dir), start, end)
     out = out_dir or scratch_path(spark, "nav-history")
     stmt_path, detail_path = f"{out}/statement", f"{out}/detail"
-    lo_day, hi_day = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-    requested = t.eod_balances.where(F.col("as_of").between(F.lit(lo_day), F.lit(hi_day))).select("as_of").distinct()
+    requested = t.only(t.eod_balances).select("as_of").distinct()
     done = written_dates(spark, stmt_path).join(written_dates(spark, detail_path), "as_of")
     first_open = requested.join(done, "as_of", "left_anti").agg(F.min("as_of")).first()[0]
-    statement = _statement(spark, t)
+    todo = Days(t, first_open or t.first, t.last)
+    statement = _statement(spark, todo)
     if first_open is not None:
-        lo, hi = F.lit(first_open), F.lit(dt.date.fromisoformat(end))
+        detail, dates = _detail(spark, todo, todo.first, todo.last), (todo.first, todo.last)
         with ThreadPoolExecutor(max_workers=2) as pool:
-            jobs = [pool.submit(write_by_date, statement.where(F.col("as_of").between(lo, hi)), stmt_path),
-                    pool.submit(write_by_date, _detail(spark, t).where(F.col("as_of").between(lo, hi)), detail_path)]
+            jobs = [pool.submit(write_by_date, todo.only(df), path, dates=dates)
+                    for df, path in ((statement, stmt_path), (detail, detail_path))]
             for job in jobs:
                 job.result()
-    return spark.read.schema(statement.schema).parquet(stmt_path).where(
-        F.col("as_of").between(F.lit(dt.date.fromisoformat(start)), F.lit(dt.date.fromisoformat(end))))
+    return t.only(spark.read.schema(statement.schema).parquet(stmt_path))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskbook.functions.columns import utc_date
 from deskbook.functions.cutoffs import Cutoffs, from_micros, next_midnight_cutoffs
 from deskbook.operators import feeds
 from deskbook.plans.sqlparts import ACCOUNT_DIM_CTE
@@ -125,7 +126,7 @@ def write_exchange_balance_snapshot(spark: SparkSession, data_dir: str, out_dir:
     """Write the raw-balance report with one output per cut-off date (partition ``as_of`` =
     UTC date of the cut-off). A re-run replaces the dates of its cut-offs and no others."""
     first, last = (from_micros(m).date() for m in (cutoffs or default_cutoffs()).bounds())
-    df = exchange_balance_snapshot(spark, data_dir, cutoffs).withColumn("as_of", F.to_date("cutoff"))
+    df = exchange_balance_snapshot(spark, data_dir, cutoffs).withColumn("as_of", utc_date("cutoff"))
     write_by_date(df, out_dir, dates=(first, last))
     return out_dir
 

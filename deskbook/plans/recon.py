@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskbook.functions.columns import utc_date
 from deskbook.functions.cutoffs import next_midnight_cutoffs
 from deskbook.operators import feeds
 from deskbook.operators import marks as mk
@@ -130,7 +131,7 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     detail = _detail(spark, t, start, end)
     raw = feeds.exchange_balances(spark, t.balance_feed, next_midnight_cutoffs(start, end))
     raw_valued = mk.mark_to_market(
-        raw.select(F.date_sub(F.to_date("cutoff"), 1).alias("as_of"), "account", "currency", "balance_type",
+        raw.select(F.date_sub(utc_date("cutoff"), 1).alias("as_of"), "account", "currency", "balance_type",
                    "balance"), marks)
     views = {
         "report": detail,

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskbook.functions.columns import local_date
+from deskbook.functions.columns import local_date, utc_date
 from deskbook.sources.tables import Tables
 
 # Per source table: (event-time column, business-date column); None where the table has none.
@@ -47,7 +47,7 @@ def source_freshness(tables: Tables, names: Sequence[str] = tuple(SOURCE_CLOCKS)
                      (F.max(date_col) if date_col else F.lit(None).cast("date")).alias("_d"),
                      F.count(F.lit(1)).alias("row_count"))
         row = agg.select(F.lit(name.lower()).alias("source"),
-                         (F.col("_d") if date_col else F.to_date("latest_ts")).alias("latest_date"),
+                         (F.col("_d") if date_col else utc_date("latest_ts")).alias("latest_date"),
                          "latest_ts", "row_count")
         out = row if out is None else out.unionByName(row)
     return out

@@ -16,6 +16,7 @@ from deskbook.plans import curves as curve_jobs
 from deskbook.plans import daily, market as market_jobs, positions as position_jobs, recon as recon_jobs
 from deskbook.plans import trading as trading_jobs
 from deskbook.sources.landed import curve_quotes
+from deskbook.sources.reports import write_by_date
 from deskbook.sources.tables import Tables, read_table
 from deskbook.streaming import upserts as st
 
@@ -124,6 +125,9 @@ def test_nav_backfill_restarts_from_first_missing_date(spark, tmp_path):
     out = str(tmp_path / "nav")
     full = daily.nav_history_backfill(spark, d, out)
     n = full.count()
+    last = full.agg(F.max("as_of")).first()[0]
+    write_by_date(spark.createDataFrame([], full.schema), out + "/statement", dates=(last, last))  # the last date is lost
+    assert 0 < spark.read.parquet(out + "/statement").count() < n
     again = daily.nav_history_backfill(spark, d, out)
     assert again.count() == n and n > 0
     from deskbook.plans import nav as nav_jobs
@@ -144,6 +148,13 @@ def test_combined_book_has_all_three_books(spark):
     assert books == {"open_positions", "futures", "balances"}
 
 
+def test_combined_book_of_one_day_equals_that_day_of_the_whole_book(spark):
+    d = data_dir("sf0.01")
+    whole = daily.combined_book(spark, d)
+    last = whole.where("book = 'balances'").agg(F.max("as_of")).first()[0]
+    assert_same_rows(daily.combined_book(spark, d, last, last), whole.where(F.col("as_of") == F.lit(last)).toPandas())
+
+
 def test_dates_of_cutoffs_are_local_close():
     c = daily_local_cutoffs("2026-03-07", "2026-03-09").micros
     hours = [(dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=m)).hour for m in c]

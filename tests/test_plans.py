@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from conftest import data_dir
-from deskbook.plans import curves, feeds, market, nav, positions, recon, trading
+from deskbook.plans import curves, daily, feeds, market, nav, positions, recon, trading
 
 JOBS = [
     nav.daily_nav_statement, nav.net_assets_by_endpoint, nav.valued_assets, trading.client_summary,
@@ -61,3 +61,17 @@ def test_futures_report_reads_each_table_once(spark):
 def test_cumulative_fill_positions_reads_fills_once(spark):
     scans = _scans_per_table(trading.cumulative_fill_positions(spark, data_dir("sf0.001")))
     assert scans["crypto_fills"] == 1 and scans["daily_marks"] == 1
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    d = data_dir("sf0.001")
+    jobs = (market.first_settlement_print, market.settlement_or_tick, trading.eod_positions, daily.source_freshness)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    rows = {}
+    try:
+        for name in ("UTC", "America/Chicago"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            rows[name] = [sorted(map(str, job(spark, d).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert rows["UTC"] == rows["America/Chicago"] and all(rows["UTC"][:3])
