@@ -42,16 +42,23 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> O
     sample = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id") \
         .select(slots("text").alias("f"), "_toxic").select("f.slots", "_toxic").toArrow()
     toxic, slots_of = sample["_toxic"].to_numpy() > 0, rows_of(sample["slots"])
-    return fit([(s, np.ones(len(s), np.float32)) for s in slots_of], np.eye(len(GRADE_TERMS) + 1)[_grades(slots_of, toxic)])
+    telling = _telling(slots_of, toxic)
+    grades = np.eye(len(GRADE_TERMS) + 1)[_grades(slots_of, toxic, telling)]
+    return fit([(s[telling[s]], np.ones(int(telling[s].sum()), np.float32)) for s in slots_of], grades, ridge=1e-4)
 
 
-def _grades(slots: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """0 for other documents; toxic ones by their number of telling terms, 1 at least."""
+def _telling(slots: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Which terms at least five toxic documents hold, and 20 times the share of the others.
+
+    Only these get weights: the many other words would fit the sample and not new texts."""
     uses = np.zeros((2, 1 << BITS))
     for s, t in zip(slots, toxic, strict=True):
         uses[int(t), s] += 1
-    clean, bad = uses[0] / max(1, (~toxic).sum()), uses[1] / max(1, toxic.sum())
-    telling = (bad > 0.005) & (bad > 20 * clean)
+    return (uses[1] >= 5) & (uses[1] / max(1, toxic.sum()) > 20 * uses[0] / max(1, (~toxic).sum()))
+
+
+def _grades(slots: list[np.ndarray], toxic: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """0 for other documents; toxic ones by their number of telling terms, 1 at least."""
     hits = np.array([telling[s].sum() for s in slots], dtype=int)
     return np.where(toxic, np.clip(np.searchsorted(GRADE_TERMS, hits, side="right"), 1, None), 0)
 
