@@ -48,13 +48,13 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> O
 
 
 def _telling(slots: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Which terms at least five toxic documents hold, and 20 times the share of the others.
+    """Which terms 3% of the toxic documents hold, five at least, and 20 times the share of the others.
 
     Only these get weights: the many other words would fit the sample and not new texts."""
     uses = np.zeros((2, 1 << BITS))
     for s, t in zip(slots, toxic, strict=True):
         uses[int(t), s] += 1
-    return (uses[1] >= 5) & (uses[1] / max(1, toxic.sum()) > 20 * uses[0] / max(1, (~toxic).sum()))
+    return (uses[1] >= max(5, 0.03 * toxic.sum())) & (uses[1] / max(1, toxic.sum()) > 20 * uses[0] / max(1, (~toxic).sum()))
 
 
 def _grades(slots: list[np.ndarray], toxic: np.ndarray, telling: np.ndarray) -> np.ndarray:
