@@ -44,7 +44,7 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> O
     toxic, slots_of = sample["_toxic"].to_numpy() > 0, rows_of(sample["slots"])
     telling = _telling(slots_of, toxic)
     grades = np.eye(len(GRADE_TERMS) + 1)[_grades(slots_of, toxic, telling)]
-    return fit([(s[telling[s]], np.ones(int(telling[s].sum()), np.float32)) for s in slots_of], grades, ridge=1e-4)
+    return fit([(s[telling[s]], np.ones(int(telling[s].sum()), np.float32)) for s in slots_of], grades, steps=2000, ridge=1e-4)
 
 
 def _telling(slots: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
