@@ -45,10 +45,12 @@ class OrdinalModel:
 
 def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, steps: int = 200, rate: float = 0.5,
         ridge: float = 0.01, least_rows: int = 3) -> OrdinalModel:
-    """Maximum likelihood by full-batch adaptive gradient steps.
+    """Full-batch adaptive gradient steps towards the greatest likelihood of all "grade > k" questions.
 
-    ``rows`` holds slots and values of each text, ``grades`` the probability of each grade (rows x
-    grades), so labels may be uncertain. Slots that fewer than ``least_rows`` texts use get no weight. Without rows, or with one grade only in the labels, the
+    The questions are taken together, not grade by grade: a grade that no text has then leaves two
+    thresholds equal and does no harm. ``rows`` holds slots and values of each text, ``grades`` the
+    probability of each grade (rows x grades), so labels may be uncertain. Slots that fewer than
+    ``least_rows`` texts use get no weight. Without rows, or with one grade only in the labels, the
     model has no weights and thresholds at the labels' frequencies.
     """
     k = grades.shape[1]
@@ -66,19 +68,16 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, steps: in
     used, slots = np.unique(np.concatenate([s[c] for (s, _), c in zip(rows, common, strict=True)]), return_inverse=True)
     values = np.concatenate([v[c] for (_, v), c in zip(rows, common, strict=True)])
     row = np.repeat(np.arange(len(rows), dtype=np.int32), [int(c.sum()) for c in common])
+    above = 1.0 - np.cumsum(grades, axis=1)[:, :-1]
     w, seen_w, seen_t = np.zeros(len(used)), np.full(len(used), 1e-8), np.full(k - 1, 1e-8)
     for _ in range(steps):
         score = np.bincount(row, weights=w[slots] * values, minlength=len(rows))
-        p = sigmoid(score[:, None] - thresholds)
-        upper, lower = np.c_[np.ones(len(rows)), p], np.c_[p, np.zeros(len(rows))]
-        per_grade = grades / np.maximum(upper - lower, 1e-12)
-        by_score = (grades * (1.0 - upper - lower)).sum(axis=1)
-        slope = p * (1 - p)
-        by_threshold = (slope * (per_grade[:, :-1] - per_grade[:, 1:])).mean(axis=0)
-        by_weight = np.bincount(slots, weights=values * by_score[row], minlength=len(used)) / len(rows) - ridge * w
+        short = above - sigmoid(score[:, None] - thresholds)
+        by_threshold = -short.mean(axis=0)
+        by_weight = np.bincount(slots, weights=values * short.sum(axis=1)[row], minlength=len(used)) / len(rows) - ridge * w
         seen_w += by_weight ** 2
         seen_t += by_threshold ** 2
         w += rate * by_weight / np.sqrt(seen_w)
-        thresholds = np.maximum.accumulate(thresholds + rate * by_threshold / np.sqrt(seen_t) + 1e-6 * np.arange(k - 1))
+        thresholds = np.maximum.accumulate(thresholds + rate * by_threshold / np.sqrt(seen_t))
     weights[used] = w
     return OrdinalModel(weights.astype(np.float32), thresholds)

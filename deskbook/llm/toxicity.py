@@ -16,7 +16,7 @@ from deskbook.llm.columns import text_of
 from deskbook.llm.linear import BITS, OrdinalModel, fit, hashed, rows_of
 
 TRAIN_ROWS = 20_000
-GRADE_TERMS = (1, 3, 6)
+GRADE_TERMS = (1, 4, 7)  # one word makes up to three terms
 STRIP = b".,;:!?'\"()[]*%$#&|-"
 
 
