@@ -26,6 +26,7 @@ TABLES = 16
 PROBES = 128
 BLOCK = 4096
 CHUNK = 256
+QUERIES_PER_TASK = 2_000
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
@@ -42,7 +43,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, tables: int = TA
                       .where(F.col("copy") <= k + 1).drop("copy"), "ann-vectors")
     blocks = vectors.count() // (32 * BLOCK) + 1
     index = _in_cells(vectors, tables, 1).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    found = written(_ranked(_search(_in_every_block(_in_cells(queries, tables, probes), blocks), index, k), k), "ann-found")
+    tasks = max(queries.sparkSession.sparkContext.defaultParallelism, queries.count() // QUERIES_PER_TASK)
+    asked = _in_cells(queries.repartition(tasks, "vec_id"), tables, probes)  # few bytes, but much to compute
+    found = written(_ranked(_search(_in_every_block(asked, blocks), index, k), k), "ann-found")
 
     enough = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short = written(queries.join(enough, "vec_id", "left_anti"), "ann-short")
