@@ -132,11 +132,11 @@ def daily_fill_summary(crypto_fills: DataFrame, by: str = "client") -> DataFrame
 
 def daily_trade_activity(crypto_fills: DataFrame) -> DataFrame:
     """Distinct trades, sold (negative) and bought quantity per day, client, account, venue, symbol."""
-    sell = is_sell("side")
+    sell, quantity = is_sell("side"), F.col("quantity").cast("decimal(28,0)")
     return crypto_fills.groupBy("as_of", "client", "account", "endpoint", "symbol").agg(
         F.count_distinct("trade_id").alias("trades"),
-        (-F.coalesce(F.sum(F.when(sell, F.col("quantity"))), F.lit(0)) / F.lit(1e9)).alias("sold"),
-        (F.coalesce(F.sum(F.when(~sell, F.col("quantity"))), F.lit(0)) / F.lit(1e9)).alias("bought"))
+        (-F.coalesce(F.sum(F.when(sell, quantity)), F.lit(0)) / F.lit(1e9)).alias("sold"),
+        (F.coalesce(F.sum(F.when(~sell, quantity)), F.lit(0)) / F.lit(1e9)).alias("bought"))
 
 
 def house_instrument(instruments: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def cumulative_fill_positions(spark: SparkSession, crypto_fills: DataFrame, inst
     first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
     daily = (crypto_fills.where(F.col("as_of") <= last)
              .select(F.greatest("as_of", first).alias("as_of"), "endpoint", "symbol",
-                     signed("side", "quantity").alias("q"))
+                     signed("side", "quantity").cast("decimal(28,0)").alias("q"))
              .groupBy("endpoint", "symbol", "as_of").agg(F.sum("q").alias("q")))
     # Running total over each key's fill days (at most one row per day), then each total is
     # repeated over the days up to the key's next fill day - one pass over the fills, and
