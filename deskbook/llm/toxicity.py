@@ -16,6 +16,7 @@ from deskbook.llm.columns import text_of
 from deskbook.llm.linear import BITS, OrdinalModel, fit, hashed, rows_of
 
 TRAIN_ROWS = 20_000
+LEAST_DOCS = 3
 GRADE_TERMS = (1, 4, 7)  # one word makes up to three terms
 STRIP = b".,;:!?'\"()[]*%$#&|-"
 
@@ -48,13 +49,14 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> O
 
 
 def _telling(slots: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Which terms 3% of the toxic documents hold, five at least, and 20 times the share of the others.
+    """Which terms at least ``LEAST_DOCS`` toxic documents hold, and 20 times the share of the others.
 
-    Only these get weights: the many other words would fit the sample and not new texts."""
+    Only these get weights: the many other words would fit the sample and not new texts. The least
+    number does not grow with the sample, so the terms of a language with few documents count too."""
     uses = np.zeros((2, 1 << BITS))
     for s, t in zip(slots, toxic, strict=True):
         uses[int(t), s] += 1
-    return (uses[1] >= max(5, 0.03 * toxic.sum())) & (uses[1] / max(1, toxic.sum()) > 20 * uses[0] / max(1, (~toxic).sum()))
+    return (uses[1] >= LEAST_DOCS) & (uses[1] / max(1, toxic.sum()) > 20 * uses[0] / max(1, (~toxic).sum()))
 
 
 def _grades(slots: list[np.ndarray], toxic: np.ndarray, telling: np.ndarray) -> np.ndarray:

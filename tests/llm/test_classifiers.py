@@ -41,6 +41,16 @@ def test_toxicity_grades_held_out_documents(spark, odd_texts):
     assert got[1500].expected == 0.0
 
 
+def test_toxicity_of_a_language_with_few_documents(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 40) + (" grumbo" if i % 2 else "") for i in range(800)]  # made-up insults
+    texts += [" ".join(rng.choices(["uno", "dos", "tres", "vez", "casa"], k=30)) + (" zurvik" if i % 2 else "") for i in range(40)]
+    docs = spark.createDataFrame(doc_rows(texts), SCHEMA)
+    model = toxicity.train(docs, spark.createDataFrame([(i, i % 2) for i in range(820)], "doc_id long, toxic int"))
+    got = docs.where("doc_id >= 820").select("doc_id", toxicity.severity(spark, model).alias("s")).collect()
+    assert {r.doc_id: r.s.grade > 0 for r in got} == {i: i % 2 == 1 for i in range(820, 840)}
+
+
 def test_empty_tables(spark, no_documents):
     model = quality.train(no_documents)
     assert no_documents.select(quality.soundness(spark, model)).count() == 0
