@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine with cross-polytope hashing.
 
 A vector is rotated at random (three rounds of random signs and a fast Hadamard transform) and
-hashed to the signed axis it lies nearest to; two such hashes make a bucket. Every vector is
-indexed in several tables. A query looks into the buckets whose axes it is nearest to, not only the
+hashed to the signed axis it lies nearest to; two such hashes make a bucket. Of long vectors only the
+first ``AXES`` rotated components are hashed, a random projection: the number of buckets, and so the
+share of them that a query looks into, does not depend on the length. Every vector is indexed in several tables. A query looks into the buckets whose axes it is nearest to, not only the
 first, and all vectors found are ranked by their exact cosine.
 
 Work is grouped by table and first axis, and large groups are cut into blocks by vector, so no task
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from deskbook.session import written
 
-TABLES = 16
-PROBES = 128
+TABLES = 24
+PROBES = 256
+AXES = 64
 BLOCK = 4096
 CHUNK = 256
 QUERIES_PER_TASK = 2_000
@@ -90,6 +92,7 @@ def _in_cells(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
 
 def _cells(rows: pd.DataFrame, n: int, tables: int, probes: int) -> Iterator[pd.DataFrame]:
     size = 1 << max(0, n - 1).bit_length()
+    signed = 2 * min(size, AXES)
     unit = np.zeros((len(rows), size))
     unit[:, :n] = np.stack(rows["embedding"])
     unit /= np.abs(unit).max(axis=1, keepdims=True)
@@ -97,11 +100,11 @@ def _cells(rows: pd.DataFrame, n: int, tables: int, probes: int) -> Iterator[pd.
     for table in range(tables):
         rng = np.random.default_rng([table, size])
         first, second = _axes(unit, rng), _axes(unit, rng)
-        cell = (n * tables + table) * 2 * size
+        cell = (n * tables + table) * signed
         if probes == 1:
             yield rows.assign(cell=cell + first.argmax(axis=1), axes=list(second.argmax(axis=1)[:, None]))
             continue
-        r = min(2 * size, probes)
+        r = min(signed, probes)
         best_1, best_2 = np.argsort(-first, axis=1)[:, :r], np.argsort(-second, axis=1)[:, :r]
         both = np.take_along_axis(first, best_1, 1)[:, :, None] + np.take_along_axis(second, best_2, 1)[:, None, :]
         for i, sums in enumerate(both.reshape(len(rows), -1)):
@@ -113,7 +116,7 @@ def _cells(rows: pd.DataFrame, n: int, tables: int, probes: int) -> Iterator[pd.
 
 
 def _axes(unit: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """How near each rotated vector is to every signed axis."""
+    """How near each rotated vector is to every signed axis, of the first ``AXES``."""
     x = unit
     for _ in range(3):
         x = x * rng.choice([-1.0, 1.0], x.shape[1])
@@ -123,7 +126,7 @@ def _axes(unit: np.ndarray, rng: np.random.Generator) -> np.ndarray:
             x = np.stack([x[:, :, 0] + x[:, :, 1], x[:, :, 0] - x[:, :, 1]], axis=2).reshape(len(unit), -1)
             half *= 2
         x /= np.sqrt(x.shape[1])
-    return np.concatenate([x, -x], axis=1)
+    return np.concatenate([x[:, :AXES], -x[:, :AXES]], axis=1)
 
 
 def _search(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from deskbook.llm.neighbours import nearest
 
 
@@ -33,6 +34,17 @@ def test_recall_and_exact_scores(spark):
     assert list(got[got.query_id == 3000].sort_values("rank").vec_id) == [0, 3001, 3002, 3003, 3004]
 
 
+@pytest.mark.parametrize(("length", "centres"), [(64, 0), (768, 50)])
+def test_recall_on_unclustered_and_on_long_vectors(spark, length, centres):
+    rng = np.random.default_rng(2)
+    middle = rng.normal(size=(centres, length)) if centres else np.zeros((1, length))
+    data = {i: (middle[i % len(middle)] + rng.normal(size=length)).tolist() for i in range(1500)}
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": list(data), "embedding": list(data.values())}))
+    got = nearest(df.where("vec_id % 31 = 0"), df).toPandas().groupby("query_id")["vec_id"].agg(set)
+    want = full_search(data, [i for i in data if i % 31 == 0], 5)
+    assert sum(len(got[q] & {i for i, _ in near[:5]}) for q, near in want.items()) >= 0.9 * 5 * len(want)
+
+
 def test_few_and_odd_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [0.0, 0.0]), (4, None), (5, [1.0, None]), (6, [float("nan"), 1.0]),
             (7, [float("inf"), 1.0]), (8, [2.0, 0.0]), (9, [-1.0, 0.0]), (None, [1.0, 0.0]), (10, [1.0, 0.0, 0.0]), (1, [1.0, 0.0]), (11, [])]
