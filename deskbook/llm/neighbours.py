@@ -7,7 +7,7 @@ share of them that a query looks into, does not depend on the length. Every vect
 first, and all vectors found are ranked by their exact cosine.
 
 Work is grouped by table and first axis, and large groups are cut into blocks by vector, so no task
-holds more than a block of vectors. Of equal vectors only the k + 1 smallest ids can matter, and
+holds more than a block of vectors. The queries of a group are dealt into parts likewise and scored in chunks. Of equal vectors only the k + 1 smallest ids can matter, and
 only those are indexed. Queries that found fewer than k vectors are searched exactly.
 """
 
@@ -29,6 +29,8 @@ AXES = 64
 BLOCK = 4096
 CHUNK = 256
 QUERIES_PER_TASK = 2_000
+QUERY_PART = 100_000
+CELLS_AT_ONCE = 1 << 22  # numbers in the largest matrix of a task
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
@@ -45,9 +47,10 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, tables: int = TA
                       .where(F.col("copy") <= k + 1).drop("copy"), "ann-vectors")
     blocks = vectors.count() // (32 * BLOCK) + 1
     index = _in_cells(vectors, tables, 1).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    tasks = max(queries.sparkSession.sparkContext.defaultParallelism, queries.count() // QUERIES_PER_TASK)
+    n = queries.count()
+    tasks, parts = max(queries.sparkSession.sparkContext.defaultParallelism, n // QUERIES_PER_TASK), n // QUERY_PART + 1
     asked = _in_cells(queries.repartition(tasks, "vec_id"), tables, probes)  # few bytes, but much to compute
-    found = written(_ranked(_search(_in_every_block(asked, blocks), index, k), k), "ann-found")
+    found = written(_ranked(_search(_in_every_block(asked, blocks), index, k, parts), k), "ann-found")
 
     enough = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short = written(queries.join(enough, "vec_id", "left_anti"), "ann-short")
@@ -56,7 +59,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, tables: int = TA
     whole = {"cell": F.size("embedding"), "axes": F.array(F.lit(0))}  # one bucket for all: an exact search
     blocks = vectors.count() // BLOCK + 1
     exact = _search(_in_every_block(short.withColumns(whole), blocks),
-                    vectors.withColumns(whole).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), k)
+                    vectors.withColumns(whole).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), k, parts)
     return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(_ranked(exact, k))
 
 
@@ -129,23 +132,41 @@ def _axes(unit: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return np.concatenate([x[:, :AXES], -x[:, :AXES]], axis=1)
 
 
-def _search(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """The best k candidates of each query within each cell and block, and those tied with them."""
+def _best(q: np.ndarray, v: np.ndarray, allowed: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of q and v with their cosine: the k best allowed pairs of each query, ties by smaller id."""
+    q_norm, v_norm = np.sqrt((q * q).sum(axis=1)), np.sqrt((v * v).sum(axis=1))
+    near = np.where(allowed, q @ v.T / q_norm[:, None] / v_norm, -np.inf)
+    limit = np.partition(near, -k, axis=1)[:, -k] if len(v) > k else np.full(len(q), -2.0)
+    i, j = np.nonzero((near >= limit[:, None] - 1e-12) & (near > -np.inf))
+    score, step = np.empty(len(i)), max(1, CELLS_AT_ONCE // q.shape[1])
+    for at in range(0, len(i), step):  # the same sum wherever a pair meets
+        a, b = i[at:at + step], j[at:at + step]
+        score[at:at + step] = (q[a] * v[b]).sum(axis=1) / (q_norm[a] * v_norm[b])
+    order = np.lexsort((ids[j], -score, i))
+    i, j, score = i[order], j[order], score[order]
+    first = np.arange(len(i)) - np.searchsorted(i, i) < k
+    return i[first], j[first], score[first]
+
+
+def _search(queries: DataFrame, index: DataFrame, k: int, parts: int) -> DataFrame:
+    """The best k candidates of each query within each cell and block."""
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(held):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         axis = np.array([a[0] for a in held["axes"]])
-        looked = np.zeros((len(asked), axis.max() + 1), bool)
-        for i, axes in enumerate(asked["axes"]):
-            looked[i, axes[axes < looked.shape[1]]] = True
-        q, v = np.stack(asked["embedding"]).astype(float), np.stack(held["embedding"]).astype(float)
-        q_norm, v_norm = np.sqrt((q * q).sum(axis=1)), np.sqrt((v * v).sum(axis=1))
-        own = asked["vec_id"].to_numpy()[:, None] == held["vec_id"].to_numpy()
-        near = np.where(looked[:, axis] & ~own, q @ v.T / q_norm[:, None] / v_norm, -np.inf)
-        limit = np.partition(near, -k, axis=1)[:, -k] if len(held) > k else np.full(len(asked), -2.0)
-        i, j = np.nonzero((near >= limit[:, None] - 1e-12) & (near > -np.inf))
-        score = (q[i] * v[j]).sum(axis=1) / (q_norm[i] * v_norm[j])  # the same sum wherever a pair meets
-        return pd.DataFrame({"query_id": asked["vec_id"].to_numpy()[i], "vec_id": held["vec_id"].to_numpy()[j], "score": score})
-
-    keys = ["cell", "block"]
+        v, ids = np.stack(held["embedding"]).astype(float), held["vec_id"].to_numpy()
+        out, rows = [], max(1, CELLS_AT_ONCE // len(held))
+        for start in range(0, len(asked), rows):
+            some = asked.iloc[start:start + rows]
+            looked = np.zeros((len(some), axis.max() + 1), bool)
+            for i, axes in enumerate(some["axes"]):
+                looked[i, axes[axes < looked.shape[1]]] = True
+            names = some["vec_id"].to_numpy()
+            i, j, score = _best(np.stack(some["embedding"]).astype(float), v, looked[:, axis] & (names[:, None] != ids), ids, k)
+            out.append(pd.DataFrame({"query_id": names[i], "vec_id": ids[j], "score": score}))
+        return pd.concat(out)
+
+    keys = ["cell", "block", "part"]
+    queries = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+    index = index.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     return queries.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from deskbook.llm import neighbours
 from deskbook.llm.neighbours import nearest
 
 
@@ -54,3 +55,14 @@ def test_few_and_odd_vectors(spark):
         got.setdefault(r.query_id, []).append(r.vec_id)
     assert got == {1: [8, 2, 9], 2: [1, 8, 9], 8: [1, 2, 9], 9: [2, 1, 8]}
     assert nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_many_queries_of_one_cell_are_scored_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_PART", 70)
+    rows = [(i, [1.0, i / 1000]) for i in range(200)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest(df, df, k=2, tables=1).toPandas().groupby("query_id")["vec_id"].agg(set)
+    assert all(got[i] == {i - 1, i + 1} for i in range(2, 199))
+    q = np.ones((3, 2))
+    i, j, _ = neighbours._best(q, np.ones((500, 2)), np.ones((3, 500), bool), np.arange(500)[::-1], 2)
+    assert list(i) == [0, 0, 1, 1, 2, 2] and list(j) == [499, 498] * 3
