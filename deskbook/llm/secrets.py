@@ -26,8 +26,10 @@ WINDOW = 20
 # Character class of a candidate: bits per character from which a window counts as random.
 CLASS_LIMITS = (
     (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", 3.0),
+    (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", 3.0),
     (r"^(?=.*[0-9])(?=.*[A-Za-z])", 3.6),
     (r"^(?=.*[a-z][A-Z])(?=.*[A-Z][a-z])", 4.0),
+    (r"^([a-z]+|[A-Z]+)$", 3.65),  # long compound words stay below
 )
 ALLOWED = r"(?i)example|sample|dummy|placeholder|changeme|abcdef|012345|(.)\1{7}"
 
