@@ -3,8 +3,8 @@
 Known shapes are a value assigned to a telling name, cloud access key ids and long hexadecimal
 strings. Beyond them, long unbroken strings are scanned with a sliding window: the Shannon entropy
 of the characters inside it is kept up to date from the one that enters and the one that leaves,
-and windows above the limit of the string's character class are reported. An allow-list silences
-placeholders.
+and windows above the limit of the string's character class are reported. Known shapes and the
+placeholders of an allow-list are cut out first, and what is left of the string is scanned.
 
 Only texts that hold a candidate pay for more than one regular-expression test per kind.
 """
@@ -31,7 +31,7 @@ CLASS_LIMITS = (
     (r"^(?=.*[a-z][A-Z])(?=.*[A-Z][a-z])", 4.0),
     (r"^([a-z]+|[A-Z]+)$", 3.65),  # long compound words stay below
 )
-ALLOWED = r"(?i)example|sample|dummy|placeholder|changeme|abcdef|012345|(.)\1{7}"
+ALLOWED = r"(?i)[a-z0-9+/]{0,33}examplekey|example|sample|dummy|placeholder|changeme|abcdef|012345|(.)\1{7}"
 
 
 def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
@@ -40,17 +40,16 @@ def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
     Positions count code points, the end is exclusive, and spans are sorted by start, then kind
     (an index into KINDS). Every input row gives one result row; null and empty texts have no
     spans. The allow-list applies to strings reported for their entropy alone, never to known
-    shapes. Random-looking strings inside a known shape are not reported again.
+    shapes, and silences only the part that it matches. Random-looking strings inside a known
+    shape are not reported again, but those beside it are.
     """
     text = F.col("text")
     known = F.concat(_matches(text, ASSIGN, 0, 1, 8), _matches(text, ACCESS, 1, 0, 16, r"AKIA[A-Z0-9]{12}"),
                      _matches(text, HEX, 2, 0, 32, r"[0-9a-f]{32}"))
-    random = F.when(text.rlike(CANDIDATE), F.filter(_candidates(text, allowed), lambda s: s["end"] > s["start"])) \
+    random = F.when(text.rlike(CANDIDATE), F.filter(_candidates(text, F.col("known"), allowed), lambda s: s["end"] > s["start"])) \
         .otherwise(_none())
-    return docs.select("doc_id", text_of().alias("text")) \
-        .select("doc_id", known.alias("known"), random.alias("random")) \
-        .select("doc_id", F.array_sort(F.concat("known", F.filter("random", lambda r: ~F.exists(
-            "known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))))).alias("spans"))
+    return docs.select("doc_id", text_of().alias("text")).select("doc_id", "text", known.alias("known")) \
+        .select("doc_id", F.array_sort(F.concat("known", random)).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
@@ -90,16 +89,32 @@ def _matches(text: Column, pattern: str, kind: int, group: int, shortest: int, t
     return F.when(text.rlike(test or pattern), spans).otherwise(_none())
 
 
-def _candidates(text: Column, allowed: str) -> Column:
+def _candidates(text: Column, known: Column, allowed: str) -> Column:
     """For every candidate string, the span of its random-looking windows; empty if there is none."""
+    def blanked(string: Column, spans: Column, offset: Column) -> Column:
+        def blank(a: Column, s: Column) -> Column:
+            start, end = F.greatest(s["start"] - offset, F.lit(0)), F.least(s["end"] - offset, F.length(a))
+            return F.concat(F.substring(a, F.lit(1), start), F.repeat(F.lit(" "), end - start), F.substring(a, end + 1, F.length(a)))
+        return F.aggregate(spans, string, blank)
+
+    def pieces(m: Column) -> Column:
+        end = m["start"] + F.length(m["found"])
+        touching = F.filter(known, lambda k: (k["start"] < end) & (m["start"] < k["end"]))
+        silent = F.when(m["found"].rlike(allowed), F.transform(
+            _located(m["found"], allowed), lambda a: _span(m["start"] + a["start"], 3, m["start"] + a["start"] + F.length(a["found"])))) \
+            .otherwise(_none())
+        cuts = F.concat(touching, silent)
+        return let(cuts, lambda c: F.when(F.size(c) == 0, F.array(F.struct(m["start"].alias("start"), m["found"].alias("found")))).otherwise(
+            let(blanked(m["found"], c, m["start"]), lambda rest: F.transform(_located(rest, CANDIDATE), lambda p: F.struct(
+                (m["start"] + p["start"]).alias("start"), p["found"].alias("found"))))))
+
     def judged(m: Column) -> Column:
         limit = F.lit(None).cast("double")
         for shape, bits in reversed(CLASS_LIMITS):
             limit = F.when(m["found"].rlike(shape), F.lit(bits)).otherwise(limit)
-        limit = F.when(~m["found"].rlike(allowed), limit)
         hot = let(limit, lambda bits: F.when(bits.isNotNull(), _hot_range(m["found"], bits)))
         return let(hot, lambda h: _span(m["start"] + F.coalesce(h["first"], F.lit(0)), 3, m["start"] + F.coalesce(h["last"], F.lit(0))))
-    return F.transform(_located(text, CANDIDATE), judged)
+    return F.transform(F.flatten(F.transform(_located(text, CANDIDATE), pieces)), judged)
 
 
 def _hot_range(string: Column, bits: Column) -> Column:
