@@ -22,6 +22,7 @@ from deskbook.llm.linear import OrdinalModel, fit, hashed, rows_of
 from deskbook.session import written
 
 TRAIN_ROWS = 20_000
+BLOCK = 2_000  # words; a longer text repeats more words whatever it says
 JUNK, SOUND, ABSTAIN = "0", "1", "-"
 # The part of a word that is neither a lower-case letter nor beyond ASCII; capitals and digits by kind.
 SHAPE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", b"A" * 26 + b"0" * 10)
@@ -40,6 +41,7 @@ def shares(text: str) -> tuple[dict[str, float], Counter]:
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
     n = len(words)
+    blocks = [words[i:i + BLOCK] for i in range(0, n, BLOCK)]
     shapes = Counter(data.translate(SHAPE, PLAIN).split())
     odd = sum(c for s, c in shapes.items() if s.strip(PUNCTUATION).strip(b"A0"))
     letterless = sum(1 for w in words if not w.translate(None, SIGNS))
@@ -47,7 +49,7 @@ def shares(text: str) -> tuple[dict[str, float], Counter]:
     symbols = sum(len(s.translate(None, PUNCTUATION + b"A0")) * c for s, c in shapes.items())
     return {
         "repeated": sum(map(bytes.__eq__, words, words[1:])) / n,
-        "few_distinct": 1.0 - len(set(words[:2000])) / min(n, 2000) if n >= 20 else 0.0,
+        "few_distinct": max(1.0 - len(set(b)) / len(b) for b in blocks) if n >= 20 else 0.0,
         "capitals": capitals / max(1, len(text)), "shouted": sum(c for s, c in shapes.items() if s.count(b"A") > 1) / n,
         "symbols": symbols / len(data), "marked": odd / n, "letterless": letterless / n,
     }, shapes

@@ -21,6 +21,14 @@ def test_quality_separates_junk_without_labels(spark, odd_texts):
     assert sum(scores[n + 600 + i] < 0.5 for i in range(160)) >= 157
 
 
+def test_repetition_counts_wherever_it_stands():
+    rng = random.Random(5)
+    start = " ".join(f"{prose(rng, 1)}{i % 1500}" for i in range(2000))
+    found, _ = quality.shares(start + " one phrase again and again" * 2000)
+    assert quality.votes(found)[1] == quality.JUNK
+    assert quality.votes(quality.shares(start + " " + start)[0])[1] != quality.JUNK
+
+
 def test_toxicity_grades_held_out_documents(spark, odd_texts):
     rng = random.Random(6)
     insults = ["grumbo", "snarfle", "blatzen", "vorpid"]  # made-up insults
