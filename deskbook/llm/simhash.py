@@ -94,29 +94,32 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
 
     Every input row gives one row. A document linked to nothing is its own component. Null and
     empty texts share the fingerprint 0 and are linked like any others; a null doc_id never names
-    a component unless all its members have none. Returns doc_id, text_key, fingerprint, component_id.
+    a component unless all its members have none. Returns doc_id, text_key, fingerprint, component_id
+    and component_key, the text_key of the document that names the component.
     """
     prints = written(fingerprints(docs, shingle), "simhash")
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    first = prints.groupBy("fingerprint").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"))
     first = written(first, "simhash-distinct")
     roots = connected_components(links(first.select("fingerprint"), max_bits))
     groups = first.join(roots, F.col("fingerprint") == F.col("node"), "left") \
         .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
-    members = written(groups.join(smallest, "root").select("fingerprint", "component_id"), "simhash-groups")
-    return prints.join(members, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+    smallest = groups.groupBy("root").agg(F.min("first").alias("best"))
+    members = written(groups.join(smallest, "root").select(
+        "fingerprint", F.col("best.doc_id").alias("component_id"), F.col("best.text_key").alias("component_key")), "simhash-groups")
+    return prints.join(members, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id", "component_key")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents with the smallest doc_id of every group of near-duplicates, with all their columns.
+    """The document with the smallest doc_id of every group of near-duplicates, with all its columns.
 
-    Rows repeated with the same id and text become one. Documents without an id go if they
-    duplicate one that has an id, and stay otherwise.
+    Documents without an id come last, and among equal ids a hash of the text decides. Rows
+    repeated with the same id and text become one.
     """
     groups = written(near_duplicates(docs, shingle, max_bits), "simhash-members")
-    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = without(docs, others)
-    repeated = groups.join(others, ["doc_id", "text_key"], "left_anti").groupBy("doc_id", "text_key").count().where("count > 1")
+    first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("component_key"))
+    kept = without(docs, groups.where(~first))
+    repeated = groups.where(first).groupBy("doc_id", "text_key").count().where("count > 1")
     repeated = written(repeated.drop("count"), "simhash-repeated")
     if repeated.isEmpty():
         return kept

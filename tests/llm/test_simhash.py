@@ -4,7 +4,7 @@ import random
 
 import xxhash
 from deskbook.llm.components import connected_components
-from deskbook.llm.simhash import near_duplicates, segment_masks
+from deskbook.llm.simhash import near_duplicates, one_of_each, segment_masks
 from llm.conftest import SCHEMA, doc_rows, prose
 
 
@@ -57,6 +57,15 @@ def test_same_groups_as_all_pairs(spark, odd_texts):
     assert {r.doc_id: r.component_id for r in got} == groups_of(range(len(want)), linked)
 
 
+def test_one_of_each_with_shared_and_missing_ids(spark):
+    rng = random.Random(12)
+    first, second, third = (prose(rng, 200) for _ in range(3))
+    rows = [(1, first), (1, first.replace(" ", "  ")), (None, second), (None, second.replace(" ", "  ")), (None, second),
+            (1, third), (None, third)]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, " ".join(r.text.split())) for r in kept) == sorted([(1, first), (0, second), (1, third)])
+
+
 def test_empty_table(no_documents):
     assert near_duplicates(no_documents).count() == 0
 
