@@ -62,6 +62,8 @@ def edits(rows: DataFrame) -> DataFrame:
 def repaired(rows: DataFrame, edited: DataFrame) -> DataFrame:
     """The turns of the repaired conversations: conv_id, place, role and text. Inserted turns have an empty text."""
     steps = edited.select("conv_id", F.posexplode("steps").alias("place", "s")).select("conv_id", "place", "s.*").where("edit != 'D'")
+    no_row = -1 - F.shiftrightunsigned(F.xxhash64("conv_id", "place"), 1)  # else all inserted turns meet in one task
+    steps = steps.withColumn("row", F.coalesce("row", no_row))
     return steps.join(rows.select("row", F.col("role").alias("_role"), "text"), "row", "left").select(
         "conv_id", "place", F.coalesce("role", "_role").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
 
