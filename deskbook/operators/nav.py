@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import endpoint_from_account, text_before_dash, upper_trim
@@ -55,22 +56,78 @@ def _in_scope(eod_balances: DataFrame, accounts: DataFrame, scopes: Sequence[str
     return _labelled(eod_balances, accounts).where(F.col("_scope").isin(list(scopes))).drop("_scope")
 
 
+class BalanceRule(NamedTuple):
+    """Drops balances whose account starts with ``prefix``, whose type is among ``types`` (or is not,
+    if ``negate``) and whose sign fits: 'any', 'negative' or 'non_negative'. Texts are compared exactly.
+
+    Rules of the stage 'before' see the account as stored, those of the stage 'after' its new name."""
+
+    rule_no: int
+    stage: str
+    prefix: str
+    types: tuple[str, ...]
+    negate: bool = False
+    sign: str = "any"
+
+    def matches(self, account: str, balance_type: str = "balance_type", balance: str = "balance") -> Column:
+        listed = F.col(balance_type).isin(list(self.types))
+        sign = {"any": F.lit(True), "negative": F.col(balance) < 0, "non_negative": F.col(balance) >= 0}[self.sign]
+        return F.startswith(F.col(account), F.lit(self.prefix)) & (~listed if self.negate else listed) & sign
+
+
+ASSET_RULES = (
+    BalanceRule(1, "before", "ARB-", ("Margin Loan", "Unrealized")),
+    BalanceRule(2, "after", "", ("Unrealized",), negate=True, sign="negative"),
+)
+
+
+def custody_names(accounts: DataFrame, custody_type: str = "Custody") -> DataFrame:
+    """(account, new_name) of the custody accounts, which are reported under their venue's name."""
+    return (account_dim(accounts).where((F.col("account_type") == custody_type) & F.col("endpoint").isNotNull())
+            .select("account", F.trim("endpoint").alias("new_name")))
+
+
+def apply_balance_rules(balances: DataFrame, renames: DataFrame, rules: Sequence[BalanceRule] = ASSET_RULES) -> DataFrame:
+    """Rename accounts once and add ``dropped_by``: the first rule that drops the row, NULL if it stays.
+
+    Rules of the stage 'before' come first, then those of the stage 'after', each by number. All of
+    them are one expression over the row. ``renames`` has one (account, new_name) per account."""
+    if {rule.stage for rule in rules} - {"before", "after"}:
+        raise ValueError("a rule's stage is 'before' or 'after'")
+    ordered = sorted(rules, key=lambda r: (r.stage == "after", r.rule_no))
+    hits = [F.when(r.matches("account" if r.stage == "before" else "_name"), F.lit(r.rule_no)) for r in ordered]
+    named = balances.join(renames.select("account", F.col("new_name").alias("_name")), "account", "left") \
+        .withColumn("_name", F.coalesce("_name", "account"))
+    return (named.withColumn("dropped_by", F.coalesce(*hits, F.lit(None).cast("int")))
+            .withColumn("account", F.col("_name")).drop("_name"))
+
+
+def reportable_assets(eod_balances: DataFrame, accounts: DataFrame, max_age_seconds: int = MAX_ASSET_AGE_SECONDS) -> DataFrame:
+    """Non-zero balances of asset accounts, without swaps, captured at most so long after midnight."""
+    return (_in_scope(eod_balances, accounts, ASSET_SCOPES)
+            .where(~F.col("currency").contains("SWAP"))
+            .where(F.coalesce(F.col("seconds_from_midnight") <= max_age_seconds, F.lit(False))))
+
+
 def valued_assets(eod_balances: DataFrame, accounts: DataFrame, marks: DataFrame,
                   max_age_seconds: int = MAX_ASSET_AGE_SECONDS,
                   dropped_types: Sequence[str] = ("Margin Loan",),
-                  consolidated_types: Sequence[str] = ("Custody",)) -> DataFrame:
+                  consolidated_types: Sequence[str] = ("Custody",),
+                  rules: Sequence[BalanceRule] | None = None) -> DataFrame:
     """Asset rows valued in USD.
 
     In scope: accounts with scope asset or both, currency without 'SWAP', captured at most
     ``max_age_seconds`` after midnight. Dropped: listed balance types, and negative rows
     that are not unrealized P&L. Rows of consolidated account types (custody) are summed
-    per (as_of, account, currency, balance_type, captured_at); others pass through.
+    per (as_of, account, currency, balance_type, captured_at); others pass through. With
+    ``rules``, those decide what drops instead, and custody accounts take their venue's name.
     """
-    nz = _in_scope(eod_balances, accounts, ASSET_SCOPES)
-    kept = (nz.where(~F.col("currency").contains("SWAP"))
-            .where(F.coalesce(F.col("seconds_from_midnight") <= max_age_seconds, F.lit(False)))
-            .where(~F.col("balance_type").isin(list(dropped_types)))
-            .where((F.col("balance") >= 0) | (F.lower("balance_type") == "unrealized")))
+    kept = reportable_assets(eod_balances, accounts, max_age_seconds)
+    if rules is None:
+        kept = (kept.where(~F.col("balance_type").isin(list(dropped_types)))
+                .where((F.col("balance") >= 0) | (F.lower("balance_type") == "unrealized")))
+    else:
+        kept = apply_balance_rules(kept, custody_names(accounts), rules).where("dropped_by IS NULL").drop("dropped_by")
     valued = mark_to_market(kept, marks).withColumn("balance", F.col("balance").cast("decimal(38,9)"))
     keys = ["as_of", "account", "currency", "balance_type", "captured_at"]
     cols = [*keys, "balance", "mark", "notional"]

@@ -14,14 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskbook.functions.columns import is_sell, signed, upper_trim, utc_midnight
+from deskbook.functions.columns import is_sell, signed, upper_trim, utc_date, utc_midnight
 from deskbook.operators.pointintime import pick_min
+from deskbook.operators.ranks import order_statistics
 
 PRODUCTS = ("spot", "perp", "future", "basis")
 LEDGER_TYPES = {
     "balance": "BALANCE", "pnl": "PNL", "fee": "FEE", "delta_offset": "DELTA_OFFSET",
     "funding": "FUNDING", "qty_x_price": "QTY_X_PRICE", "qty_div_price": "QTY_DIV_PRICE",
 }
+# Endpoints whose ledger groups are reported even when the account holds no balance.
+LISTED_ENDPOINTS = ("FEE", "FUND", "LEND", "REBATE", "REWARD", "YIELD", "HXF")
 POSITION_KEYS = ["as_of", "client", "endpoint", "account", "symbol", "product"]
 DEC = "decimal(38,9)"
 
@@ -174,20 +177,21 @@ def cumulative_fill_positions(spark: SparkSession, crypto_fills: DataFrame, inst
             .select("as_of", "endpoint", "symbol", "net_quantity", "mark"))
 
 
-def ledger_pivot(ledger: DataFrame, listed_endpoints: Sequence[str] = (), live_only: bool = True) -> DataFrame:
+def ledger_columns(ledger: DataFrame) -> DataFrame:
     """One row per (as_of, client, endpoint, account, symbol, product) with a column per entry
-    type (NULL when absent). With ``live_only`` a group is kept when its account has a
-    BALANCE row that day or its endpoint is listed, and |balance| > 1e-8."""
-    piv = ledger.groupBy(*POSITION_KEYS).agg(
+    type, NULL when the type is absent."""
+    return ledger.groupBy(*POSITION_KEYS).agg(
         *[F.sum(F.when(F.col("entry_type") == t, F.col("value"))).cast(DEC).alias(c) for c, t in LEDGER_TYPES.items()])
-    if not live_only:
-        return piv
-    live = (ledger.where(F.col("entry_type") == "BALANCE").select("as_of", "account").distinct()
+
+
+def ledger_pivot(ledger: DataFrame, eod_balances: DataFrame, listed_endpoints: Sequence[str] = LISTED_ENDPOINTS) -> DataFrame:
+    """Ledger groups with |balance| > 1e-8 whose account holds a non-zero end-of-day balance on
+    that date, or whose endpoint is listed: those book fees, funding and the like without one."""
+    live = (eod_balances.where(F.col("balance") != 0).select("as_of", "account").distinct()
             .withColumn("_live", F.lit(True)))
-    flagged = piv.join(live, ["as_of", "account"], "left")
-    listed = F.col("endpoint").isin(list(listed_endpoints)) if listed_endpoints else F.lit(False)
-    keep = (F.coalesce("_live", F.lit(False)) | listed) & F.coalesce(F.abs("balance") > F.lit(1e-8), F.lit(False))
-    return flagged.where(keep).select(*POSITION_KEYS, *LEDGER_TYPES)
+    material = ledger_columns(ledger).where(F.abs("balance") > F.lit(1e-8))
+    keep = F.col("_live").isNotNull() | F.coalesce(F.col("endpoint").isin(list(listed_endpoints)), F.lit(False))
+    return material.join(live, ["as_of", "account"], "left").where(keep).select(*POSITION_KEYS, *LEDGER_TYPES)
 
 
 def underlying_of(position_col: str = "currency_position", settlement_col: str = "currency_settlement"):
@@ -261,7 +265,7 @@ def enriched_ledger(ledger: DataFrame, crypto_fills: DataFrame, instruments: Dat
     then its root symbol, then the ledger product. ``notional = coalesce(mean close, 1) *
     balance``. Missing balances, balances up to 1e-8 and instruments expired before the day
     drop out. Each side is aggregated to its join key before joining."""
-    piv = ledger_pivot(ledger, live_only=False).where(F.abs("balance") > F.lit(1e-8))
+    piv = ledger_columns(ledger).where(F.abs("balance") > F.lit(1e-8))
     act = daily_trade_activity(crypto_fills)
     inst = house_instrument(instruments).select(
         "endpoint", "symbol", "instrument_type", "expiration_time", "contract_size", "currency_position",
@@ -285,3 +289,58 @@ def approx_distinct_activity(crypto_fills: DataFrame, rsd: float = 0.02) -> Data
         F.approx_count_distinct(F.trim("client"), rsd).alias("clients"),
         F.approx_count_distinct("account", rsd).alias("accounts"),
         F.approx_count_distinct("trade_id", rsd).alias("trades"))
+
+
+def _records(crypto_fills: DataFrame) -> DataFrame:
+    """Fills with the fields in which two records of a trade must agree, as one struct."""
+    sign = F.when(is_sell("side"), F.lit(-1)).otherwise(F.lit(1))
+    return crypto_fills.withColumn("_record", F.struct("account", "symbol", sign.alias("sign"), "quantity", "price"))
+
+
+def reconciled_trades(crypto_fills: DataFrame) -> DataFrame:
+    """One row per trade over its live and backfill records: first date, which sides recorded it,
+    whether all records agree, the number of records, and their notional beyond the largest one.
+
+    Smallest and greatest record are equal only if all are, so one aggregate with partial sums
+    finds the conflicts, however often a trade is repeated."""
+    notional = F.abs(F.col("quantity") / F.lit(1e9) * F.col("price"))
+    live = F.coalesce(F.col("origin") == "live", F.lit(False))
+    return _records(crypto_fills).groupBy("trade_id").agg(
+        F.min("as_of").alias("as_of"), F.max(live).alias("live"), F.max(~live).alias("backfill"),
+        F.min("_record").eqNullSafe(F.max("_record")).alias("agrees"), F.count(F.lit(1)).alias("records"),
+        (F.sum(notional) - F.max(notional)).alias("extra_notional"))
+
+
+def fill_origin_reconciliation(crypto_fills: DataFrame) -> DataFrame:
+    """Per date: trades recorded live only, backfilled only, and on both sides in agreement or
+    not, and how much a summary that counts every record overstates."""
+    both = F.col("live") & F.col("backfill")
+    return reconciled_trades(crypto_fills).groupBy("as_of").agg(
+        F.count(F.lit(1)).alias("trades"), F.count_if(~F.col("backfill")).alias("live_only"),
+        F.count_if(~F.col("live")).alias("backfill_only"), F.count_if(both & F.col("agrees")).alias("agreeing"),
+        F.count_if(both & ~F.col("agrees")).alias("conflicting"),
+        (F.sum("records") - F.count(F.lit(1))).alias("extra_rows"),
+        F.coalesce(F.sum("extra_notional"), F.lit(0.0)).alias("extra_notional"))
+
+
+def conflicting_fill_records(crypto_fills: DataFrame) -> DataFrame:
+    """Every distinct record of the trades whose live and backfill records disagree."""
+    conflicts = reconciled_trades(crypto_fills).where("live AND backfill AND NOT agrees").select("trade_id")
+    return crypto_fills.join(conflicts, "trade_id", "left_semi").distinct()
+
+
+def fill_price_outliers(spark: SparkSession, crypto_fills: DataFrame, ticks: DataFrame, low: int = 1, high: int = 99) -> DataFrame:
+    """Fills priced outside the band between two percentiles of the day's last-trade prices.
+
+    The band belongs to the upper-cased symbol and the UTC date. Of n prices in rising order, the
+    percentile p is number ceil(p * n / 100). Repeated ticks and repeated fill rows count once."""
+    keys = ["symbol", "day"]
+    prices = (ticks.where(F.col("kind") == "last").dropDuplicates(["tick_id"])
+              .select(F.upper("symbol").alias("symbol"), utc_date("ts").alias("day"), "price"))
+    ranks = {name: F.ceil(F.col("n") * p / 100) for name, p in (("low", low), ("high", high))}
+    bands = order_statistics(prices, keys, "price", ranks).withColumnRenamed("n", "ticks")
+    fills = (crypto_fills.dropDuplicates(["trade_id", "origin"])
+             .select("trade_id", "origin", "ts", F.upper("symbol").alias("symbol"), "price", utc_date("ts").alias("day")))
+    reason = F.when(F.col("price") < F.col("low"), "below").when(F.col("price") > F.col("high"), "above")
+    return fills.join(bands, keys).withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "trade_id", "origin", "ts", "symbol", "price", "low", "high", "ticks", "reason")

@@ -446,3 +446,22 @@ def full_nav_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete daily net asset value: exchanges, cash, wallets, collateral, loans and the managed book."""
     t = Tables(spark, data_dir)
     return _full_statement(spark, t, *book_days(t))
+
+
+def balance_rule_trace(spark: SparkSession, data_dir: str, rules=nav.ASSET_RULES, renames: DataFrame | None = None) -> DataFrame:
+    """Which rule keeps each asset balance out of the report, if any."""
+    t = Tables(spark, data_dir)
+    renames = nav.custody_names(t.accounts) if renames is None else renames
+    traced = nav.apply_balance_rules(nav.reportable_assets(t.eod_balances, t.accounts), renames, rules)
+    return mk.mark_to_market(traced, _marks(spark, t)).select("balance_id", "as_of", "account", "dropped_by", "notional")
+
+
+BALANCE_RULE_TRACE_SQL = f"""
+WITH {MERGED_MARKS_CTE}, {ACCOUNT_DIM_CTE}, {NONZERO_CTE}
+SELECT n.balance_id, n.as_of, CASE WHEN a.account_type = 'Custody' THEN coalesce(trim(a.endpoint), n.account) ELSE n.account END AS account,
+       CASE WHEN starts_with(n.account, 'ARB-') AND n.balance_type IN ('Margin Loan', 'Unrealized') THEN 1
+            WHEN n.balance_type <> 'Unrealized' AND n.balance < 0 THEN 2 END AS dropped_by,
+       CAST(n.balance AS DOUBLE) * coalesce(m.mark, 0.0) AS notional
+FROM nz n JOIN acc a ON a.account = n.account AND a.scope IN ('asset', 'both')
+LEFT JOIN merged m ON m.as_of = n.as_of AND m.currency = n.currency
+WHERE n.currency NOT LIKE '%SWAP%' AND coalesce(n.seconds_from_midnight <= 79259, false)"""

@@ -237,9 +237,10 @@ FROM net n LEFT JOIN inst i ON i.endpoint = n.endpoint AND i.symbol = n.symbol
 LEFT JOIN merged m ON m.as_of = n.as_of AND m.currency = i.currency"""
 
 
-def ledger_pivot(spark: SparkSession, data_dir: str, listed_endpoints=()) -> DataFrame:
-    """The key/value ledger with one column per entry type, for live accounts."""
-    return tr.ledger_pivot(Tables(spark, data_dir).ledger, listed_endpoints)
+def ledger_pivot(spark: SparkSession, data_dir: str, listed_endpoints=tr.LISTED_ENDPOINTS) -> DataFrame:
+    """The key/value ledger with one column per entry type, for live accounts and listed endpoints."""
+    t = Tables(spark, data_dir)
+    return tr.ledger_pivot(t.ledger, t.eod_balances, listed_endpoints)
 
 
 LEDGER_PIVOT_SQL = """
@@ -254,8 +255,9 @@ WITH p AS (
     CAST(sum(CASE WHEN entry_type = 'QTY_DIV_PRICE' THEN value END) AS DECIMAL(38,9)) AS qty_div_price
   FROM ledger GROUP BY as_of, client, endpoint, account, symbol, product)
 SELECT * FROM p
-WHERE EXISTS (SELECT 1 FROM ledger l WHERE l.entry_type = 'BALANCE' AND l.as_of = p.as_of AND l.account = p.account)
-  AND abs(balance) > 1e-8"""
+WHERE abs(balance) > 1e-8
+  AND (EXISTS (SELECT 1 FROM eod_balances e WHERE e.balance <> 0 AND e.as_of = p.as_of AND e.account = p.account)
+       OR endpoint IN ('FEE', 'FUND', 'LEND', 'REBATE', 'REWARD', 'YIELD', 'HXF'))"""
 
 
 def eod_positions(spark: SparkSession, data_dir: str, kind: str = "all") -> DataFrame:
@@ -348,3 +350,56 @@ WITH f AS (SELECT as_of, account, symbol, price,
 SELECT as_of, account, symbol, sum(q)::DOUBLE / 1e9 AS quantity, sum(q / 1e9 * price) AS notional,
        sum(q / 1e9 * price) / (sum(q)::DOUBLE / 1e9) AS avg_price
 FROM f GROUP BY as_of, account, symbol HAVING sum(q) <> 0"""
+
+
+def fill_origin_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live against backfill records of crypto trades per day, and what counting both overstates."""
+    return tr.fill_origin_reconciliation(Tables(spark, data_dir).crypto_fills)
+
+
+TRADES_CTE = """
+r AS (SELECT *, abs(CAST(quantity AS DOUBLE) / 1e9 * price) AS notional,
+             CASE WHEN upper(side) = 'S' THEN -1 ELSE 1 END AS sign FROM crypto_fills),
+v AS (SELECT trade_id, count(*) AS versions
+      FROM (SELECT DISTINCT trade_id, account, symbol, sign, quantity, price FROM r) x GROUP BY trade_id),
+trades AS (
+  SELECT r.trade_id, min(as_of) AS as_of, bool_or(origin = 'live') AS live, bool_or(origin <> 'live') AS backfill,
+         max(versions) = 1 AS agrees, count(*) AS records, sum(notional) - max(notional) AS extra
+  FROM r JOIN v ON v.trade_id = r.trade_id GROUP BY r.trade_id)"""
+
+FILL_ORIGIN_RECONCILIATION_SQL = f"""
+WITH {TRADES_CTE}
+SELECT as_of, count(*) AS trades, count(*) FILTER (NOT backfill) AS live_only, count(*) FILTER (NOT live) AS backfill_only,
+       count(*) FILTER (live AND backfill AND agrees) AS agreeing,
+       count(*) FILTER (live AND backfill AND NOT agrees) AS conflicting,
+       CAST(sum(records) - count(*) AS BIGINT) AS extra_rows, sum(extra) AS extra_notional
+FROM trades GROUP BY as_of"""
+
+
+def conflicting_fill_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the trades whose live and backfill records disagree, for correction by hand."""
+    return tr.conflicting_fill_records(Tables(spark, data_dir).crypto_fills)
+
+
+CONFLICTING_FILL_RECORDS_SQL = f"""
+WITH {TRADES_CTE}
+SELECT DISTINCT * FROM crypto_fills WHERE trade_id IN (SELECT trade_id FROM trades WHERE live AND backfill AND NOT agrees)"""
+
+
+def fill_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fills priced outside the day's 1st to 99th percentile band of last-trade prices."""
+    t = Tables(spark, data_dir)
+    return tr.fill_price_outliers(spark, t.crypto_fills, t.ticks)
+
+
+FILL_PRICE_OUTLIERS_SQL = """
+WITH p AS (SELECT DISTINCT tick_id, upper(symbol) AS symbol, CAST(timezone('UTC', ts) AS DATE) AS day, price
+           FROM ticks WHERE kind = 'last'),
+o AS (SELECT symbol, day, price, row_number() OVER (PARTITION BY symbol, day ORDER BY price) AS rn,
+             count(*) OVER (PARTITION BY symbol, day) AS n FROM p),
+band AS (SELECT symbol, day, max(n) AS ticks, max(price) FILTER (rn = (n + 99) // 100) AS low,
+                max(price) FILTER (rn = (99 * n + 99) // 100) AS high FROM o GROUP BY symbol, day),
+f AS (SELECT DISTINCT ON (trade_id, origin) trade_id, origin, ts, upper(symbol) AS symbol, price FROM crypto_fills)
+SELECT f.*, low, high, ticks, CASE WHEN price < low THEN 'below' ELSE 'above' END AS reason
+FROM f JOIN band b ON b.symbol = f.symbol AND b.day = CAST(timezone('UTC', f.ts) AS DATE)
+WHERE price < low OR price > high"""
