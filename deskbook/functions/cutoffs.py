@@ -103,17 +103,11 @@ def hourly_cutoffs(start, end) -> Cutoffs:
 
 def report_cutoffs(spark: SparkSession, start, end, local_time: str = "16:00",
                    zone: str = "America/Chicago") -> DataFrame:
-    """Per business date: the local cut-off as a UTC instant, the next midnight UTC and
-    that midnight on the local wall clock."""
-    days = spark.createDataFrame([(d,) for d in date_range(start, end)], "as_of date")
-    hour, minute = (int(p) for p in local_time.split(":")[:2])
-    return days.select(
-        "as_of",
-        F.make_timestamp(F.year("as_of"), F.month("as_of"), F.dayofmonth("as_of"),
-                         F.lit(hour), F.lit(minute), F.lit(0), F.lit(zone)).alias("cutoff"),
-        F.make_timestamp(F.year(F.date_add("as_of", 1)), F.month(F.date_add("as_of", 1)),
-                         F.dayofmonth(F.date_add("as_of", 1)), F.lit(0), F.lit(0), F.lit(0),
-                         F.lit("UTC")).alias("next_midnight_utc"),
-    ).withColumn("next_midnight_local",
-                 F.convert_timezone(F.lit("UTC"), F.lit(zone),
-                                    F.col("next_midnight_utc").cast("timestamp_ntz")))
+    """Per date: ``position_cutoff``, the local cut-off as an instant; ``nav_cutoff``, the next
+    midnight UTC; and ``nav_cutoff_local``, the text that local clocks show then."""
+    pairs = zip(date_range(start, end), daily_local_cutoffs(start, end, local_time, zone).micros,
+                next_midnight_cutoffs(start, end).micros, strict=True)
+    rows = [(day, close, midnight, from_micros(midnight).astimezone(ZoneInfo(zone)).strftime("%Y-%m-%d %H:%M:%S"))
+            for day, close, midnight in pairs]
+    return request_frame(spark, rows, "as_of date, c long, m long, nav_cutoff_local string").select(
+        "as_of", F.timestamp_micros("c").alias("position_cutoff"), F.timestamp_micros("m").alias("nav_cutoff"), "nav_cutoff_local")

@@ -27,15 +27,15 @@ MICROS_UNTIL = 4_133_980_800_000_000
 
 
 def _wall_clock(text: Column) -> Column:
-    """Text 'yyyy-MM-dd HH:mm:ss[.f]' as a zone-less timestamp; NULL for impossible dates.
+    """Text 'yyyy-MM-dd HH:mm:ss[.f]' as the instant at which UTC clocks show it; NULL for impossible dates.
 
-    Fractions are cut to microseconds; a round trip through the canonical text rejects
-    dates such as February 30 that a lenient parser would roll over."""
-    base = F.try_to_timestamp(F.substring(text, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss"))
-    same_text = F.date_format(base, "yyyy-MM-dd HH:mm:ss") == F.substring(text, 1, 19)
+    Counted from the epoch, so the session's time zone has no part in it. Fractions are cut to microseconds."""
+    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
+    hour, minute, second = (F.substring(text, at, 2).try_cast("int") for at in (12, 15, 18))
     frac = F.regexp_extract(text, r"^.{19}\.(\d{1,9})$", 1)
-    micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(F.substring(frac, 1, 6), 6, "0").cast("long"))
-    return F.when(base.isNotNull() & same_text, F.timestamp_micros(F.unix_micros(base) + micros))
+    micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(F.substring(frac, 1, 6), 6, "0").try_cast("long"))
+    seconds = ((day * 24 + hour) * 60 + minute) * 60 + second
+    return F.when((hour < 24) & (minute < 60) & (second < 60), F.timestamp_micros(seconds * 1_000_000 + micros))
 
 
 def parse_instant(text, zone: str = CHICAGO) -> Column:

@@ -18,10 +18,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskbook.functions.columns import upper_trim
+from deskbook.functions.columns import upper_trim, utc_date
 from deskbook.functions.cutoffs import Cutoffs
 from deskbook.operators.nav import account_dim
-from deskbook.operators.pointintime import attach_cutoffs, keep_extreme_ties, newest_in_window, pick_max
+from deskbook.operators.marks import mark_to_market
+from deskbook.operators.pointintime import (attach_cutoffs, cumulative_at_cutoffs, keep_extreme_ties, newest_in_window,
+                                            pick_max)
 
 WALLET_FEEDS = ("spot_wallet", "margin_wallet", "futures_wallet")
 BEFORE = dt.timedelta(minutes=180)
@@ -145,3 +147,35 @@ def loan_balances_asof(eod_balances: DataFrame, accounts: DataFrame, start: str
     return (valid.where(lo <= hi).where(F.col("balance") != 0)
             .select(F.explode(F.sequence(lo, hi)).alias("as_of"), *keys,
                     F.col("balance").cast(DEC).alias("balance"), F.col("as_of").alias("source_date")))
+
+
+def stale_wallet_feeds(spark: SparkSession, feed: DataFrame, cutoffs: Cutoffs, limit: dt.timedelta = BEFORE,
+                       after: dt.timedelta = AFTER) -> DataFrame:
+    """Per cut-off, the (account, feed) pairs whose newest snapshot is more than ``limit`` old.
+
+    Snapshots up to ``after`` past the cut-off count, as in the balance report. Pairs without any
+    snapshot up to then are not listed."""
+    seen = cumulative_at_cutoffs(spark, feed.withColumn("_seen", F.col("ts") - F.expr(f"INTERVAL {int(after.total_seconds())} SECOND")),
+                                 "_seen", cutoffs, ["account", "feed"], sums={}, maxes={"last_ts": F.col("ts")})
+    age = F.unix_micros("cutoff") - F.unix_micros("last_ts")
+    return seen.where(age > int(limit.total_seconds() * 1_000_000)).select(
+        "cutoff", "account", "feed", "last_ts", (age / F.lit(60_000_000)).alias("age_minutes"))
+
+
+def nav_by_cutoff(balances: DataFrame, marks: DataFrame, reported: DataFrame) -> DataFrame:
+    """Value of the raw exchange balances per cut-off and venue beside the latest finished report.
+
+    ``balances`` are those of ``exchange_balances`` and ``reported`` the valued end-of-day balances.
+    The report counts exactly the accounts that the feeds saw at that cut-off and venue, so the two
+    totals can be compared. Marks are those of the business date that the cut-off falls in."""
+    day = utc_date(F.col("cutoff") - F.expr("INTERVAL 1 MICROSECOND"))
+    rows = balances.select("cutoff", F.trim("endpoint").alias("endpoint"), "account", "currency", "balance", day.alias("as_of"))
+    valued = mark_to_market(rows, marks)
+    per_account = valued.groupBy("cutoff", "endpoint", "account", "as_of").agg(
+        F.sum("notional").alias("nav"), F.count_if(~F.col("is_priced")).alias("unpriced")) \
+        .withColumn("report_date", F.date_sub(utc_date("cutoff"), 1))
+    totals = reported.groupBy(F.col("as_of").alias("report_date"), "account").agg(F.sum("notional").alias("report_nav"))
+    return per_account.join(totals, ["report_date", "account"], "left").groupBy("cutoff", "endpoint").agg(
+        F.max("as_of").alias("business_date"), F.count(F.lit(1)).alias("accounts"), F.sum("unpriced").alias("unpriced"),
+        F.sum("nav").alias("nav"), F.max("report_date").alias("report_date"), F.sum("report_nav").alias("report_nav")) \
+        .withColumn("difference", F.col("nav") - F.col("report_nav"))

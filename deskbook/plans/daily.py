@@ -16,10 +16,13 @@ from deskbook.operators import futures
 from deskbook.operators import nav
 from deskbook.operators import positions as ps
 from deskbook.operators import trading as tr
+from deskbook.operators.marks import merged_marks
 from deskbook.plans.nav import _assets_loans, _detail, _full_statement, _statement
 from deskbook.plans.positions import close_cutoffs
+from deskbook.plans.sqlparts import MERGED_MARKS_CTE
 from deskbook.session import scratch_path
 from deskbook.sources.freshness import book_days
+from deskbook.sources.freshness import report_readiness as readiness
 from deskbook.sources.freshness import source_freshness as freshness
 from deskbook.sources.reports import read_report_csv, write_by_date, written_dates
 from deskbook.sources.tables import Tables
@@ -208,3 +211,34 @@ def nav_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None
             for job in jobs:
                 job.result()
     return t.only(spark.read.schema(statement.schema).parquet(stmt_path))
+
+
+def report_readiness(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Whether every source has data for the daily run of each date, by default from the first balances to the last."""
+    t = Tables(spark, data_dir)
+    first, last = t.eod_balances.agg(F.min("as_of"), F.max("as_of")).first()
+    first, last = start or first or dt.date(1970, 1, 2), end or last or dt.date(1970, 1, 1)
+    return readiness(t, merged_marks(spark, t.daily_marks), first, last)
+
+
+REPORT_READINESS_SQL = f"""
+WITH {MERGED_MARKS_CTE},
+d AS (SELECT CAST(x AS DATE) AS as_of, timezone('America/Chicago', x + INTERVAL 16 HOUR) AS position_cutoff,
+             timezone('UTC', x + INTERVAL 1 DAY) AS nav_cutoff
+      FROM (SELECT unnest(generate_series(CAST(min(as_of) AS TIMESTAMP), CAST(max(as_of) AS TIMESTAMP), INTERVAL 1 DAY)) AS x
+            FROM eod_balances) y),
+c AS (SELECT as_of, position_cutoff, nav_cutoff,
+             strftime(timezone('America/Chicago', nav_cutoff), '%Y-%m-%d %H:%M:%S') AS nav_cutoff_local,
+             (SELECT count(*) FROM eod_balances e WHERE e.as_of = d.as_of) AS balances,
+             (SELECT count(DISTINCT account) FROM balance_feed f
+              WHERE f.ts BETWEEN d.nav_cutoff - INTERVAL 180 MINUTE AND d.nav_cutoff + INTERVAL 5 MINUTE) AS wallets,
+             (SELECT count(DISTINCT upper(account)) FROM position_snapshots s
+              WHERE s.snapshot_time BETWEEN d.position_cutoff - INTERVAL 5 MINUTE AND d.position_cutoff + INTERVAL 10 MINUTE) AS positions,
+             (SELECT count(DISTINCT symbol) FROM daily_marks m
+              WHERE m.source = 'settlement' AND m.as_of BETWEEN d.as_of - 6 AND d.as_of) AS settlements,
+             (SELECT count(*) FROM merged m WHERE m.as_of = d.as_of) AS marks
+      FROM d)
+SELECT *, list_filter([CASE WHEN balances = 0 THEN 'balances' END, CASE WHEN wallets = 0 THEN 'wallets' END,
+                       CASE WHEN positions = 0 THEN 'positions' END, CASE WHEN settlements = 0 THEN 'settlements' END,
+                       CASE WHEN marks = 0 THEN 'marks' END], lambda x: x IS NOT NULL) AS missing
+FROM c"""

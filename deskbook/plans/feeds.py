@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from deskbook.functions.columns import utc_date
 from deskbook.functions.cutoffs import Cutoffs, from_micros, next_midnight_cutoffs
 from deskbook.operators import feeds
-from deskbook.plans.sqlparts import ACCOUNT_DIM_CTE
+from deskbook.operators.marks import merged_marks, valued_balances
+from deskbook.plans.sqlparts import ACCOUNT_DIM_CTE, MERGED_MARKS_CTE, VALUED_CTE
 from deskbook.sources import landed
 from deskbook.sources.reports import write_by_date
 from deskbook.sources.tables import Tables
@@ -91,8 +92,7 @@ def exchange_balance_snapshot(spark: SparkSession, data_dir: str, cutoffs: Cutof
     return feeds.exchange_balances(spark, Tables(spark, data_dir).balance_feed, cutoffs or default_cutoffs())
 
 
-EXCHANGE_BALANCE_SNAPSHOT_SQL = f"""
-WITH {MIDNIGHT_CUTOFFS_CTE},
+SNAPSHOT_CTE = f"""
 m AS (
   SELECT row_id, feed, endpoint, account, ts, upper(trim(asset)) AS currency, '' AS balance_type,
          CAST(CASE WHEN feed = 'spot_wallet' THEN amount + coalesce(locked, 0) ELSE amount END AS DECIMAL(38,9)) AS balance
@@ -113,12 +113,14 @@ batch AS (
   SELECT b.cutoff, b.endpoint, b.account, upper(trim(b.asset)) AS currency,
          CASE WHEN b.wallet_type = 'exchange' THEN '' ELSE b.wallet_type END AS balance_type,
          CAST(b.amount AS DECIMAL(38,9)) AS balance, b.ts AS captured_at, 'typed_batch' AS source
-  FROM b JOIN bm ON bm.cutoff = b.cutoff AND bm.account = b.account AND bm.mts = b.ts)
-SELECT DISTINCT * FROM (
+  FROM b JOIN bm ON bm.cutoff = b.cutoff AND bm.account = b.account AND bm.mts = b.ts),
+snapshot AS (SELECT DISTINCT * FROM (
   SELECT cutoff, endpoint, account, currency, balance_type, balance, ts AS captured_at, feed AS source
   FROM ranked WHERE rn = 1
   UNION ALL SELECT * FROM batch) x
-WHERE balance <> 0"""
+WHERE balance <> 0)"""
+
+EXCHANGE_BALANCE_SNAPSHOT_SQL = f"WITH {MIDNIGHT_CUTOFFS_CTE}, {SNAPSHOT_CTE} SELECT * FROM snapshot"
 
 
 def write_exchange_balance_snapshot(spark: SparkSession, data_dir: str, out_dir: str,
@@ -183,3 +185,46 @@ broker AS (
   FROM grid g ASOF JOIN m x ON x.account = g.account AND x.file_date <= g.lookup)"""
 
 BROKER_CASH_BY_DAY_SQL = f"WITH {BROKER_CASH_CTE} SELECT * FROM broker"
+
+
+def stale_wallet_feeds(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Accounts and feeds whose newest snapshot is too old for the raw-balance report."""
+    return feeds.stale_wallet_feeds(spark, Tables(spark, data_dir).balance_feed, cutoffs or default_cutoffs())
+
+
+STALE_WALLET_FEEDS_SQL = f"""
+WITH {MIDNIGHT_CUTOFFS_CTE},
+l AS (SELECT c.cutoff, f.account, f.feed, max(f.ts) AS last_ts FROM balance_feed f
+      JOIN cut c ON f.ts <= c.cutoff + INTERVAL 5 MINUTE GROUP BY c.cutoff, f.account, f.feed)
+SELECT *, (epoch_us(cutoff) - epoch_us(last_ts)) / 6e7 AS age_minutes FROM l WHERE last_ts < cutoff - INTERVAL 180 MINUTE"""
+
+
+def six_hour_cutoffs(balance_feed: DataFrame) -> Cutoffs:
+    """06:00, 12:00, 18:00 and 24:00 UTC of every date on which the feeds delivered."""
+    days = [row[0] for row in balance_feed.select(F.unix_date(utc_date("ts"))).distinct().collect()]
+    return Cutoffs.of((day * 24 + hour) * 3_600_000_000 for day in days for hour in (6, 12, 18, 24))
+
+
+def feed_nav_by_cutoff(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None) -> DataFrame:
+    """Net asset value per cut-off and venue from the raw balances, beside the latest finished report."""
+    t = Tables(spark, data_dir)
+    balances = feeds.exchange_balances(spark, t.balance_feed, cutoffs or six_hour_cutoffs(t.balance_feed))
+    return feeds.nav_by_cutoff(balances, merged_marks(spark, t.daily_marks), valued_balances(spark, t.eod_balances, t.daily_marks))
+
+
+FEED_NAV_BY_CUTOFF_SQL = f"""
+WITH cut AS (SELECT timezone('UTC', d + to_hours(h)) AS cutoff
+             FROM (SELECT DISTINCT date_trunc('day', timezone('UTC', ts)) AS d FROM balance_feed) x, (VALUES (6), (12), (18), (24)) v(h)),
+{SNAPSHOT_CTE}, {MERGED_MARKS_CTE}, {VALUED_CTE},
+s AS (SELECT cutoff, trim(endpoint) AS endpoint, account, currency, balance,
+             CAST(timezone('UTC', cutoff - INTERVAL 1 MICROSECOND) AS DATE) AS business_date,
+             CAST(timezone('UTC', cutoff) AS DATE) - 1 AS report_date FROM snapshot),
+f AS (SELECT s.cutoff, s.endpoint, max(business_date) AS business_date, count(DISTINCT account) AS accounts,
+             count(*) FILTER (m.mark IS NULL) AS unpriced, sum(CAST(balance AS DOUBLE) * coalesce(m.mark, 0)) AS nav,
+             max(report_date) AS report_date
+      FROM s LEFT JOIN merged m ON m.as_of = s.business_date AND m.currency = s.currency GROUP BY s.cutoff, s.endpoint),
+r AS (SELECT a.cutoff, a.endpoint, sum(v.notional) AS report_nav
+      FROM (SELECT DISTINCT cutoff, endpoint, account, report_date FROM s) a
+      JOIN valued v ON v.as_of = a.report_date AND v.account = a.account GROUP BY a.cutoff, a.endpoint)
+SELECT f.cutoff, f.endpoint, f.business_date, f.accounts, f.unpriced, f.nav, f.report_date, r.report_nav, f.nav - r.report_nav AS difference
+FROM f LEFT JOIN r ON r.cutoff = f.cutoff AND r.endpoint IS NOT DISTINCT FROM f.endpoint"""

@@ -9,8 +9,10 @@ from deskbook.functions.columns import utc_date
 from deskbook.functions.cutoffs import next_midnight_cutoffs
 from deskbook.operators import feeds
 from deskbook.operators import marks as mk
-from deskbook.operators import nav, recon
+from deskbook.operators import futures, nav, recon
+from deskbook.operators import positions as ps
 from deskbook.plans.nav import _detail
+from deskbook.plans.positions import FUTURES_POSITION_REPORT_SQL, OPEN_POSITIONS_CTE, close_cutoffs
 from deskbook.plans.sqlparts import ACCOUNT_DIM_CTE, ASSETS_LOANS_CTE, MERGED_MARKS_CTE, NONZERO_CTE, VALUED_CTE
 from deskbook.sources.freshness import book_days
 from deskbook.sources.tables import Tables
@@ -155,3 +157,36 @@ def align_ledger_names(spark: SparkSession, data_dir: str, asset_aliases=(), loa
     rows = valued.where(F.col("balance") != 0).select(
         "as_of", "account", "currency", "balance_type", "captured_at", "balance", "notional")
     return recon.align_ledger_names(rows, spark, t.accounts, asset_aliases, loan_aliases)
+
+
+def position_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between the exchanges' derivative positions and the trading ledger's, per date."""
+    t = Tables(spark, data_dir)
+    first, last = t.ledger.agg(F.min("as_of"), F.max("as_of")).first()
+    ledger = recon.ledger_contracts(t.ledger, t.instruments)
+    if first is None:
+        return recon.position_breaks(ledger, ledger)
+    reported = recon.exchange_contracts(
+        ps.open_positions(spark, t.position_snapshots, t.instruments, close_cutoffs(first, last)),
+        futures.futures_positions(spark, t.futures_fills, t.daily_marks, t.instruments, first, last))
+    return recon.position_breaks(reported.join(t.ledger.select("as_of").distinct(), "as_of", "left_semi"), ledger)
+
+
+POSITION_BREAKS_SQL = OPEN_POSITIONS_CTE + f""",
+fut AS ({FUTURES_POSITION_REPORT_SQL}),
+con AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY endpoint, symbol ORDER BY instrument_id) AS rn
+                       FROM instruments WHERE instrument_type IN ('swap', 'future')) x WHERE rn = 1),
+ex AS (SELECT as_of, account, symbol, sum(position) AS position FROM (
+         SELECT CAST(timezone('America/Chicago', cutoff) AS DATE) AS as_of, upper(account) AS account,
+                coalesce(house_symbol, instrument) AS symbol, position FROM book
+         UNION ALL SELECT as_of, upper(account), symbol, position FROM fut) x
+       WHERE as_of IN (SELECT as_of FROM ledger) GROUP BY as_of, account, symbol),
+led AS (SELECT l.as_of, upper(l.account) AS account, l.symbol,
+               sum(CAST(l.value AS DOUBLE) / CASE WHEN coalesce(c.qty_multiplier, 0) = 0 THEN 1 ELSE c.qty_multiplier END) AS position
+        FROM ledger l JOIN con c ON c.endpoint = l.endpoint AND c.symbol = l.symbol
+        WHERE l.entry_type = 'POSITION' GROUP BY l.as_of, upper(l.account), l.symbol)
+SELECT as_of, account, symbol, coalesce(e.position, 0) AS exchange_position, coalesce(l.position, 0) AS ledger_position,
+       coalesce(e.position, 0) - coalesce(l.position, 0) AS difference,
+       CASE WHEN l.position IS NULL THEN 'exchange_only' WHEN e.position IS NULL THEN 'ledger_only' ELSE 'both' END AS status
+FROM ex e FULL JOIN led l USING (as_of, account, symbol)
+WHERE abs(coalesce(e.position, 0) - coalesce(l.position, 0)) > 1e-6"""

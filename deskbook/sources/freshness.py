@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import local_date, utc_date
+from deskbook.functions.cutoffs import daily_local_cutoffs, next_midnight_cutoffs, report_cutoffs
+from deskbook.operators.pointintime import attach_cutoffs
 from deskbook.sources.tables import Tables
 
 # Per source table: (event-time column, business-date column); None where the table has none.
@@ -51,3 +53,32 @@ def source_freshness(tables: Tables, names: Sequence[str] = tuple(SOURCE_CLOCKS)
                          "latest_ts", "row_count")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+SETTLEMENT_DAYS = 7  # that the futures report looks back over, the date itself included
+
+
+def report_readiness(tables: Tables, marks: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per report date: its cut-offs, how much each source has for them, and which have nothing.
+
+    Balances and marks count by date, wallets and position accounts by the windows in which the
+    reports take their snapshots, settlements over the days that the futures report looks back."""
+    spark = tables.spark
+    minutes = lambda n: dt.timedelta(minutes=n)
+    wallets = attach_cutoffs(spark, tables.balance_feed.select("account", "ts"), "ts", next_midnight_cutoffs(start, end), minutes(180), minutes(5))
+    positions = attach_cutoffs(spark, tables.position_snapshots.select("account", "snapshot_time"), "snapshot_time",
+                               daily_local_cutoffs(start, end), minutes(5), minutes(10))
+    settled = tables.daily_marks.where(F.col("source") == "settlement").select("symbol", "as_of").distinct()
+    ahead = F.explode(F.sequence("as_of", F.date_add("as_of", SETTLEMENT_DAYS - 1)))
+    counts = {
+        "balances": tables.eod_balances.groupBy("as_of").agg(F.count(F.lit(1)).alias("balances")),
+        "wallets": wallets.groupBy(F.col("cutoff").alias("nav_cutoff")).agg(F.count_distinct("account").alias("wallets")),
+        "positions": positions.groupBy(F.col("cutoff").alias("position_cutoff")).agg(F.count_distinct(F.upper("account")).alias("positions")),
+        "settlements": settled.select("symbol", ahead.alias("as_of")).groupBy("as_of").agg(F.count_distinct("symbol").alias("settlements")),
+        "marks": marks.groupBy("as_of").agg(F.count(F.lit(1)).alias("marks")),
+    }
+    days = report_cutoffs(spark, start, end)
+    for counted in counts.values():
+        days = days.join(counted, counted.columns[0], "left")
+    return days.select("as_of", "position_cutoff", "nav_cutoff", "nav_cutoff_local", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]) \
+        .withColumn("missing", F.array_compact(F.array(*[F.when(F.col(c) == 0, c) for c in counts])))

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from conftest import data_dir
-from deskbook.plans import curves, daily, feeds, market, nav, positions, recon, trading
+from deskbook.plans import curves, daily, feeds, market, nav, positions, recon, trading, uploads
 
 JOBS = [
     nav.daily_nav_statement, nav.net_assets_by_endpoint, nav.valued_assets, trading.client_summary,
@@ -65,7 +65,9 @@ def test_cumulative_fill_positions_reads_fills_once(spark):
 
 def test_results_do_not_depend_on_the_session_time_zone(spark):
     d = data_dir("sf0.001")
-    jobs = (market.first_settlement_print, market.settlement_or_tick, trading.eod_positions, daily.source_freshness)
+    jobs = (market.first_settlement_print, market.settlement_or_tick, trading.eod_positions, uploads.normalize_upload_times,
+            uploads.validate_uploads, uploads.fill_upload_load, uploads.update_fills_by_key, recon.position_breaks,
+            feeds.feed_nav_by_cutoff, daily.report_readiness, daily.source_freshness)
     zone = spark.conf.get("spark.sql.session.timeZone")
     rows = {}
     try:
@@ -74,4 +76,4 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
             rows[name] = [sorted(map(str, job(spark, d).collect())) for job in jobs]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    assert rows["UTC"] == rows["America/Chicago"] and all(rows["UTC"][:3])
+    assert rows["UTC"] == rows["America/Chicago"] and all(rows["UTC"])
