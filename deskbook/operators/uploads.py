@@ -3,6 +3,9 @@ and apply the good ones to the fill table by trade id."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +16,14 @@ from deskbook.operators.pointintime import pick_max
 
 FILL_COLUMNS = ["trade_id", "origin", "as_of", "ts", "trader", "client", "account", "endpoint", "symbol", "side",
                 "quantity", "price", "booked_at"]
+SUPPLIED = ["account", "symbol", "side", "quantity", "price", "ts"]  # by an upload, on a known trade
 MAX_ACCOUNT_LENGTH = 64
 PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 
 
-def _trade_id(text) -> Column:
-    """Trade id text as a long: decimals are cut toward zero; NULL when blank, not a number,
+def whole_number(text) -> Column:
+    """Text as a long: decimals are cut toward zero; NULL when blank, not a number,
     or outside the signed 64-bit range."""
     d = F.trim(text).try_cast("decimal(38,9)")
     cut = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
@@ -27,7 +31,8 @@ def _trade_id(text) -> Column:
     return F.when(fits, cut.cast("long"))
 
 
-def _plain_decimal(text) -> Column:
+def plain_decimal(text) -> Column:
+    """Whether a text is a number without exponent or separators."""
     return F.coalesce(F.trim(text).rlike(PLAIN_DECIMAL), F.lit(False))
 
 
@@ -46,15 +51,15 @@ def checked_uploads(upload_rows: DataFrame, zone: str = CHICAGO) -> DataFrame:
 
     Reasons, in order: trade_id, account, symbol, side, quantity (no plain number, or too large
     for the fill table), price, traded_at; a row without exactly eight fields only gets 'columns'."""
-    rows = upload_rows.withColumn("_tid", _trade_id(F.col("trade_id"))).withColumn(
+    rows = upload_rows.withColumn("_tid", whole_number(F.col("trade_id"))).withColumn(
         "_ts", parse_instant("traded_at", zone))
     checks = [
         ("trade_id", F.col("_tid").isNull()),
         ("account", _blank(F.col("account")) | (F.length("account") > MAX_ACCOUNT_LENGTH)),
         ("symbol", _blank(F.col("symbol"))),
         ("side", ~F.coalesce(F.upper(F.trim("side")).isin("B", "S"), F.lit(False))),
-        ("quantity", ~(_plain_decimal(F.col("quantity")) & _fits_scaled(F.col("quantity")))),
-        ("price", ~_plain_decimal(F.col("price"))),
+        ("quantity", ~(plain_decimal(F.col("quantity")) & _fits_scaled(F.col("quantity")))),
+        ("price", ~plain_decimal(F.col("price"))),
         ("traded_at", F.col("_ts").isNull()),
     ]
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
@@ -102,3 +107,17 @@ def delete_fills(fills: DataFrame, valid: DataFrame) -> DataFrame:
 
 def count_fills(fills: DataFrame, valid: DataFrame) -> DataFrame:
     return keyed.count_by_key(fills, valid, ["trade_id"])
+
+
+def changed_fills(fills: DataFrame, valid: DataFrame) -> DataFrame:
+    """Fill rows that uploads update or add, as they are afterwards, with ``change`` (updated or inserted).
+
+    Per trade only the upload at the greatest (file_path, line_no) counts. All rows of a known trade
+    take its values; rows that already hold them are no change. An unknown trade is added once."""
+    latest = pick_max(valid, ["trade_id"], ["file_path", "line_no"], FILL_COLUMNS[1:])
+    supplied = latest.select("trade_id", *[F.col(c).alias(f"_new_{c}") for c in SUPPLIED])
+    known = fills.select(*FILL_COLUMNS).join(supplied, "trade_id")
+    differs = ~reduce(and_, [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in SUPPLIED])
+    updated = known.where(differs).select(*[F.col(f"_new_{c}").alias(c) if c in SUPPLIED else F.col(c) for c in FILL_COLUMNS])
+    added = latest.join(known.select("trade_id").distinct(), "trade_id", "left_anti").select(*FILL_COLUMNS)
+    return updated.withColumn("change", F.lit("updated")).unionByName(added.withColumn("change", F.lit("inserted")))
