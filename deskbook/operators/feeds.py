@@ -14,8 +14,10 @@ one wins. Feeds differ only in their measures and selection mode:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import upper_trim, utc_date
@@ -25,6 +27,31 @@ from deskbook.operators.marks import mark_to_market
 from deskbook.operators.pointintime import (attach_cutoffs, cumulative_at_cutoffs, keep_extreme_ties, newest_in_window,
                                             pick_max)
 
+
+class FeedSpec(NamedTuple):
+    """A measure of the wallet feeds: the column of a feed (and wallet type, if given) that counts for a bucket.
+
+    Of an account's rows in the window, ``latest`` takes the newest per asset, ``sum`` all with that newest
+    time, and ``batch`` all with the account's newest time, so that assets missing from a batch vanish."""
+
+    feed: str
+    wallet_type: str | None
+    column: str
+    bucket: str
+    mode: str
+
+
+LIQUIDITY_SPECS = (
+    FeedSpec("spot_wallet", None, "amount", "free", "latest"),
+    FeedSpec("spot_wallet", None, "locked", "locked", "latest"),
+    FeedSpec("margin_wallet", None, "amount", "margin", "latest"),
+    FeedSpec("futures_wallet", None, "amount", "margin", "latest"),
+    FeedSpec("futures_wallet", None, "unrealized", "unrealized", "latest"),
+    FeedSpec("vault", None, "amount", "custody", "sum"),
+    FeedSpec("typed_batch", "exchange", "amount", "free", "batch"),
+    FeedSpec("typed_batch", "funding", "amount", "free", "batch"),
+    FeedSpec("typed_batch", "margin", "amount", "margin", "batch"),
+)
 WALLET_FEEDS = ("spot_wallet", "margin_wallet", "futures_wallet")
 BEFORE = dt.timedelta(minutes=180)
 AFTER = dt.timedelta(minutes=5)
@@ -179,3 +206,42 @@ def nav_by_cutoff(balances: DataFrame, marks: DataFrame, reported: DataFrame) ->
         F.max("as_of").alias("business_date"), F.count(F.lit(1)).alias("accounts"), F.sum("unpriced").alias("unpriced"),
         F.sum("nav").alias("nav"), F.max("report_date").alias("report_date"), F.sum("report_nav").alias("report_nav")) \
         .withColumn("difference", F.col("nav") - F.col("report_nav"))
+
+
+def _covers(spec: FeedSpec) -> Column:
+    own = F.col("feed") == spec.feed
+    return own if spec.wallet_type is None else own & (F.col("wallet_type") == spec.wallet_type)
+
+
+def feed_measures(spark: SparkSession, feed: DataFrame, cutoffs: Cutoffs, specs: Sequence[FeedSpec],
+                  before: dt.timedelta = BEFORE, after: dt.timedelta = AFTER) -> DataFrame:
+    """The measures of all feeds at each cut-off, as the specifications select them, in one scan.
+
+    A new feed needs a specification and no code. Rows that differ only in row_id count once; a missing
+    amount is 0. The rows of an account within one window are as many as it delivers in that time."""
+    facts = ["feed", "endpoint", "account", "ts", "currency", "wallet_type", "sub_account", "amount", "locked", "unrealized"]
+    rows = feed.withColumn("currency", upper_trim("asset")).groupBy("asset", *facts).agg(F.max("row_id").alias("row_id"))
+    seen = attach_cutoffs(spark, rows, "ts", cutoffs, before, after)
+    account = Window.partitionBy("cutoff", "account", "feed")
+    asset = Window.partitionBy("cutoff", "account", "feed", "currency")
+    seen = seen.withColumn("_batch", F.max("ts").over(account)).withColumn("_top", F.max(F.struct("ts", "row_id")).over(asset))
+    taken = {"latest": F.struct("ts", "row_id") == F.col("_top"), "sum": F.col("ts") == F.col("_top.ts"), "batch": F.col("ts") == F.col("_batch")}
+    measures = [F.when(_covers(s) & taken[s.mode], F.struct(F.lit(s.bucket).alias("bucket"), F.coalesce(s.column, F.lit(0)).cast(DEC).alias("amount")))
+                for s in specs]
+    return seen.select("cutoff", "endpoint", "account", "currency", "feed", "ts", F.explode(F.array_compact(F.array(*measures))).alias("m")) \
+        .select("cutoff", "endpoint", "account", "currency", "feed", "ts", "m.*")
+
+
+def uncovered_feeds(feed: DataFrame, specs: Sequence[FeedSpec] = LIQUIDITY_SPECS) -> DataFrame:
+    """Feeds and wallet types that no specification covers, with their rows and newest time."""
+    covered = F.coalesce(*[F.when(_covers(s), True) for s in specs], F.lit(False))
+    return feed.where(~covered).groupBy("feed", "wallet_type").agg(F.count(F.lit(1)).alias("rows"), F.max("ts").alias("last_ts"))
+
+
+def venue_liquidity(measures: DataFrame, marks: DataFrame) -> DataFrame:
+    """Value of each bucket per cut-off and venue, at the marks of the business date the cut-off falls in."""
+    day = utc_date(F.col("cutoff") - F.expr("INTERVAL 1 MICROSECOND"))
+    m = marks.select("as_of", "currency", "mark")
+    value = F.col("amount").cast("double") * F.coalesce("mark", F.lit(0.0))
+    return measures.withColumn("as_of", day).join(m, ["as_of", "currency"], "left") \
+        .groupBy("cutoff", F.trim("endpoint").alias("endpoint"), "bucket").agg(F.sum(value).alias("amount_usd"))

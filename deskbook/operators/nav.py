@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskbook.functions.columns import endpoint_from_account, text_before_dash, upper_trim
+from deskbook.functions.columns import endpoint_from_account, local_date, text_before_dash, upper_trim
 from deskbook.functions.cutoffs import request_frame
 from deskbook.operators.marks import mark_to_market
 from deskbook.operators.pointintime import pick_min
@@ -293,8 +294,10 @@ def manual_adjustments(spark: SparkSession, dates: DataFrame, schedule: Sequence
             .agg(F.sum("amount").cast("decimal(38,9)").alias("amount")))
 
 
-def balance_detail(assets: DataFrame, loans: DataFrame, bank_lines: DataFrame, broker_cash: DataFrame) -> DataFrame:
-    """Valued assets and loans plus synthetic USD rows for total bank cash and broker cash.
+def balance_detail(assets: DataFrame, loans: DataFrame, bank_lines: DataFrame, broker_cash: DataFrame,
+                   manual: DataFrame, anchor_bank: str = "BNKA") -> DataFrame:
+    """Valued assets and loans plus synthetic USD rows for total bank cash, broker cash and manual
+    collateral. The anchor bank's money counts by its USD and EUR lines, not by its own line.
 
     Synthetic rows have mark 1, type 'Cash' and borrow the earliest capture time of that
     date's asset rows."""
@@ -304,11 +307,12 @@ def balance_detail(assets: DataFrame, loans: DataFrame, bank_lines: DataFrame, b
     lo = loans.select("as_of", F.lit("loan").alias("side"), "account", "currency", "balance_type",
                       "captured_at", F.col("balance").cast("double").alias("balance"), "mark", "notional")
     first_capture = assets.groupBy("as_of").agg(F.min("captured_at").alias("captured_at"))
-    bank_total = (bank_lines.where(F.col("line").startswith("BANK "))
+    bank_total = (bank_lines.where(F.col("line") != f"BANK {anchor_bank}")
                   .groupBy("as_of").agg(F.sum("amount").alias("balance"))
                   .select("as_of", F.lit("BANK CASH").alias("account"), "balance"))
     broker = broker_cash.select("as_of", "account", F.col("total_equity").alias("balance"))
-    synthetic = (bank_total.unionByName(broker).join(first_capture, "as_of", "left")
+    collateral = manual.select("as_of", "account", F.col("amount").cast("double").alias("balance"))
+    synthetic = (bank_total.unionByName(broker).unionByName(collateral).join(first_capture, "as_of", "left")
                  .select("as_of", F.lit("asset").alias("side"), "account", F.lit("USD").alias("currency"),
                          F.lit("Cash").alias("balance_type"), "captured_at", "balance",
                          F.lit(1.0).alias("mark"), F.col("balance").alias("notional")))
@@ -397,38 +401,32 @@ def bank_carry_forward(eod_balances: DataFrame, accounts: DataFrame, start: str,
     return spans.join(rows, "source_date").select("as_of", "source_date", "account", "bank", "currency", "balance")
 
 
-def managed_book_nav(assets: DataFrame, marks: DataFrame, accrued: DataFrame, members: DataFrame,
-                     book: str, token: str, principal: float) -> DataFrame:
-    """The managed book's statement per date: one line per member account (notional rounded
-    half-even to whole units, 0 when the account has no rows, in ``line_order``), then
-    'TOTAL', 'LOAN' = (principal + accrued interest) * token mark, and 'NET' = TOTAL - LOAN;
+def managed_book_nav(assets: DataFrame, loans: DataFrame, marks: DataFrame, accrued: DataFrame, members: DataFrame,
+                     dates: DataFrame, book: str, token: str, principal: float) -> DataFrame:
+    """The managed book's statement per date: a line for each account that is a member on that date,
+    then 'TOTAL', 'LOAN' = (principal + accrued interest) * token mark, and 'NET' = TOTAL - LOAN;
     each with the previous calendar day's amount and the change.
 
-    ``members`` (account, line_order) is a small reference table; the spine of dates x
-    members is the product of two bounded dimensions, never of facts."""
-    per_account = (assets.join(members.select("account"), "account", "left_semi")
-                   .groupBy("as_of", "account").agg(F.bround(F.sum("notional"), 0).alias("amount")))
-    dates = assets.select("as_of").distinct()
-    spine = dates.crossJoin(members.select("account", "line_order"))
-    lines = (spine.join(per_account, ["as_of", "account"], "left")
-             .select("as_of", F.col("account").alias("line"), "line_order",
-                     F.coalesce("amount", F.lit(0.0)).alias("amount")))
-    total = dates.join(lines.groupBy("as_of").agg(F.sum("amount").alias("total")), "as_of", "left")
-    loan = (accrued.where(F.col("book") == book).select("as_of", "accrued")
-            .join(marks.where(F.col("currency") == token).select("as_of", "mark"), "as_of", "left"))
-    summary = total.join(loan, "as_of", "left").select(
-        "as_of", F.coalesce("total", F.lit(0.0)).alias("total"),
-        ((F.lit(principal) + F.coalesce("accrued", F.lit(0.0))) * F.coalesce("mark", F.lit(0.0))).alias("loan"))
-    n = members.agg(F.coalesce(F.max("line_order"), F.lit(0)).alias("_n"))
-    summary_lines = summary.crossJoin(F.broadcast(n)).select("as_of", F.explode(F.array(
-        F.struct(F.lit("TOTAL").alias("line"), (F.col("_n") + 1).alias("line_order"), F.col("total").alias("amount")),
-        F.struct(F.lit("LOAN").alias("line"), (F.col("_n") + 2).alias("line_order"), F.col("loan").alias("amount")),
-        F.struct(F.lit("NET").alias("line"), (F.col("_n") + 3).alias("line_order"),
-                 (F.col("total") - F.col("loan")).alias("amount")))).alias("s")).select(
-        "as_of", "s.line", "s.line_order", "s.amount")
-    out = with_previous_day(lines.unionByName(summary_lines), ["line"], "amount")
-    return out.select("as_of", F.lit(book).alias("book"), "line", F.col("line_order").cast("int").alias("line_order"),
-                      "amount", "previous", (F.col("amount") - F.col("previous")).alias("change"))
+    A member's amount is its asset and its loan notional, each rounded half-even to whole units.
+    ``members`` has as_of, account and member_order; accounts without an order come last, by name."""
+    def rounded(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("as_of", "account").agg(F.bround(F.sum("notional"), 0).alias(name))
+    zero = F.lit(0.0)
+    by_date = Window.partitionBy("as_of").orderBy(F.col("member_order").asc_nulls_last(), "account")
+    lines = (members.select("as_of", "account", F.row_number().over(by_date).alias("line_order"))
+             .join(rounded(assets, "_a"), ["as_of", "account"], "left").join(rounded(loans, "_l"), ["as_of", "account"], "left")
+             .select("as_of", F.col("account").alias("line"), "line_order", (F.coalesce("_a", zero) + F.coalesce("_l", zero)).alias("amount")))
+    sums = lines.groupBy("as_of").agg(F.sum("amount").alias("_total"), F.count(F.lit(1)).alias("_n"))
+    owed = (accrued.where(F.col("book") == book).select("as_of", "accrued")
+            .join(marks.where(F.col("currency") == token).select("as_of", "mark"), "as_of", "left")
+            .select("as_of", ((F.lit(principal) + F.col("accrued")) * F.coalesce("mark", zero)).alias("_owed")))
+    days = dates.select("as_of").distinct().join(sums, "as_of", "left").join(owed, "as_of", "left")
+    total, loan = F.coalesce("_total", zero), F.coalesce("_owed", zero)
+    totals = F.explode(F.array(*[F.struct(F.lit(line).alias("line"), (F.coalesce("_n", F.lit(0)) + i).cast("int").alias("line_order"), amount.alias("amount"))
+                                 for i, (line, amount) in enumerate((("TOTAL", total), ("LOAN", loan), ("NET", total - loan)), 1)]))
+    out = with_previous_day(lines.unionByName(days.select("as_of", totals.alias("t")).select("as_of", "t.*")), ["line"], "amount")
+    return out.select("as_of", F.lit(book).alias("book"), "line", "line_order", "amount", "previous",
+                      (F.col("amount") - F.col("previous")).alias("change"))
 
 
 def managed_book_members(book_members: DataFrame, dates: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -486,3 +484,47 @@ def full_nav_statement(assets: DataFrame, loans: DataFrame, accounts: DataFrame,
         F.struct(F.lit(name).alias("line"), F.lit(i + 1).alias("line_order"), F.col(name).alias("amount"))
         for i, name in enumerate(FULL_LINES)])).alias("l")).select("as_of", "l.*")
     return with_previous_day(out, ["line"], "amount").withColumn("change", F.col("amount") - F.col("previous"))
+
+
+def change_attribution(valued: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each day's change in value per venue and currency, split into prices, balances and missing marks.
+
+    Days follow a day with balances. A side without a balance is 0. With q and p for balance and mark,
+    prices explain q0 * (p - p0) and balances (q - q0) * p; without either mark, all of the change is a gap."""
+    keys = ["as_of", "endpoint", "currency"]
+    held = valued.select("as_of", endpoint_from_account("account").alias("endpoint"), "currency", "balance")
+    later = held.withColumn("as_of", F.date_add("as_of", 1))
+    none = F.lit(0).cast("decimal(38,9)")
+    both = held.withColumn("_before", none).unionByName(later.withColumn("_before", F.col("balance")).withColumn("balance", none)) \
+        .groupBy(*keys).agg(F.sum("balance").cast("double").alias("q"), F.sum("_before").cast("double").alias("q0"))
+    days = held.select("as_of").distinct()
+    both = both.join(days, "as_of", "left_semi").join(later.select("as_of").distinct(), "as_of", "left_semi")
+    p = marks.select("as_of", "currency", F.col("mark").alias("p"))
+    p0 = marks.select(F.date_add("as_of", 1).alias("as_of"), "currency", F.col("mark").alias("p0"))
+    rows = both.join(p, ["as_of", "currency"], "left").join(p0, ["as_of", "currency"], "left")
+    zero, priced = F.lit(0.0), F.col("p").isNotNull() & F.col("p0").isNotNull()
+    rows = rows.withColumn("previous", F.col("q0") * F.coalesce("p0", zero)).withColumn("notional", F.col("q") * F.coalesce("p", zero)) \
+        .withColumn("change", F.col("notional") - F.col("previous"))
+    return rows.select(*keys, "previous", "notional", "change",
+                       F.when(priced, F.col("q0") * (F.col("p") - F.col("p0"))).otherwise(zero).alias("price_effect"),
+                       F.when(priced, (F.col("q") - F.col("q0")) * F.col("p")).otherwise(zero).alias("balance_effect"),
+                       F.when(priced, zero).otherwise(F.col("change")).alias("mark_gap"))
+
+
+def underlying_exposure(assets: DataFrame, loans: DataFrame, open_book: DataFrame, futures: DataFrame, dates: DataFrame) -> DataFrame:
+    """Value per date and underlying over the whole book, with net and gross totals.
+
+    A blank underlying is read off the house symbol, up to its first dash; without one it is UNKNOWN."""
+    none = F.lit(None).cast("string")
+    sides = {
+        "assets": assets.select("as_of", F.col("currency").alias("underlying"), none.alias("house_symbol"), "notional"),
+        "loans": loans.select("as_of", F.col("currency").alias("underlying"), none.alias("house_symbol"), "notional"),
+        "derivatives": open_book.select(local_date("cutoff").alias("as_of"), "underlying", "house_symbol", "notional"),
+        "futures": futures.select("as_of", "underlying", none.alias("house_symbol"), "notional"),
+    }
+    rows = reduce(DataFrame.unionByName, [df.withColumn("side", F.lit(name)) for name, df in sides.items()])
+    named = F.coalesce(F.nullif(upper_trim("underlying"), F.lit("")), upper_trim(text_before_dash("house_symbol")), F.lit("UNKNOWN"))
+    amount = F.coalesce("notional", F.lit(0.0))
+    return rows.join(dates.select("as_of").distinct(), "as_of", "left_semi").groupBy("as_of", named.alias("underlying")).agg(
+        *[F.sum(F.when(F.col("side") == name, amount).otherwise(0.0)).alias(name) for name in sides],
+        F.sum(amount).alias("net"), F.sum(F.abs(amount)).alias("gross"))

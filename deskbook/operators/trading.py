@@ -9,6 +9,7 @@ job is spent discovering pivot values.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -81,10 +82,11 @@ def product_summary(reportable: DataFrame) -> DataFrame:
 
 def by_product(df: DataFrame, keys: Sequence[str], value: str = "position",
                products: Sequence[str] = PRODUCTS) -> DataFrame:
-    """One zero-filled column per product (and 'other' for NULL product) per ``keys``."""
+    """One zero-filled column per product per ``keys``, and 'other' for all that is not listed, NULL included."""
+    listed = F.coalesce(F.col("product").isin(list(products)), F.lit(False))
     cols = [F.coalesce(F.sum(F.when(F.col("product") == p, F.col(value))), F.lit(0)).cast(DEC).alias(p)
             for p in products]
-    cols.append(F.coalesce(F.sum(F.when(F.col("product").isNull(), F.col(value))), F.lit(0)).cast(DEC).alias("other"))
+    cols.append(F.coalesce(F.sum(F.when(~listed, F.col(value))), F.lit(0)).cast(DEC).alias("other"))
     return df.groupBy(*keys).agg(*cols)
 
 
@@ -218,9 +220,8 @@ def eod_positions(ledger: DataFrame, instruments: DataFrame, kind: str = "all")
     rows = rows.where(F.col("expiration_time").isNull()
                       | (F.col("expiration_time") >= utc_midnight("as_of")))
     mult = F.coalesce("qty_multiplier", F.lit(1.0))
-    agg = rows.groupBy("as_of", "endpoint", "symbol").agg(
-        F.sum(F.try_divide(F.col("value").cast("double"), mult)).alias("position"),
-        F.max("underlying").alias("underlying"))
+    agg = rows.groupBy("as_of", "endpoint", "symbol").agg(  # one instrument each, so exact sums are divided once
+        F.try_divide(F.sum("value").cast("double"), F.max(mult)).alias("position"), F.max("underlying").alias("underlying"))
     return agg.where(F.col("position") != 0).select(
         "as_of", "endpoint", "symbol", "position", "underlying",
         F.lit(0.0).alias("notional"), F.lit(0.0).alias("mark"), F.lit(0.0).alias("pnl"))
@@ -344,3 +345,61 @@ def fill_price_outliers(spark: SparkSession, crypto_fills: DataFrame, ticks: Dat
     reason = F.when(F.col("price") < F.col("low"), "below").when(F.col("price") > F.col("high"), "above")
     return fills.join(bands, keys).withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "trade_id", "origin", "ts", "symbol", "price", "low", "high", "ticks", "reason")
+
+
+def final_records(crypto_fills: DataFrame) -> DataFrame:
+    """One record per trade: the latest booked (a missing time is the earliest), then the smallest origin.
+    ``q`` is the signed quantity in units."""
+    latest_first = F.coalesce(-F.unix_micros("booked_at"), F.lit((1 << 63) - 1)).alias("_booked")
+    fields = [c for c in crypto_fills.columns if c not in ("trade_id", "origin")]
+    best = crypto_fills.groupBy("trade_id").agg(F.min(F.struct(latest_first, "origin", *fields)).alias("_r"))
+    q = (signed("_r.side", "_r.quantity").cast("decimal(28,0)") / F.lit(1_000_000_000).cast("decimal(10,0)")).cast(DEC)
+    return best.select("trade_id", "_r.*", q.alias("q")).drop("_booked")
+
+
+def daily_trading_pnl(crypto_fills: DataFrame, marks: DataFrame) -> DataFrame:
+    """Profit and loss per date, account and underlying, from the first trade on, at the day's or the latest mark.
+
+    Trades are summed per day before any running total, so each account and underlying has at most a row per day."""
+    trades = final_records(crypto_fills)
+    underlying = F.upper(F.regexp_extract("symbol", r"^[^/-]*", 0)).alias("underlying")
+    daily = trades.select("as_of", "account", underlying, "q", (F.col("q").cast("double") * F.col("price")).alias("cash")) \
+        .groupBy("account", "underlying", "as_of").agg(F.sum("q").alias("q"), F.sum("cash").alias("cash"))
+    last = F.lit(crypto_fills.agg(F.max("as_of")).first()[0]).cast("date")
+    by_day = Window.partitionBy("account", "underlying").orderBy("as_of")
+    whole = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    held = daily.select("account", "underlying", "as_of", F.lead("as_of").over(by_day).alias("_next"), "q", "cash",
+                        F.sum("q").over(whole).cast(DEC).alias("position"), F.sum("cash").over(whole).alias("paid"))
+    days = F.explode(F.sequence("as_of", F.coalesce(F.date_sub("_next", 1), last)))
+    rows = held.select(F.col("as_of").alias("_traded"), "account", "underlying", "q", "cash", "position", "paid", days.alias("as_of"))
+
+    next_mark = F.lead("as_of").over(Window.partitionBy("currency").orderBy("as_of"))
+    until = F.greatest(F.least(F.coalesce(F.date_sub(next_mark, 1), last), last), F.col("as_of"))
+    carried = marks.withColumn("_until", until).select(F.col("currency").alias("underlying"), "mark", F.explode(F.sequence("as_of", "_until")).alias("as_of"))
+    valued = rows.join(carried, ["as_of", "underlying"], "left").withColumn("total_pnl", F.col("position").cast("double") * F.col("mark") - F.col("paid"))
+    own = F.when(F.col("as_of") == F.col("_traded"), F.col("q").cast("double") * F.col("mark") - F.col("cash")).otherwise(F.col("mark") * 0)
+    return valued.select("as_of", "account", "underlying", "position", "total_pnl",
+                         (F.col("total_pnl") - F.coalesce(F.lag("total_pnl").over(by_day), F.lit(0.0))).alias("pnl"), own.alias("trading_pnl"))
+
+
+def execution_cost(crypto_fills: DataFrame, ticks: DataFrame, lookback: dt.timedelta = dt.timedelta(minutes=65)) -> DataFrame:
+    """What trades cost against the last market price before each, per date, client and symbol.
+
+    Time is cut into spans as long as the look-back. A trade's reference lies in its own span or the one
+    before, so ticks stand in two spans, and each (symbol, span) is searched for itself: a symbol with a
+    tenth of all ticks spreads over as many tasks as there are spans."""
+    width = int(lookback.total_seconds() * 1_000_000)
+    span = F.floor(F.unix_micros("ts") / F.lit(width)).cast("long")
+    prints = ticks.where((F.col("kind") == "last") & (F.col("price") > 0)).select(
+        F.upper("symbol").alias("symbol"), "ts", F.col("tick_id").alias("_order"), F.struct("ts", "price").alias("_tick"),
+        F.explode(F.array(span, span + 1)).alias("_span"))
+    trades = final_records(crypto_fills).select("as_of", F.trim("client").alias("client"), F.upper("symbol").alias("symbol"), "ts", "q", "price",
+                                                F.lit((1 << 63) - 1).alias("_order"), span.alias("_span"))
+    earlier = Window.partitionBy("symbol", "_span").orderBy("ts", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    found = trades.unionByName(prints, allowMissingColumns=True).withColumn("_ref", F.last("_tick", ignorenulls=True).over(earlier)).where("q IS NOT NULL")
+    recent = F.unix_micros("ts") - F.unix_micros("_ref.ts") <= width
+    q, reference = F.col("q").cast("double"), F.when(recent, F.col("_ref.price"))
+    return found.withColumn("_p", reference).groupBy("as_of", "client", "symbol").agg(
+        F.count(F.lit(1)).alias("trades"), F.count("_p").alias("priced"), F.sum(F.abs(q) * F.col("_p")).alias("market_value"),
+        F.sum(F.when(F.col("_p").isNotNull(), q * (F.col("price") - F.col("_p")))).alias("cost")) \
+        .withColumn("cost_bps", F.try_divide(F.lit(10_000.0) * F.col("cost"), F.col("market_value")))

@@ -228,3 +228,32 @@ r AS (SELECT a.cutoff, a.endpoint, sum(v.notional) AS report_nav
       JOIN valued v ON v.as_of = a.report_date AND v.account = a.account GROUP BY a.cutoff, a.endpoint)
 SELECT f.cutoff, f.endpoint, f.business_date, f.accounts, f.unpriced, f.nav, f.report_date, r.report_nav, f.nav - r.report_nav AS difference
 FROM f LEFT JOIN r ON r.cutoff = f.cutoff AND r.endpoint IS NOT DISTINCT FROM f.endpoint"""
+
+
+def venue_liquidity(spark: SparkSession, data_dir: str, cutoffs: Cutoffs | None = None, specs=feeds.LIQUIDITY_SPECS) -> DataFrame:
+    """Free, locked, margin and custody money per venue and cut-off."""
+    t = Tables(spark, data_dir)
+    measures = feeds.feed_measures(spark, t.balance_feed, cutoffs or default_cutoffs(), specs)
+    return feeds.venue_liquidity(measures, merged_marks(spark, t.daily_marks))
+
+
+VENUE_LIQUIDITY_SQL = f"""
+WITH {MIDNIGHT_CUTOFFS_CTE}, {MERGED_MARKS_CTE},
+specs(feed, wallet_type, col, bucket, mode) AS (VALUES
+  ('spot_wallet', NULL, 'amount', 'free', 'latest'), ('spot_wallet', NULL, 'locked', 'locked', 'latest'),
+  ('margin_wallet', NULL, 'amount', 'margin', 'latest'), ('futures_wallet', NULL, 'amount', 'margin', 'latest'),
+  ('futures_wallet', NULL, 'unrealized', 'unrealized', 'latest'), ('vault', NULL, 'amount', 'custody', 'sum'),
+  ('typed_batch', 'exchange', 'amount', 'free', 'batch'), ('typed_batch', 'funding', 'amount', 'free', 'batch'),
+  ('typed_batch', 'margin', 'amount', 'margin', 'batch')),
+d AS (SELECT max(row_id) AS row_id, COLUMNS(* EXCLUDE (row_id)) FROM balance_feed GROUP BY ALL),
+w AS (SELECT c.cutoff, f.*, upper(trim(asset)) AS currency,
+             row_number() OVER (PARTITION BY cutoff, feed, account, upper(trim(asset)) ORDER BY ts DESC, row_id DESC) AS rn,
+             max(ts) OVER (PARTITION BY cutoff, feed, account, upper(trim(asset))) AS asset_ts,
+             max(ts) OVER (PARTITION BY cutoff, feed, account) AS batch_ts
+      FROM d f JOIN cut c ON {WINDOW_SQL})
+SELECT w.cutoff, trim(w.endpoint) AS endpoint, s.bucket,
+       sum(CAST(coalesce(CASE s.col WHEN 'amount' THEN amount WHEN 'locked' THEN locked ELSE unrealized END, 0) AS DOUBLE) * coalesce(m.mark, 0)) AS amount_usd
+FROM w JOIN specs s ON s.feed = w.feed AND (s.wallet_type IS NULL OR s.wallet_type = w.wallet_type)
+ AND CASE s.mode WHEN 'latest' THEN rn = 1 WHEN 'sum' THEN ts = asset_ts ELSE ts = batch_ts END
+LEFT JOIN merged m ON m.as_of = CAST(timezone('UTC', w.cutoff - INTERVAL 1 MICROSECOND) AS DATE) AND m.currency = w.currency
+GROUP BY w.cutoff, trim(w.endpoint), s.bucket"""

@@ -7,7 +7,7 @@ used by the tests as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import endpoint_from_account as endpoint_expr
@@ -260,23 +260,28 @@ def _detail(spark: SparkSession, t: Tables, start="2026-01-01", end="2026-03-31"
     assets, loans, marks = _assets_loans(spark, t)
     banks = nav.bank_cash(t.eod_balances, t.accounts, marks)
     broker = broker_cash_rows(t.landed_lines, spark, start, end)
-    return nav.balance_detail(assets, loans, banks, broker)
+    manual = nav.manual_adjustments(spark, t.eod_balances, DEFAULT_MANUAL_SCHEDULE)
+    return nav.balance_detail(assets, loans, banks, broker, manual)
 
 
 def balance_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valued assets and loans plus the synthetic bank-cash and broker-cash rows."""
+    """Valued assets and loans plus synthetic rows for bank cash, broker cash and manual collateral."""
     return _detail(spark, Tables(spark, data_dir))
 
 
 DETAIL_CTE = f"""
 {MERGED_MARKS_CTE}, {ACCOUNT_DIM_CTE}, {NONZERO_CTE}, {ASSETS_LOANS_CTE}, {BROKER_CASH_CTE},
-bank_lines AS (
-  SELECT e.as_of, trim(a.endpoint) AS bank, CAST(sum(e.balance) AS DOUBLE) AS amount
-  FROM eod_balances e JOIN acc a ON a.account = e.account AND a.account_type = 'Bank'
-  GROUP BY e.as_of, trim(a.endpoint)),
+bank_rows AS (
+  SELECT e.as_of, trim(a.endpoint) AS bank, upper(trim(e.currency)) AS currency, CAST(sum(e.balance) AS DOUBLE) AS amount
+  FROM eod_balances e JOIN acc a ON a.account = e.account AND a.account_type = 'Bank' GROUP BY ALL),
 synthetic AS (
-  SELECT as_of, 'BANK CASH' AS account, sum(amount) AS balance FROM bank_lines GROUP BY as_of
-  UNION ALL SELECT as_of, account, total_equity FROM broker),
+  SELECT b.as_of, 'BANK CASH' AS account,
+         sum(CASE WHEN bank IS DISTINCT FROM 'BNKA' OR b.currency = 'USD' THEN amount
+                  WHEN b.currency = 'EUR' THEN amount * coalesce(m.mark, 0) END) AS balance
+  FROM bank_rows b LEFT JOIN merged m ON m.as_of = b.as_of AND m.currency = b.currency GROUP BY b.as_of
+  HAVING count(*) FILTER (bank <> 'BNKA' OR b.currency IN ('USD', 'EUR')) > 0
+  UNION ALL SELECT as_of, account, total_equity FROM broker
+  UNION ALL SELECT as_of, 'MANUAL-COLLATERAL', 0 FROM (SELECT DISTINCT as_of FROM eod_balances) x WHERE as_of >= DATE '2026-01-01'),
 first_capture AS (SELECT as_of, min(captured_at) AS captured_at FROM assets GROUP BY as_of),
 detail AS (
   SELECT as_of, 'asset' AS side, account, currency, balance_type, captured_at, CAST(balance AS DOUBLE) AS balance,
@@ -361,11 +366,12 @@ SELECT balance_id, as_of, account, currency, 'Cash' AS balance_type, balance, ma
 FROM valued WHERE account IN (SELECT account FROM acc WHERE account_type = 'Bank')"""
 
 
-def bank_cash_carry_forward(spark: SparkSession, data_dir: str, start: str = "2026-01-01", end: str = "2026-03-31",
+def bank_cash_carry_forward(spark: SparkSession, data_dir: str, start=None, end=None,
                             anchor_bank: str = "BNKA", max_days: int | None = None) -> DataFrame:
     """Bank rows for every calendar date, falling back to the latest date the anchor bank reported."""
     t = Tables(spark, data_dir)
-    return nav.bank_carry_forward(t.eod_balances, t.accounts, start, end, anchor_bank, max_days)
+    first, last = book_days(t) if start is None or end is None else (start, end)
+    return nav.bank_carry_forward(t.eod_balances, t.accounts, start or first, end or last, anchor_bank, max_days)
 
 
 BANK_CASH_CARRY_FORWARD_SQL = f"""
@@ -374,35 +380,24 @@ rows AS (SELECT e.as_of AS source_date, e.account, trim(a.endpoint) AS bank, upp
                 e.balance
          FROM eod_balances e JOIN acc a ON a.account = e.account AND a.account_type = 'Bank'),
 anchor AS (SELECT DISTINCT source_date FROM rows WHERE bank = 'BNKA'),
-days AS (SELECT CAST(d AS DATE) AS as_of FROM range(DATE '2026-01-01', DATE '2026-04-01', INTERVAL 1 DAY) t(d)),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS as_of FROM (
+           SELECT as_of AS d FROM eod_balances UNION ALL SELECT as_of FROM ledger
+           UNION ALL SELECT CAST(timezone('America/Chicago', snapshot_time) AS DATE) FROM position_snapshots
+           UNION ALL SELECT CAST(timezone('America/Chicago', ts) AS DATE) FROM futures_fills) x),
 pick AS (SELECT d.as_of, max(a.source_date) AS source_date FROM days d JOIN anchor a ON a.source_date <= d.as_of
          GROUP BY d.as_of)
 SELECT p.as_of, p.source_date, r.account, r.bank, r.currency, r.balance
 FROM pick p JOIN rows r ON r.source_date = p.source_date"""
 
 
-# The managed book: by default its members are the custody accounts (custody account type
-# or custody venue); its loan is the book's entry in the loan terms.
-MANAGED_BOOK_TYPES = ("Custody",)
-MANAGED_BOOK_VENUES = ("KST",)
-
-
-def custody_members(accounts: DataFrame) -> DataFrame:
-    """Member accounts of the managed book with their line order (by account name)."""
-    acc = nav.account_dim(accounts).where(F.col("account_type").isin(*MANAGED_BOOK_TYPES)
-                                          | F.trim("endpoint").isin(*MANAGED_BOOK_VENUES))
-    return acc.select("account", F.row_number().over(Window.orderBy("account")).alias("line_order"))
-
-
-def managed_book_nav(spark: SparkSession, data_dir: str, members: DataFrame | None = None,
-                     loan_terms=DEFAULT_LOAN_TERMS) -> DataFrame:
-    """NAV of the managed book per date: member notionals, total, loan value and net, with change."""
+def managed_book_nav(spark: SparkSession, data_dir: str, loan_terms=DEFAULT_LOAN_TERMS) -> DataFrame:
+    """NAV of the managed book per date: its members' notionals, total, loan value and net, with change."""
     t = Tables(spark, data_dir)
-    assets, _, marks = _assets_loans(spark, t)
-    members = custody_members(t.accounts) if members is None else members
+    assets, loans, marks = _assets_loans(spark, t)
     book, token, principal = loan_terms[0][0], loan_terms[0][1], float(loan_terms[0][2])
+    members = nav.managed_book_members(t.book_members, t.eod_balances, t.accounts).where(F.col("book") == book)
     accrued = nav.accrued_interest(spark, t.eod_balances, loan_terms)
-    return nav.managed_book_nav(assets, marks, accrued, members, book, token, principal)
+    return nav.managed_book_nav(assets, loans, marks, accrued, members, t.eod_balances, book, token, principal)
 
 
 def managed_book_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,3 +460,27 @@ SELECT n.balance_id, n.as_of, CASE WHEN a.account_type = 'Custody' THEN coalesce
 FROM nz n JOIN acc a ON a.account = n.account AND a.scope IN ('asset', 'both')
 LEFT JOIN merged m ON m.as_of = n.as_of AND m.currency = n.currency
 WHERE n.currency NOT LIKE '%SWAP%' AND coalesce(n.seconds_from_midnight <= 79259, false)"""
+
+
+def nav_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's change in net assets came from, per venue and currency."""
+    t = Tables(spark, data_dir)
+    return nav.change_attribution(mk.valued_balances(spark, t.eod_balances, t.daily_marks), _marks(spark, t))
+
+
+NAV_CHANGE_ATTRIBUTION_SQL = f"""
+WITH {MERGED_MARKS_CTE}, {VALUED_CTE},
+h AS (SELECT as_of, {ENDPOINT_FROM_ACCOUNT_EXPR} AS endpoint, currency, CAST(sum(balance) AS DOUBLE) AS q FROM valued GROUP BY ALL),
+k AS (SELECT as_of, endpoint, currency FROM h UNION SELECT CAST(as_of + 1 AS DATE), endpoint, currency FROM h),
+r AS (SELECT k.*, coalesce(a.q, 0) AS q, coalesce(b.q, 0) AS q0, m.mark AS p, n.mark AS p0
+      FROM k LEFT JOIN h a ON a.as_of = k.as_of AND a.endpoint = k.endpoint AND a.currency = k.currency
+      LEFT JOIN h b ON b.as_of = k.as_of - 1 AND b.endpoint = k.endpoint AND b.currency = k.currency
+      LEFT JOIN merged m ON m.as_of = k.as_of AND m.currency = k.currency
+      LEFT JOIN merged n ON n.as_of = k.as_of - 1 AND n.currency = k.currency
+      WHERE k.as_of IN (SELECT as_of FROM h) AND k.as_of - 1 IN (SELECT as_of FROM h)),
+c AS (SELECT *, q0 * coalesce(p0, 0) AS previous, q * coalesce(p, 0) AS notional FROM r)
+SELECT as_of, endpoint, currency, previous, notional, notional - previous AS change,
+       CASE WHEN p IS NOT NULL AND p0 IS NOT NULL THEN q0 * (p - p0) ELSE 0 END AS price_effect,
+       CASE WHEN p IS NOT NULL AND p0 IS NOT NULL THEN (q - q0) * p ELSE 0 END AS balance_effect,
+       CASE WHEN p IS NOT NULL AND p0 IS NOT NULL THEN 0 ELSE notional - previous END AS mark_gap
+FROM c"""

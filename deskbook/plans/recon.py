@@ -11,6 +11,7 @@ from deskbook.operators import feeds
 from deskbook.operators import marks as mk
 from deskbook.operators import futures, nav, recon
 from deskbook.operators import positions as ps
+from deskbook.plans.feeds import BROKER_CASH_CTE, broker_cash_by_day
 from deskbook.plans.nav import _detail
 from deskbook.plans.positions import FUTURES_POSITION_REPORT_SQL, OPEN_POSITIONS_CTE, close_cutoffs
 from deskbook.plans.sqlparts import ACCOUNT_DIM_CTE, ASSETS_LOANS_CTE, MERGED_MARKS_CTE, NONZERO_CTE, VALUED_CTE
@@ -112,15 +113,26 @@ SELECT as_of, 'detail', endpoint, currency, balance_type, sum(balance), sum(noti
 FROM v GROUP BY as_of, endpoint, currency, balance_type"""
 
 
-def override_account(spark: SparkSession, data_dir: str, account: str | None = None, replacements=()) -> DataFrame:
-    """Valued rows with one account's rows replaced by supplied balances."""
-    marks, valued, _, _ = _views(spark, Tables(spark, data_dir))
-    return recon.override_account(spark, valued, marks, account, replacements)
+def override_account(spark: SparkSession, data_dir: str, accounts: DataFrame | None = None,
+                     replacements: DataFrame | None = None) -> DataFrame:
+    """Valued rows with the balances of some accounts replaced, by default the broker's by its own statements."""
+    t = Tables(spark, data_dir)
+    marks, valued, _, _ = _views(spark, t)
+    statements = broker_cash_by_day(spark, data_dir)
+    if replacements is None:
+        replacements = statements.join(t.eod_balances.select("as_of").distinct(), "as_of", "left_semi").select(
+            "account", "as_of", F.lit("USD").alias("currency"), F.col("total_equity").alias("balance"))
+    return recon.override_account(valued, marks, statements if accounts is None else accounts, replacements)
 
 
 OVERRIDE_ACCOUNT_SQL = f"""
-WITH {MERGED_MARKS_CTE}, {VALUED_CTE}
-SELECT as_of, account, currency, balance_type, CAST(balance AS DOUBLE) AS balance, notional FROM valued"""
+WITH {MERGED_MARKS_CTE}, {VALUED_CTE}, {BROKER_CASH_CTE}
+SELECT as_of, account, currency, balance_type, CAST(balance AS DOUBLE) AS balance, notional FROM valued
+WHERE account NOT IN (SELECT account FROM broker)
+UNION ALL
+SELECT b.as_of, b.account, 'USD', '', b.total_equity, b.total_equity * coalesce(m.mark, 0)
+FROM broker b LEFT JOIN merged m ON m.as_of = b.as_of AND m.currency = 'USD'
+WHERE b.as_of IN (SELECT as_of FROM eod_balances)"""
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +159,8 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_account_names(spark: SparkSession, data_dir: str, loan_suffix: str = " (loan)",
                           account_aliases=()) -> DataFrame:
     """The balance detail with report naming undone (margin-loan type, loan suffix, display names)."""
-    return recon.restore_account_names(_detail(spark, Tables(spark, data_dir)), spark, loan_suffix, account_aliases)
+    t = Tables(spark, data_dir)
+    return recon.restore_account_names(_detail(spark, t, *book_days(t)), spark, loan_suffix, account_aliases)
 
 
 def align_ledger_names(spark: SparkSession, data_dir: str, asset_aliases=(), loan_aliases=()) -> DataFrame:
@@ -190,3 +203,28 @@ SELECT as_of, account, symbol, coalesce(e.position, 0) AS exchange_position, coa
        CASE WHEN l.position IS NULL THEN 'exchange_only' WHEN e.position IS NULL THEN 'ledger_only' ELSE 'both' END AS status
 FROM ex e FULL JOIN led l USING (as_of, account, symbol)
 WHERE abs(coalesce(e.position, 0) - coalesce(l.position, 0)) > 1e-6"""
+
+
+def underlying_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net and gross exposure per date and underlying over assets, loans, derivatives and futures."""
+    t = Tables(spark, data_dir)
+    marks = mk.merged_marks(spark, t.daily_marks)
+    first, last = t.eod_balances.agg(F.min("as_of"), F.max("as_of")).first()
+    first, last = (first, last) if first else ("1970-01-01", "1970-01-01")
+    return nav.underlying_exposure(
+        nav.valued_assets(t.eod_balances, t.accounts, marks), nav.valued_loans(t.eod_balances, t.accounts, marks),
+        ps.open_positions(spark, t.position_snapshots, t.instruments, close_cutoffs(first, last)),
+        futures.futures_positions(spark, t.futures_fills, t.daily_marks, t.instruments, first, last), t.eod_balances)
+
+
+UNDERLYING_EXPOSURE_SQL = OPEN_POSITIONS_CTE + f""",
+fut AS ({FUTURES_POSITION_REPORT_SQL}), {MERGED_MARKS_CTE}, {ACCOUNT_DIM_CTE}, {NONZERO_CTE}, {ASSETS_LOANS_CTE},
+x AS (SELECT as_of, 'a' AS side, upper(trim(currency)) AS u, NULL AS house, notional AS v FROM assets
+      UNION ALL SELECT as_of, 'l', upper(trim(currency)), NULL, notional FROM loans
+      UNION ALL SELECT CAST(timezone('America/Chicago', cutoff) AS DATE), 'd', upper(trim(underlying)), house_symbol, notional FROM book
+      UNION ALL SELECT as_of, 'f', upper(trim(underlying)), NULL, notional FROM fut)
+SELECT as_of, CASE WHEN coalesce(u, '') <> '' THEN u ELSE coalesce(upper(trim(split_part(house, '-', 1))), 'UNKNOWN') END AS underlying,
+       coalesce(sum(v) FILTER (side = 'a'), 0) AS assets, coalesce(sum(v) FILTER (side = 'l'), 0) AS loans,
+       coalesce(sum(v) FILTER (side = 'd'), 0) AS derivatives, coalesce(sum(v) FILTER (side = 'f'), 0) AS futures,
+       sum(v) AS net, sum(abs(v)) AS gross
+FROM x WHERE as_of IN (SELECT as_of FROM eod_balances) GROUP BY 1, 2"""

@@ -109,7 +109,7 @@ CAST(coalesce(sum(CASE WHEN product = 'spot' THEN position END), 0) AS DECIMAL(3
 CAST(coalesce(sum(CASE WHEN product = 'perp' THEN position END), 0) AS DECIMAL(38,9)) AS perp,
 CAST(coalesce(sum(CASE WHEN product = 'future' THEN position END), 0) AS DECIMAL(38,9)) AS future,
 CAST(coalesce(sum(CASE WHEN product = 'basis' THEN position END), 0) AS DECIMAL(38,9)) AS basis,
-CAST(coalesce(sum(CASE WHEN product IS NULL THEN position END), 0) AS DECIMAL(38,9)) AS other"""
+CAST(coalesce(sum(CASE WHEN coalesce(product, '') NOT IN ('spot', 'perp', 'future', 'basis') THEN position END), 0) AS DECIMAL(38,9)) AS other"""
 
 CLIENT_SUMMARY_SQL = f"""
 WITH {REPORTABLE_CTE}
@@ -138,30 +138,19 @@ SELECT as_of, client, endpoint, account, symbol, CAST(sum(value) AS DECIMAL(38,9
 FROM ledger WHERE entry_type = 'POSITION' GROUP BY as_of, client, endpoint, account, symbol"""
 
 
-def _traded_positions(t: Tables) -> DataFrame:
-    """Ledger positions of clients that traded that day, in accounts that had a fill that day."""
-    positions = (t.ledger.where(F.col("entry_type") == "POSITION")
-                 .withColumn("client", F.trim("client"))
-                 .groupBy(*tr.POSITION_KEYS).agg(F.sum("value").cast(tr.DEC).alias("position"))
-                 .where(F.col("position") != 0))
-    fills = t.crypto_fills
-    return (positions.join(tr.active_clients(fills), ["as_of", "client"], "left_semi")
-            .join(fills.select("as_of", "account").distinct(), ["as_of", "account"], "left_semi"))
+def _client_report(positions: DataFrame) -> DataFrame:
+    return tr.by_product(positions, ["as_of", "client", "symbol"]).withColumn("total", tr.product_total())
 
 
 def trading_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (as_of, client, symbol) positions pivoted by product with a total, for clients that
-    traded that day and accounts that had a fill that day."""
-    kept = _traded_positions(Tables(spark, data_dir))
-    return tr.by_product(kept, ["as_of", "client", "symbol"]).withColumn("total", tr.product_total())
+    """Reportable positions per (as_of, client, symbol), pivoted by product, with a total."""
+    return _client_report(_reportable(Tables(spark, data_dir)))
 
 
 def write_trading_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write the product summary and the client summary of the trading reports per date."""
-    kept = _traded_positions(Tables(spark, data_dir))
-    reports = {"product_summary": tr.product_summary(kept),
-               "client_summary": tr.by_product(kept, ["as_of", "client", "symbol"]).withColumn(
-                   "total", tr.product_total())}
+    kept = _reportable(Tables(spark, data_dir))
+    reports = {"product_summary": tr.product_summary(kept), "client_summary": _client_report(kept)}
     paths = {}
     for name, df in reports.items():
         paths[name] = f"{out_dir.rstrip('/')}/{name}"
@@ -170,15 +159,8 @@ def write_trading_reports(spark: SparkSession, data_dir: str, out_dir: str) -> d
 
 
 TRADING_REPORTS_SQL = f"""
-WITH p AS (
-  SELECT as_of, trim(client) AS client, endpoint, account, symbol, product, sum(value) AS position
-  FROM ledger WHERE entry_type = 'POSITION'
-  GROUP BY as_of, trim(client), endpoint, account, symbol, product HAVING sum(value) <> 0),
-k AS (
-  SELECT * FROM p
-  WHERE EXISTS (SELECT 1 FROM crypto_fills f WHERE f.as_of = p.as_of AND trim(f.client) = p.client)
-    AND EXISTS (SELECT 1 FROM crypto_fills f WHERE f.as_of = p.as_of AND f.account = p.account)),
-s AS (SELECT as_of, client, symbol, {PIVOT_COLUMNS_SQL} FROM k GROUP BY as_of, client, symbol)
+WITH {REPORTABLE_CTE},
+s AS (SELECT as_of, client, symbol, {PIVOT_COLUMNS_SQL} FROM rep GROUP BY as_of, client, symbol)
 SELECT *, CAST(spot + perp + future + basis + other AS DECIMAL(38,9)) AS total FROM s"""
 
 
@@ -403,3 +385,45 @@ f AS (SELECT DISTINCT ON (trade_id, origin) trade_id, origin, ts, upper(symbol)
 SELECT f.*, low, high, ticks, CASE WHEN price < low THEN 'below' ELSE 'above' END AS reason
 FROM f JOIN band b ON b.symbol = f.symbol AND b.day = CAST(timezone('UTC', f.ts) AS DATE)
 WHERE price < low OR price > high"""
+
+
+FINAL_RECORDS_CTE = """
+t AS (SELECT *, CAST(CAST(CASE WHEN upper(side) = 'S' THEN -quantity ELSE quantity END AS DECIMAL(28,0)) / 1e9 AS DOUBLE) AS q FROM (
+        SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY booked_at DESC NULLS LAST, origin) AS rn FROM crypto_fills) x
+      WHERE rn = 1)"""
+
+
+def daily_trading_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and loss of crypto trading per date, account and underlying, and the part of that day's trades."""
+    t = Tables(spark, data_dir)
+    return tr.daily_trading_pnl(t.crypto_fills, mk.merged_marks(spark, t.daily_marks))
+
+
+DAILY_TRADING_PNL_SQL = f"""
+WITH {MERGED_MARKS_CTE}, {FINAL_RECORDS_CTE},
+u AS (SELECT as_of AS day, account, upper(regexp_extract(symbol, '^[^/-]*')) AS underlying, q, price FROM t),
+days AS (SELECT CAST(unnest(generate_series(min(as_of), max(as_of), INTERVAL 1 DAY)) AS DATE) AS as_of FROM crypto_fills),
+g AS (SELECT d.as_of, u.account, u.underlying, sum(q) AS position, sum(q * price) AS paid, coalesce(sum(q) FILTER (day = d.as_of), 0) AS q,
+             coalesce(sum(q * price) FILTER (day = d.as_of), 0) AS cash
+      FROM days d JOIN u ON u.day <= d.as_of GROUP BY d.as_of, u.account, u.underlying),
+v AS (SELECT g.*, m.mark, position * m.mark - paid AS total_pnl FROM g ASOF LEFT JOIN merged m ON m.currency = g.underlying AND m.as_of <= g.as_of)
+SELECT as_of, account, underlying, CAST(position AS DECIMAL(38,9)) AS position, total_pnl,
+       total_pnl - coalesce(lag(total_pnl) OVER (PARTITION BY account, underlying ORDER BY as_of), 0) AS pnl, q * mark - cash AS trading_pnl
+FROM v"""
+
+
+def execution_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What clients' trades cost against the last market price before each trade."""
+    t = Tables(spark, data_dir)
+    return tr.execution_cost(t.crypto_fills, t.ticks)
+
+
+EXECUTION_COST_SQL = f"""
+WITH {FINAL_RECORDS_CTE},
+k AS (SELECT upper(symbol) AS symbol, ts, tick_id, price FROM ticks WHERE kind = 'last' AND price > 0),
+r AS (SELECT t.as_of, trim(t.client) AS client, upper(t.symbol) AS symbol, t.q, t.price,
+             (SELECT max(struct_pack(ts := k.ts, id := k.tick_id, price := k.price)) FROM k
+              WHERE k.symbol = upper(t.symbol) AND k.ts BETWEEN t.ts - INTERVAL 65 MINUTE AND t.ts).price AS ref FROM t)
+SELECT as_of, client, symbol, count(*) AS trades, count(ref) AS priced, sum(abs(q) * ref) AS market_value, sum(q * (price - ref)) AS cost,
+       CASE WHEN sum(abs(q) * ref) <> 0 THEN 10000 * sum(q * (price - ref)) / sum(abs(q) * ref) END AS cost_bps
+FROM r GROUP BY as_of, client, symbol"""

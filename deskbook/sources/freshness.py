@@ -28,8 +28,8 @@ SOURCE_CLOCKS = {
 
 
 def book_days(tables: Tables) -> tuple[dt.date, dt.date]:
-    """First and last business date of the books: balances, position snapshots and futures fills."""
-    days = [tables.eod_balances.select(F.col("as_of").alias("day")),
+    """First and last business date of the books: balances, ledger, position snapshots and futures fills."""
+    days = [tables.eod_balances.select(F.col("as_of").alias("day")), tables.ledger.select(F.col("as_of").alias("day")),
             tables.position_snapshots.select(local_date("snapshot_time").alias("day")),
             tables.futures_fills.select(local_date("ts").alias("day"))]
     ends = reduce(DataFrame.union, [d.agg(F.min("day").alias("low"), F.max("day").alias("high")) for d in days])

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from deskbook.functions.cutoffs import Cutoffs, report_cutoffs
+from deskbook.operators import feeds as feed_ops
 from deskbook.operators import nav, recon, risk, trading
 from deskbook.operators.ranks import order_statistics
-from deskbook.plans import feeds
+from deskbook.plans import daily, feeds
+from deskbook.plans import nav as nav_jobs
+from deskbook.plans import positions as position_jobs
+from deskbook.plans import recon as recon_jobs
 from deskbook.sources.tables import SCHEMAS
 
 DAY = dt.date(2026, 1, 5)
@@ -140,3 +144,52 @@ def test_a_cutoff_gives_the_same_rows_alone_and_among_others(spark, pick):
     together = feeds.feed_nav_by_cutoff(spark, d, every).where(F.unix_micros("cutoff") == instant)
     rounded = lambda df: sorted(str([round(v, 4) if isinstance(v, float) else v for v in r]) for r in df.collect())
     assert rounded(together) == rounded(feeds.feed_nav_by_cutoff(spark, d, Cutoffs((instant,))))
+
+
+def test_managed_net_is_that_of_the_full_statement(spark):
+    d = data_dir("odd")
+    full = {r.as_of: r.amount for r in nav_jobs.full_nav_statement(spark, d).where("line = 'MANAGED NET'").collect()}
+    own = {r.as_of: r.amount for r in nav_jobs.managed_book_nav(spark, d).where("line = 'NET'").collect()}
+    assert own == pytest.approx(full) and any(full.values())
+
+
+def test_feed_specifications_give_the_same_balances_as_the_report(spark):
+    """The raw-balance report's own measures, written as specifications, for the feeds that aren't summed."""
+    spec = feed_ops.FeedSpec
+    specs = [spec("spot_wallet", None, "amount", "", "latest"), spec("spot_wallet", None, "locked", "", "latest"),
+             spec("margin_wallet", None, "amount", "", "latest"), spec("futures_wallet", None, "amount", "", "latest"),
+             spec("futures_wallet", None, "unrealized", "Unrealized", "latest"), spec("typed_batch", "exchange", "amount", "", "batch"),
+             spec("typed_batch", "margin", "amount", "margin", "batch"), spec("typed_batch", "funding", "amount", "funding", "batch")]
+    feed = feeds.Tables(spark, data_dir("sf0.01")).balance_feed
+    cutoffs = feeds.default_cutoffs()
+    totals = lambda df, kind, amount: {tuple(r)[:-1]: r[-1] for r in df.groupBy("cutoff", "account", "currency", "feed", kind).agg(
+        F.sum(amount)).collect() if r[-1]}
+    report = feed_ops.exchange_balances(spark, feed, cutoffs).withColumnRenamed("source", "feed").where("feed != 'vault'")
+    got = totals(feed_ops.feed_measures(spark, feed, cutoffs, specs), "bucket", "amount")
+    assert got == totals(report, "balance_type", "balance") and got
+    missing = feed_ops.uncovered_feeds(feed, [s for s in specs if s.wallet_type != "funding"]).collect()
+    assert {(r.feed, r.wallet_type) for r in missing} == {("vault", None), ("typed_batch", "funding")}
+
+
+def test_views_of_the_ledger_reconciliation_add_up(spark):
+    d = data_dir("odd")
+    rows = recon_jobs.ledger_reconciliation(spark, d).collect()
+    by_venue = {}
+    for r in rows:
+        assert r.net == pytest.approx(r.assets + r.loans + r.unrealized)
+        if r.level == "endpoint":
+            by_venue[r["view"], r.as_of] = by_venue.get((r["view"], r.as_of), 0.0) + r.net
+    assert by_venue == pytest.approx({(r["view"], r.as_of): r.net for r in rows if r.level == "date"})
+    ledger = {r.as_of: r.n for r in nav_jobs.mark_to_market(spark, d).groupBy("as_of").agg(F.sum("notional").alias("n")).collect()}
+    assert {day: net for (view, day), net in by_venue.items() if view == "ledger"} == pytest.approx(ledger)
+    assert {view for view, _ in by_venue} == {"report", "report_rows", "ledger", "feeds"}
+
+
+def test_the_reloaded_position_report_equals_the_book(spark):
+    d = data_dir("sf0.001")
+    got = {(r.as_of, r.instrument): (r.accounts, r.notional) for r in daily.position_report_recon(spark, d).where("book = 'open_positions'")
+           .withColumnRenamed("rows", "accounts").collect()}
+    book = position_jobs.open_positions_report(spark, d).groupBy(F.to_date(F.from_utc_timestamp("cutoff", "America/Chicago")).alias("as_of"), "instrument") \
+        .agg(F.count("*").alias("n"), F.sum("notional").alias("notional")).collect()
+    assert got and {k: n for k, (n, _) in got.items()} == {(r.as_of, r.instrument): r.n for r in book}
+    assert {k: v for k, (_, v) in got.items()} == pytest.approx({(r.as_of, r.instrument): r.notional for r in book})

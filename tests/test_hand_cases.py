@@ -194,16 +194,17 @@ def test_exposure_buckets_add_up(spark):
 
 
 def test_managed_book_net_after_loan(spark):
+    """M-4 is no member on that date; M-1 also owes money."""
     d = dt.date(2026, 1, 10)
-    assets = spark.createDataFrame([(d, "M-1", 1000.5), (d, "M-2", 201.5)], "as_of date, account string, notional double")
-    members = spark.createDataFrame([("M-1", 1), ("M-2", 2), ("M-3", 3)], "account string, line_order int")
+    rows = "as_of date, account string, notional double"
+    assets = spark.createDataFrame([(d, "M-1", 1000.5), (d, "M-2", 201.5), (d, "M-4", 7.0)], rows)
+    loans = spark.createDataFrame([(d, "M-1", -99.5), (d, "M-4", -7.0)], rows)
+    members = spark.createDataFrame([(d, "M-3", None), (d, "M-2", 2), (d, "M-1", 1)], "as_of date, account string, member_order int")
     marks_df = spark.createDataFrame([(d, "TOK", 10.0)], "as_of date, currency string, mark double")
     accrued = nav.accrued_interest(spark, assets, [("BOOK", "TOK", 100, 0.073, 365, "2026-01-01", 0.05)])
-    got = {r.line: r.amount for r in nav.managed_book_nav(assets, marks_df, accrued, members, "BOOK", "TOK", 100).collect()}
-    assert got["M-1"] == 1000.0 and got["M-2"] == 202.0 and got["M-3"] == 0.0
-    assert got["TOTAL"] == 1202.0
-    assert got["LOAN"] == pytest.approx(1001.5)
-    assert got["NET"] == pytest.approx(200.5)
+    got = nav.managed_book_nav(assets, loans, marks_df, accrued, members, assets, "BOOK", "TOK", 100).orderBy("line_order").collect()
+    assert [(r.line, r.line_order) for r in got] == [("M-1", 1), ("M-2", 2), ("M-3", 3), ("TOTAL", 4), ("LOAN", 5), ("NET", 6)]
+    assert [r.amount for r in got] == pytest.approx([900.0, 202.0, 0.0, 1102.0, 1001.5, 100.5])
 
 
 def test_restore_and_align_names(spark):
