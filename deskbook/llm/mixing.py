@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from deskbook.llm.columns import small_side, split_words, text_of
+from deskbook.llm.columns import let, small_side, split_words, text_of
 from deskbook.session import written
 
 BROADCAST_SOURCES = 20_000
@@ -96,9 +96,19 @@ def repetition_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         a["sum"] + d["size"] <= F.col("gap"),
         F.struct((a["sum"] + d["size"]).alias("sum"), F.concat(a["picked"], F.array(d["draw"])).alias("picked"))
     ).otherwise(a))
-    large = docs.where(F.col("size") > F.col("large")).groupBy("source", "gap") \
+    # Those left over no longer fit. The smallest of them is taken too if all small documents would fall
+    # short by more than it goes beyond the target, as in a source of few documents.
+    def completed(docs: Column, pick: Column, gap: Column, source_size: Column) -> Column:
+        left = F.array_min(F.transform(F.filter(docs, lambda d: ~F.array_contains(pick["picked"], d["draw"])),
+                                       lambda d: F.struct(d["size"].alias("size"), d["draw"].alias("draw"))))
+        small = source_size - F.aggregate(docs, F.lit(0).cast("long"), lambda a, d: a + d["size"])
+        nearer = pick["sum"] + left["size"] - gap < gap - pick["sum"] - small
+        return F.when(nearer, F.struct((pick["sum"] + left["size"]).alias("sum"), F.array_append(pick["picked"], left["draw"]).alias("picked"))) \
+            .otherwise(pick)
+
+    large = docs.where(F.col("size") > F.col("large")).groupBy("source", "source_size", "gap") \
         .agg(F.array_sort(F.collect_list(F.struct("draw", "size"))).alias("docs")) \
-        .select(F.col("source").alias("_source"), pick.alias("pick"))
+        .select(F.col("source").alias("_source"), let(pick, lambda p: completed(F.col("docs"), p, F.col("gap"), F.col("source_size"))).alias("pick"))
     plan = targets.join(large, F.col("source").eqNullSafe(F.col("_source")), "left").select(
         *targets.columns, F.coalesce("pick.picked", F.array().cast("array<long>")).alias("picked"),
         (F.col("gap") - F.coalesce("pick.sum", F.lit(0.0))).alias("rest"))

@@ -44,6 +44,18 @@ def test_targets_and_taken_words(spark, odd_texts, budget):
         assert all(r.copies <= 2 for r in mine)
 
 
+def test_few_documents_come_nearest_to_their_target(spark):
+    """Equal documents: no other number of them is nearer to the target."""
+    texts, sources = ["w " * 10] * 3 + ["w " * 7] * 5 + ["w " * 40] + ["w " * 100] * 2, ["a"] * 3 + ["b"] * 5 + ["c"] + ["d"] * 2
+    docs = spark.createDataFrame(doc_rows([f"{t}{i}" for i, t in enumerate(texts)], sources), SCHEMA)
+    sizes = mixing.measured(docs)
+    for budget in (0.4, 0.9, 1.3, 1.7):
+        plan = mixing.repetition_plan(sizes, mixing.source_targets(sizes, mixing.cyclic_weights(sizes), budget))
+        taken = mixing.with_copies(sizes, plan, F.col("size"), F.col("draw")).groupBy("doc.source", "target").agg(
+            F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("size").alias("step"), F.max("copies").alias("most")).collect()
+        assert all(abs(r.taken - r.target) <= r.step / 2 and r.most <= 2 for r in taken), taken
+
+
 def test_mix_repeats_rows_and_reruns_agree(documents):
     first, again = (sorted(r.doc_id for r in mixing.mixed(documents).collect()) for _ in range(2))
     assert first == again and len(first) > len(set(first))
