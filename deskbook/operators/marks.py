@@ -47,13 +47,26 @@ def merged_marks(spark: SparkSession, daily_marks: DataFrame, proxies: Sequence[
         F.when(primary, F.lit("close")).otherwise(F.lit("fallback")).alias("source"))
     merged = pick_min(candidates, ["as_of", "currency"], ["_prio", "mark_id"],
                       ["mark", "source"]).select("as_of", "currency", "mark", "source")
-    if not proxies:
-        return merged
-    pairs = request_frame(spark, list(proxies), "wrapped string, base string")
-    proxied = (merged.join(pairs, merged.currency == pairs.base)
-               .select("as_of", F.col("wrapped").alias("currency"), "mark", F.lit("proxy").alias("source")))
-    kept = merged.join(proxied.select("as_of", "currency"), ["as_of", "currency"], "left_anti")
-    return kept.unionByName(proxied)
+    return with_proxies(merged, request_frame(spark, list(proxies), "name string, target string")) if proxies else merged
+
+
+def with_proxies(marks: DataFrame, proxies: DataFrame) -> DataFrame:
+    """Marks in which each wrapped token (``name``) takes the day's mark of its base (``target``)."""
+    proxied = marks.join(proxies, marks["currency"] == proxies["target"]).select(
+        "as_of", F.col("name").alias("currency"), "mark", F.lit("proxy").alias("source"))
+    return marks.join(proxied.select("as_of", "currency"), ["as_of", "currency"], "left_anti").unionByName(proxied)
+
+
+def names_of(name_aliases: DataFrame, kind: str) -> DataFrame:
+    """The (name, target) pairs of one kind; where a name repeats, the smallest alias_id counts."""
+    return pick_min(name_aliases.where(F.col("kind") == kind), ["name"], ["alias_id"], ["target"]).select("name", "target")
+
+
+def desk_marks(spark: SparkSession, daily_marks: DataFrame, name_aliases: DataFrame) -> DataFrame:
+    """Merged marks by the desk's own lists: closes of blocked token names don't count, wrapped tokens take their base's mark."""
+    blocked = names_of(name_aliases, "blocked").select(F.col("name").alias("_blocked"))
+    known = daily_marks.join(blocked, (daily_marks["source"] == "close") & (daily_marks["name"] == blocked["_blocked"]), "left_anti")
+    return with_proxies(merged_marks(spark, known), names_of(name_aliases, "proxy"))
 
 
 def mark_to_market(balances: DataFrame, marks: DataFrame) -> DataFrame:

@@ -156,11 +156,44 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return recon.reconcile_views(views)
 
 
-def restore_account_names(spark: SparkSession, data_dir: str, loan_suffix: str = " (loan)",
-                          account_aliases=()) -> DataFrame:
-    """The balance detail with report naming undone (margin-loan type, loan suffix, display names)."""
+def restore_account_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance report as it was written, with the desk's own account names and loan types."""
     t = Tables(spark, data_dir)
-    return recon.restore_account_names(_detail(spark, t, *book_days(t)), spark, loan_suffix, account_aliases)
+    return recon.restore_account_names(t.reported_balances, mk.names_of(t.name_aliases, "account"))
+
+
+RESTORED_CTE = """
+names AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY kind, name ORDER BY alias_id) AS rn FROM name_aliases) x WHERE rn = 1),
+stripped AS (SELECT * REPLACE (regexp_replace(account, ' Margin Loan$', '') AS account,
+                               CASE WHEN trim(coalesce(balance_type, '')) = '' AND balance < 0 THEN 'Margin Loan' ELSE balance_type END AS balance_type)
+             FROM reported_balances),
+restored AS (SELECT s.* REPLACE (coalesce(n.target, s.account) AS account) FROM stripped s LEFT JOIN names n ON n.kind = 'account' AND n.name = s.account)"""
+
+RESTORE_ACCOUNT_NAMES_SQL = f"WITH {RESTORED_CTE} SELECT * FROM restored"
+
+
+def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balances restated since the report was written, and what they are worth."""
+    t = Tables(spark, data_dir)
+    return recon.restatements(restore_account_names(spark, data_dir), t.eod_balances, mk.names_of(t.name_aliases, "currency"),
+                              mk.desk_marks(spark, t.daily_marks, t.name_aliases))
+
+
+REPORT_RESTATEMENT_SQL = f"""
+WITH {RESTORED_CTE},
+{MERGED_MARKS_CTE.replace("name IS NOT NULL", "name NOT IN (SELECT name FROM names WHERE kind = 'blocked')")},
+prox AS (SELECT m.as_of, n.name AS currency, m.mark FROM merged m JOIN names n ON n.kind = 'proxy' AND n.target = m.currency),
+mk AS (SELECT * FROM prox UNION ALL SELECT as_of, currency, mark FROM merged WHERE (as_of, currency) NOT IN (SELECT (as_of, currency) FROM prox)),
+now AS (SELECT *, upper(trim(currency)) AS cur, row_number() OVER (PARTITION BY as_of, account, upper(trim(currency)), balance_type
+                                                                   ORDER BY captured_at DESC NULLS LAST, balance_id DESC) AS rn
+        FROM eod_balances WHERE as_of IN (SELECT as_of FROM reported_balances)),
+u AS (SELECT as_of, account, upper(trim(currency)) AS currency, balance AS r, 0 AS c FROM restored
+      UNION ALL SELECT w.as_of, w.account, coalesce(n.target, w.cur), 0, w.balance
+      FROM now w LEFT JOIN names n ON n.kind = 'currency' AND n.name = w.cur WHERE w.rn = 1),
+g AS (SELECT as_of, account, currency, CAST(sum(r) AS DECIMAL(38,9)) AS reported, CAST(sum(c) AS DECIMAL(38,9)) AS current
+      FROM u GROUP BY as_of, account, currency)
+SELECT g.*, current - reported AS difference, CAST(current - reported AS DOUBLE) * coalesce(m.mark, 0) AS notional
+FROM g LEFT JOIN mk m ON m.as_of = g.as_of AND m.currency = g.currency WHERE current <> reported"""
 
 
 def align_ledger_names(spark: SparkSession, data_dir: str, asset_aliases=(), loan_aliases=()) -> DataFrame:

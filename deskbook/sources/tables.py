@@ -153,6 +153,20 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("valid_to", T.DateType()),
         T.StructField("member_order", T.IntegerType()),
     ]),
+    "name_aliases": T.StructType([
+        T.StructField("alias_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("target", T.StringType()),
+    ]),
+    "reported_balances": T.StructType([
+        T.StructField("row_id", T.LongType()),
+        T.StructField("as_of", T.DateType()),
+        T.StructField("account", T.StringType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("balance_type", T.StringType()),
+        T.StructField("balance", MONEY),
+    ]),
     "landed_lines": T.StructType([
         T.StructField("file_path", T.StringType()),
         T.StructField("line_no", T.IntegerType()),

@@ -212,7 +212,8 @@ def test_restore_and_align_names(spark):
     # Made-up report rows: a loan shown under a suffixed name with a blank type, and a broker display name.
     detail = spark.createDataFrame([(d, "EP-MARGIN-1 (loan)", "AAA", "", -1.0), (d, "Broker X", "USD", "Cash", 5.0)],
                                    "as_of date, account string, currency string, balance_type string, balance double")
-    got = recon.restore_account_names(detail, spark, " (loan)", [("Broker X", "PRM-1")]).collect()
+    names = spark.createDataFrame([("Broker X", "PRM-1")], "name string, target string")
+    got = recon.restore_account_names(detail, names, " (loan)").collect()
     assert sorted((r.account, r.balance_type) for r in got) == [("EP-MARGIN-1", "Margin Loan"), ("PRM-1", "Cash")]
     acc = frame(spark, "accounts", [dict(account_id=1, account="KST-V", account_type="Custody"),
                                     dict(account_id=2, account="EP-A", account_type="Exchange")])
