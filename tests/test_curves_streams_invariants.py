@@ -61,13 +61,13 @@ def test_streaming_bars_resume_without_double_counting(spark, tmp_path):
     ticks.where(F.col("tick_id") % 2 == 0).coalesce(1).write.parquet(str(src / "part1"))
     root = tmp_path / "bars"
     glob = str(src / "*")
-    q = st.run_upserts(st.tick_bar_updates(st.table_stream(spark, glob, "ticks")), str(root / "table"),
-                       str(root / "checkpoint"))
+    q = st.run_upserts(st.tick_bar_updates(st.table_stream(spark, glob, "ticks")), st.latest_rows(st.BAR_KEYS),
+                       str(root / "table"), str(root / "checkpoint"), epochs=1)
     q.awaitTermination()
     # A second delivery lands, including repeats of ticks already counted.
     ticks.where((F.col("tick_id") % 2 == 1) | (F.col("tick_id") % 10 == 0)).coalesce(1).write.parquet(str(src / "part2"))
-    q = st.run_upserts(st.tick_bar_updates(st.table_stream(spark, glob, "ticks")), str(root / "table"),
-                       str(root / "checkpoint"))
+    q = st.run_upserts(st.tick_bar_updates(st.table_stream(spark, glob, "ticks")), st.latest_rows(st.BAR_KEYS),
+                       str(root / "table"), str(root / "checkpoint"), epochs=1)
     q.awaitTermination()
     got = st.tick_bars_table(spark, str(root / "table"))
     assert_same_rows(got, market.ohlc_bars(ticks, 60).toPandas())
