@@ -36,12 +36,15 @@ LABELLERS = (
 )
 
 
-def shares(text: str) -> tuple[dict[str, float], Counter]:
-    """Shares of suspicious words or characters in a text that has words, and the shapes of its words."""
+def shares(text: str) -> tuple[dict[str, float | None], Counter]:
+    """Shares of suspicious words or characters in a text that has words, and the shapes of its words.
+
+    How few distinct words a text has is None below 20 words: too few to tell.
+    """
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
     n = len(words)
-    blocks = [words[i:i + BLOCK] for i in range(0, n, BLOCK)]
+    blocks = [words[i:i + BLOCK] for i in range(0, n - BLOCK, BLOCK)] + [words[-BLOCK:]]
     shapes = Counter(data.translate(SHAPE, PLAIN).split())
     odd = sum(c for s, c in shapes.items() if s.strip(PUNCTUATION).strip(b"A0"))
     letterless = sum(1 for w in words if not w.translate(None, SIGNS))
@@ -49,22 +52,24 @@ def shares(text: str) -> tuple[dict[str, float], Counter]:
     symbols = sum(len(s.translate(None, PUNCTUATION + b"A0")) * c for s, c in shapes.items())
     return {
         "repeated": sum(map(bytes.__eq__, words, words[1:])) / n,
-        "few_distinct": max(1.0 - len(set(b)) / len(b) for b in blocks) if n >= 20 else 0.0,
+        "few_distinct": max(1.0 - len(set(b)) / len(b) for b in blocks) if n >= 20 else None,
         "capitals": capitals / max(1, len(text)), "shouted": sum(c for s, c in shapes.items() if s.count(b"A") > 1) / n,
         "symbols": symbols / len(data), "marked": odd / n, "letterless": letterless / n,
     }, shapes
 
 
-def votes(found: dict[str, float]) -> str:
-    return "".join(JUNK if found[name] >= junk else SOUND if found[name] <= sound else ABSTAIN
-                   for name, junk, sound in LABELLERS)
+def votes(found: dict[str, float | None]) -> str:
+    def vote(share: float | None, junk: float, sound: float) -> str:
+        return ABSTAIN if share is None or sound < share < junk else JUNK if share >= junk else SOUND
+
+    return "".join(vote(found[name], junk, sound) for name, junk, sound in LABELLERS)
 
 
-def features(found: dict[str, float], shapes: Counter) -> dict[bytes, float]:
+def features(found: dict[str, float | None], shapes: Counter) -> dict[bytes, float]:
     """The shares in steps, and how much of the text has each word shape."""
     n = max(1, sum(shapes.values()))
-    out = {b"shape " + s[:12]: c / n for s, c in shapes.most_common(200)}
-    return out | {f"{name} {min(10, int(share * 20))}".encode(): 1.0 for name, share in found.items()}
+    out = {b"shape " + s: c / n for s, c in shapes.items()}
+    return out | {f"{name} {min(10, int(share * 20))}".encode(): 1.0 for name, share in found.items() if share is not None}
 
 
 def estimate(counts: dict[str, int], rounds: int = 200) -> dict[str, float]:

@@ -1,6 +1,7 @@
 """Held-out accuracy of the quality and toxicity scorers on made-up documents."""
 
 import random
+from collections import Counter
 
 from deskbook.llm import quality, toxicity
 from llm.conftest import SCHEMA, doc_rows, prose
@@ -27,6 +28,13 @@ def test_repetition_counts_wherever_it_stands():
     found, _ = quality.shares(start + " one phrase again and again" * 2000)
     assert quality.votes(found)[1] == quality.JUNK
     assert quality.votes(quality.shares(start + " " + start)[0])[1] != quality.JUNK
+    assert quality.votes(quality.shares(start + " no no no no")[0])[1] != quality.JUNK
+    assert quality.votes(quality.shares("buy buy buy buy")[0])[1] == quality.ABSTAIN
+
+
+def test_every_word_shape_is_a_feature():
+    shapes = {("A" * i).encode(): 1 for i in range(1, 500)}
+    assert len(quality.features({}, Counter(shapes))) == 499
 
 
 def test_toxicity_grades_held_out_documents(spark, odd_texts):
