@@ -22,9 +22,10 @@ def ascii_lower(text: Column) -> Column:
     """A-Z in lower case and nothing else changed.
 
     ``lower`` is the fast way, but it also changes capitals outside ASCII, so texts
-    that hold one are translated letter by letter.
+    that hold one are translated letter by letter. So are those with characters that Java does
+    not know yet (Cn), since ``lower`` may know newer ones.
     """
-    other_capital = text.rlike(r"[^\x00-\x7F&&[\p{javaUpperCase}\p{javaTitleCase}]]")
+    other_capital = text.rlike(r"[\p{javaUpperCase}\p{javaTitleCase}\p{Cn}&&[^\x00-\x7F]]")
     return F.when(other_capital, F.translate(text, UPPER, UPPER.lower())).otherwise(F.lower(text))
 
 

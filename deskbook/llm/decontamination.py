@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskbook.llm.columns import ascii_lower, let, small_side, split_words, text_key, text_of, without
+from deskbook.session import written
 
 WORD_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
@@ -38,7 +39,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int =
         .where(F.size("words") > 0)
     short = sorted(r[0] for r in items.where(F.size("words") < WINDOW).select(F.size("words")).distinct().collect())
 
-    prints, passages = _item_prints(items), _item_passages(items)
+    prints, item_passages = _item_prints(items), _item_passages(items)
+    passages = item_passages.select("passage").distinct().withColumn("found", F.lit(True))
     prints = small_side(prints, prints.count(), broadcast_rows)
     passages = small_side(passages, passages.count(), broadcast_rows)
 
@@ -60,11 +62,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int =
 
     found = F.when(F.col("found"), F.struct("start", "words"))
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["words"] - 1)))
-    return hits.groupBy("row").agg(
+    seen = written(hits.groupBy("row").agg(
         F.first("doc").alias("doc"), F.first("n_words").alias("n_words"),
-        F.collect_set(found).alias("spans"), F.collect_set(F.when(F.col("found"), F.col("item_id"))).alias("items")) \
-        .select("doc.doc_id", "doc.text_key", "n_words", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
-                F.array_sort("items").alias("item_ids"))
+        F.collect_set(found).alias("spans"), F.collect_set(F.when(F.col("found"), F.col("passage"))).alias("passages"))
+        .select("row", "doc.*", "n_words", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), "passages"), "benchmark-hits")
+
+    # A passage may stand in very many items: they are looked up once per document and passage.
+    listed = seen.select("row", F.explode("passages").alias("passage")).join(item_passages, "passage") \
+        .groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    return seen.join(listed, "row", "left").select(
+        "doc_id", "text_key", "n_words", "n_hit", F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -135,4 +142,4 @@ def _item_passages(items: DataFrame) -> DataFrame:
         F.xxhash64(F.slice("words", i + 1, GRAM)), F.xxhash64(F.slice("words", i + 1 + GRAM, GRAM))))
     long = items.where(F.size("words") >= WINDOW).select("item_id", F.explode(windows).alias("passage"))
     short = items.where(F.size("words") < WINDOW).select("item_id", F.xxhash64("words").alias("passage"))
-    return long.union(short).distinct().withColumn("found", F.lit(True))
+    return long.union(short).distinct()
